@@ -60,25 +60,24 @@ def running(
         window = Window.partitionBy(*partition).orderBy(*by)
         so_far, whole = window.rowsBetween(_FIRST, through), window.rowsBetween(_FIRST, _LAST)
         return {
-            **{name: F.zeroifnull(F.sum(source).over(so_far)) for name, source in sums.items()},
-            **{name: F.last(source, True).over(so_far) for name, source in latest.items()},
-            **{name: F.sum(source).over(whole) for name, source in totals.items()},
+            **{name: F.zeroifnull(F.sum(name).over(so_far)) for name in sums},
+            **{name: F.last(name, ignorenulls=True).over(so_far) for name in latest},
+            **{name: F.sum(name).over(whole) for name in totals},
         }
 
-    blocks = _cut_into_blocks(rows, keys, order)
+    inputs = {name: F.col(source) for name, source in {**sums, **latest, **totals}.items()}
+    blocks = _cut_into_blocks(rows.withColumns(inputs), keys, order)
     within_blocks = blocks.rows.withColumns(windowed([_BLOCK, *keys], order, through=0))
     if blocks.spans_cut is None:
         return within_blocks.drop(_BLOCK)
 
+    position = F.struct(*order)
     summaries = (
         blocks.rows.where(blocks.spans_cut)
         .groupBy(_BLOCK, *keys)
         .agg(
-            *[F.sum(source).alias(source) for source in {*sums.values(), *totals.values()}],
-            *[
-                F.max_by(source, F.when(F.isnotnull(source), F.struct(*order))).alias(source)
-                for source in latest.values()
-            ],
+            *[F.sum(name).alias(name) for name in (*sums, *totals)],
+            *[F.max_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in latest],
         )
     )
     across = [value.alias(name) for name, value in windowed(keys, [_BLOCK], through=-1).items()]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,11 @@ def by_position(rows: DataFrame, schema: str) -> DataFrame:
     return by_name(rows.toDF(*names[: len(rows.columns)]), schema)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return by_name(spark.range(0).select().limit(0), schema)
+
+
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, for costly expressions that must be evaluated once per row.
 

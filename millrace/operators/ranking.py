@@ -20,9 +20,11 @@ def latest_per_key(
     Null keys form one group. `count_as` names an extra column for the size of the group.
     """
     others = [name for name in rows.columns if name not in keys]
-    counts = [F.count("*").alias(count_as)] if count_as else []
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest, *counts).select("*", "_latest.*").drop("_latest")
+    groups = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"), F.count("*").alias("_size")
+    )
+    size = [F.col("_size").alias(count_as)] if count_as else []
+    return groups.select(*keys, "_latest.*", *size)
 
 
 def extreme_rows(rows: DataFrame, keys: Sequence[str], value: str, tie_break: str) -> DataFrame:

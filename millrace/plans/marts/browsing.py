@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions.arrays import sorted_counts
 from millrace.functions.json_text import json_elements
 from millrace.operators.graph import page_rank
-from millrace.operators.projection import with_parsed
+from millrace.operators.projection import no_rows, with_parsed
 from millrace.plans.marts.activity import with_pages_and_actions
 from millrace.scratch import materialize
 from millrace.session import shuffle_partitions
@@ -26,24 +26,30 @@ def visited_pages(sessions: DataFrame) -> DataFrame:
     return with_parsed(sessions, pages=json_elements(F.col("pages_visited")))
 
 
-def page_action_pairs(sessions: DataFrame) -> DataFrame:
-    """How often each page and action occur in the same session, and in how many sessions and users.
+def session_pairings(sessions: DataFrame) -> DataFrame:
+    """Each distinct page of a session with each distinct action of it, and how many `pairs` that is.
 
-    Repeats within a session are counted first and multiplied, so it yields each pair only once.
+    Repeats are counted within the row and multiplied, so they never become rows.
     """
     lists = ("pages", "actions")
     ordered = with_parsed(
         with_pages_and_actions(sessions), **{name: F.sort_array(name) for name in lists}
     )
     counted = with_parsed(ordered, **{name: sorted_counts(F.col(name)) for name in lists})
+    pairs = F.col("visits").cast("bigint") * F.col("uses")
     return (
-        counted.select("user_id", "actions", F.inline("pages").alias("page", "visits"))
-        .select("user_id", "page", "visits", F.inline("actions").alias("action", "uses"))
+        counted.select("*", F.inline("pages").alias("page", "visits"))
+        .select("*", F.inline("actions").alias("action", "uses"))
+        .select("session_id", "user_id", "page", "action", pairs.alias("pairs"))
+    )
+
+
+def page_action_pairs(sessions: DataFrame) -> DataFrame:
+    """How often each page and action occur together, and in how many sessions and users."""
+    return (
+        session_pairings(sessions)
         .groupBy("page", "action", "user_id")
-        .agg(
-            F.sum(F.col("visits").cast("bigint") * F.col("uses")).alias("pairs"),
-            F.count("*").alias("sessions"),
-        )
+        .agg(F.sum("pairs").alias("pairs"), F.count("*").alias("sessions"))
         .groupBy("page", "action")
         .agg(
             F.sum("pairs").alias("pair_count"),
@@ -105,16 +111,13 @@ def frequent_page_sets(
         .select(F.array_distinct(F.array_compact("pages")).alias("items"))
         .where(F.size("items") > 0)
     )
-    total = baskets.count()
+    spark, total = sessions.sparkSession, baskets.count()
     needed = max(min_sessions, math.ceil(Fraction(str(min_support)) * total))
     if needed > total:
-        itemsets = baskets.withColumn("freq", F.lit(0).cast("bigint")).where(F.lit(False))
-    else:
-        # FP-growth rounds support * total up, so aim half a session low to land on `needed`.
-        miner = FPGrowth(
-            minSupport=(needed - 0.5) / total, numPartitions=shuffle_partitions(sessions.sparkSession)
-        )
-        itemsets = miner.fit(baskets).freqItemsets
+        return no_rows(spark, "pages array<string>, sessions bigint, support double")
+    # FP-growth rounds support * total up, so aim half a session low to land on `needed`.
+    miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=shuffle_partitions(spark))
+    itemsets = miner.fit(baskets).freqItemsets
     return itemsets.where(F.size("items") >= 2).select(
         F.sort_array("items").alias("pages"),
         F.col("freq").alias("sessions"),

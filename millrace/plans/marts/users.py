@@ -9,6 +9,7 @@ from millrace.functions.times import is_iso_time
 from millrace.operators.graph import connected_components
 from millrace.operators.joins import lookup
 from millrace.operators.merge import union_all
+from millrace.operators.projection import with_parsed
 from millrace.plans.marts.reviews import valid_rating
 from millrace.plans.marts.support import is_finished
 from millrace.plans.replication.collections import RECOMMENDATIONS
@@ -30,8 +31,12 @@ def user_overview(
 
     The sources are stacked and aggregated once. Joining them would multiply their rows.
     """
-    lists = recommendations.where(is_iso_time(F.col("last_updated"))).select(
-        "user_id", "last_updated", "object_id", F.array_size("recommended_products").alias("listed")
+    # A list without a valid time still makes its user known, but never counts as the current one.
+    lists = with_parsed(recommendations, dated=is_iso_time(F.col("last_updated"))).select(
+        "user_id",
+        "object_id",
+        F.when(F.col("dated"), F.col("last_updated")).alias("last_updated"),
+        F.when(F.col("dated"), F.array_size("recommended_products")).alias("listed"),
     )
     facts = union_all(
         [

@@ -95,7 +95,7 @@ def _members(value: Column) -> Column:
 
 
 def _leaves(details: Column) -> Column:
-    """A map from dotted path, up to two levels deep, to value. Dots within a key are escaped."""
+    """A map from dotted path, up to two levels deep, to non-null value; dots in keys are escaped."""
 
     def step(member: Column) -> Column:
         return F.regexp_replace(member["key"], r"[.\\]", r"\\$0")
@@ -110,7 +110,8 @@ def _leaves(details: Column) -> Column:
         itself = F.array(F.struct(step(outer).alias("path"), outer["value"].alias("value")))
         return F.when(F.size(nested) > 0, nested).otherwise(itself)
 
-    return F.map_from_entries(F.flatten(F.transform(_members(details), flattened)))
+    leaves = F.flatten(F.transform(_members(details), flattened))
+    return F.map_from_entries(F.filter(leaves, lambda leaf: ~F.is_variant_null(leaf["value"])))
 
 
 def _grown_layout(
@@ -125,7 +126,6 @@ def _grown_layout(
     )
     seen = (
         fields.select(F.explode("fields").alias("path", "value"))
-        .where(~F.is_variant_null("value"))
         .groupBy("path")
         .agg(F.collect_set(data_type).alias("types"), F.count("*").alias("documents"))
         .orderBy(F.col("path").isin(*layout).desc(), F.desc("documents"), "path")

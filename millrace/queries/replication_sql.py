@@ -50,13 +50,14 @@ def _after(source: str, cursor: str = "'1970-01-01'") -> str:
     return "(" + " OR ".join(f"{name} > {cursor}" for name in _FIELDS[source][2]) + ")"
 
 
-def _accepted(source: str, visible: str = "true") -> str:
+def accepted(source: str, visible: str = "true") -> str:
+    """The sound winners among the visible documents."""
     winners = newest(source, f"{_after(source)} AND {visible}")
     return f"(SELECT * FROM {winners} WHERE {sound(source)})"
 
 
 def _after_two_runs(source: str) -> str:
-    first, second = _accepted(source, "inserted_at < '2026-03-01'"), _accepted(source)
+    first, second = accepted(source, "inserted_at < '2026-03-01'"), accepted(source)
     return f"""(FROM {second} UNION ALL
         SELECT * FROM {first} a ANTI JOIN {second} b USING ({_FIELDS[source][0]}))"""
 
@@ -86,22 +87,27 @@ def reviews_upserted(documents: str) -> str:
     FROM batch ANTI JOIN moderation_queue USING (review_id)"""
 
 
-REPLICATED_SESSIONS = sessions_upserted(_accepted("session_docs"))
+def ticket_rows(documents: str) -> str:
+    return f"""
+    SELECT ticket_id, user_id, status, issue_type, {as_json("messages")} AS messages,
+        {utc("created_at")} AS created_at, {utc("updated_at")} AS updated_at FROM {documents}"""
 
-REPLICATED_REVIEWS = reviews_upserted(_accepted("review_docs"))
 
-_TICKET_BATCH = f"""WITH batch AS (
-    SELECT ticket_id, user_id, status, issue_type, {as_json("messages")} AS messages,
-        {utc("created_at")} AS created_at, {utc("updated_at")} AS updated_at
-    FROM {_accepted("ticket_docs")}
-)"""
-
-REPLICATED_TICKETS = f"""{_TICKET_BATCH}
-SELECT * FROM support_tickets ANTI JOIN batch USING (ticket_id)
-UNION ALL SELECT ticket_id, s.user_id, b.status, b.issue_type, b.messages, s.created_at, b.updated_at
-FROM support_tickets s JOIN batch b USING (ticket_id)
-UNION ALL SELECT * FROM batch ANTI JOIN support_tickets USING (ticket_id)
-"""
+def tickets_upserted(documents: str) -> str:
+    return f"""
+    WITH batch AS ({ticket_rows(documents)})
+    SELECT * FROM support_tickets ANTI JOIN batch USING (ticket_id)
+    UNION ALL
+    SELECT ticket_id, s.user_id, b.status, b.issue_type, b.messages, s.created_at, b.updated_at
+    FROM support_tickets s JOIN batch b USING (ticket_id)
+    UNION ALL SELECT * FROM batch ANTI JOIN support_tickets USING (ticket_id)"""
+
+
+REPLICATED_SESSIONS = sessions_upserted(accepted("session_docs"))
+
+REPLICATED_REVIEWS = reviews_upserted(accepted("review_docs"))
+
+REPLICATED_TICKETS = tickets_upserted(accepted("ticket_docs"))
 
 REPLICATED_EVENTS = f"""
 SELECT event_id, {utc("event_time")} AS event_time, event_type, coalesce(details, 'null') AS details
@@ -145,7 +151,8 @@ def _json_leaves(text: str) -> str:
     return f"(SELECT list((fullkey, type, atom) ORDER BY fullkey) FROM json_tree({parsed(text)}))"
 
 
-TICKET_UPSERT_PLAN = f"""{_TICKET_BATCH}
+TICKET_UPSERT_PLAN = f"""
+WITH batch AS ({ticket_rows(accepted("ticket_docs"))})
 SELECT ticket_id, CASE
         WHEN s.ticket_id IS NULL THEN 'insert'
         WHEN b.ticket_id IS NULL THEN 'untouched'

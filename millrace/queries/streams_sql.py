@@ -9,6 +9,11 @@ PET_ROWS = feeds_sql.PET_ROWS
 
 EXTREME_DAY_RANKING = temperature_sql.EXTREME_DAY_RANKING
 
+NEWEST_EVENTS = f"""
+SELECT event_id, {utc("event_time")} AS event_time, event_type, coalesce(details, 'null') AS details
+FROM {newest("event_docs", "event_time IS NOT NULL AND " + sound("event_docs"))}
+"""
+
 NEWEST_SESSIONS = sessions_upserted(
     newest("session_docs", f"start_time IS NOT NULL AND {sound('session_docs')}")
 )

@@ -18,7 +18,7 @@ def _with_bounds(readings: str) -> str:
         (SELECT p95 FROM {_bounds(readings)}) AS p95 FROM {readings})"""
 
 
-def _extreme_days(kept: str, keys: str = "") -> str:
+def extreme_days(kept: str, keys: str = "") -> str:
     return f"""(
         SELECT *, row_number() OVER (PARTITION BY {keys} kind ORDER BY score, noted_date)::INT AS place
         FROM (
@@ -46,10 +46,10 @@ kept AS (SELECT * FROM bounded WHERE temp BETWEEN p5 AND p95),
 reloaded AS (SELECT id, noted_date, temp, room_id FROM bounded_usable WHERE temp BETWEEN p5 AND p95)
 """
 
-THRESHOLDS = f"{READINGS} SELECT id, room_id, noted_date, temp, out_in FROM {_extreme_days('kept')}"
+THRESHOLDS = f"{READINGS} SELECT id, room_id, noted_date, temp, out_in FROM {extreme_days('kept')}"
 
 EXTREME_DAY_RANKING = (
-    f"{READINGS} SELECT kind, place, noted_date, temp, line_no FROM {_extreme_days('kept')}"
+    f"{READINGS} SELECT kind, place, noted_date, temp, line_no FROM {extreme_days('kept')}"
 )
 
 KEPT_READINGS = f"{READINGS} SELECT id, room_id, noted_date, temp, out_in FROM kept"
@@ -140,7 +140,7 @@ ROOM_EXTREMES = f"""{READINGS}, room_kept AS (
     SELECT clean.* FROM clean JOIN {_bounds("clean", "room_id,")} USING (room_id)
     WHERE temp BETWEEN p5 AND p95
 )
-SELECT room_id, kind, place, noted_date, temp, id FROM {_extreme_days("room_kept", "room_id,")}
+SELECT room_id, kind, place, noted_date, temp, id FROM {extreme_days("room_kept", "room_id,")}
 """
 
 ROOM_DAILY_TREND = f"""{READINGS}

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,3 +47,22 @@ class Transaction(ABC):
     def append_by_position(self, table: Table, rows: DataFrame) -> None:
         """Add the rows, matching columns from left to right whatever they are called."""
         self.append(table, by_position(rows, table.schema))
+
+
+class Store(ABC):
+    """Tables that are changed through transactions."""
+
+    spark: SparkSession
+
+    @abstractmethod
+    def read(self, table: Table) -> DataFrame:
+        """The table as last published; empty if nothing was ever written to it."""
+
+    @abstractmethod
+    def transaction(self) -> AbstractContextManager[Transaction]:
+        """Publish the block's changes when it ends, or none of them if it raises."""
+
+    def run(self, job: Callable[..., Any], *args: Any, **kwargs: Any) -> Any:
+        """Call `job(transaction, ...)` in a transaction of its own."""
+        with self.transaction() as changes:
+            return job(changes, *args, **kwargs)

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from millrace.operators import merge
 from millrace.operators.joins import join_on
-from millrace.operators.projection import by_name
+from millrace.operators.projection import by_name, no_rows
 from millrace.scratch import materialize
 from millrace.session import shuffle_partitions
-from millrace.sinks.transaction import Transaction
+from millrace.sinks.transaction import Store, Transaction
 from millrace.storage import Location, OwnFolder, StoredFile, plain_path
 from millrace.tables import Table
 
@@ -50,7 +50,7 @@ class _Snapshot:
     marks: dict[str, Any] = field(default_factory=dict)
 
 
-class Warehouse:
+class Warehouse(Store):
     """Tables under one root folder. One process writes at a time; any number may read."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -59,7 +59,6 @@ class Warehouse:
         self._publishing = threading.Lock()
 
     def read(self, table: Table) -> DataFrame:
-        """The table as last published; empty if nothing was ever written to it."""
         return _read(self.spark, table, self.files(table))
 
     def files(self, table: Table) -> list[StoredFile]:
@@ -76,7 +75,6 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[WarehouseTransaction]:
-        """Publish the block's changes when it ends, or none of them if it raises."""
         base = self._latest()
         changes = WarehouseTransaction(self.root, base)
         try:
@@ -86,11 +84,6 @@ class Warehouse:
             raise
         self._publish(base, changes.pending)
 
-    def run(self, job: Callable[..., Any], *args: Any, **kwargs: Any) -> Any:
-        """Call `job(transaction, ...)` in a transaction of its own."""
-        with self.transaction() as changes:
-            return job(changes, *args, **kwargs)
-
     def _latest(self) -> _Snapshot:
         newest = self.root.last("snapshots/*.json")
         if newest is None:
@@ -179,6 +172,10 @@ class WarehouseTransaction(Transaction):
         remaining = join_on(affected, keys, keys.columns, "left_anti")
         self._change(table, untouched, remaining.unionByName(by_name(rows, table.schema)))
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small appends have fragmented into files of a good size."""
+        self.overwrite(table, self.read(table).hint("rebalance"))
+
     def discard(self) -> None:
         """Remove the folders that this transaction wrote."""
         for folder in self._written:
@@ -231,7 +228,7 @@ class WarehouseTransaction(Transaction):
 
 def _read(spark: SparkSession, table: Table, files: list[StoredFile]) -> DataFrame:
     if not files:
-        return by_name(spark.range(0).select().limit(0), table.schema)
+        return no_rows(spark, table.schema)
     return spark.read.schema(table.schema).parquet(*[file.path for file in files])
 
 

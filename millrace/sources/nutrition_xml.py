@@ -43,8 +43,8 @@ def nutrition_document(body: Column) -> Column:
     schema = StructType.fromDDL(DOCUMENT_SCHEMA)
     arrow_type = to_arrow_type(schema)
 
-    @F.arrow_udf(schema, F.ArrowUDFType.SCALAR)
-    def parse_nutrition_xml(bodies):
+    @F.arrow_udf(schema)
+    def parse_nutrition_xml(bodies: pa.Array) -> pa.Array:
         return pa.array([_document(text) for text in bodies.to_pylist()], arrow_type)
 
     return parse_nutrition_xml(body)

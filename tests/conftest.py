@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -6,9 +7,10 @@ import pytest
 from millrace.operators.joins import BROADCAST_BYTES_SETTING
 from millrace.operators.ordered import ROWS_PER_BLOCK_SETTING
 from millrace.session import build_session
+from millrace.sinks.database import Database
 from millrace.sinks.warehouse import SMALL_TABLE_BYTES_SETTING, Warehouse
 from tests.awkward_data import awkward_tables
-from tests.helpers import settings, write_tables
+from tests.helpers import session_settings, write_tables
 
 # Thresholds under which a few rows take the paths meant for very large or skewed data.
 AS_IF_LARGE = {ROWS_PER_BLOCK_SETTING: 7, BROADCAST_BYTES_SETTING: 0, SMALL_TABLE_BYTES_SETTING: 0}
@@ -57,23 +59,36 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture(params=["as_small", "as_if_large"])
 def either_scale(request, spark):
-    with settings(spark, AS_IF_LARGE if request.param == "as_if_large" else {}):
+    with session_settings(spark, AS_IF_LARGE if request.param == "as_if_large" else {}):
         yield
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request, spark):
     """Each folder of tables in turn; the awkward rows take the large-data paths."""
-    with settings(spark, AS_IF_LARGE if request.param == "awkward" else {}):
+    with session_settings(spark, AS_IF_LARGE if request.param == "awkward" else {}):
         yield request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"))
+
+
+@pytest.fixture
+def database(spark):
+    """The embedded database that ships with Spark; it runs inside this process, without a port."""
+    system = spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
+@pytest.fixture(params=["warehouse", "database"])
+def store(request):
+    return request.getfixturevalue(request.param)

@@ -77,7 +77,7 @@ def physical_plan(rows):
 
 
 @contextmanager
-def settings(spark, values):
+def session_settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, str(value))
