@@ -81,7 +81,7 @@ class Commands:
         with self._store().transaction() as target:
             if self.args.strict:
                 validation.check_documents(target, self._source, strict=True)
-            report = replicate.replicate_all(target, self._source, dict(self.args.cursor))
+            report = replicate.replicate_and_report(target, self._source, dict(self.args.cursor))
         report.show(truncate=False)
 
     def extract_changes(self) -> None:

@@ -7,8 +7,10 @@ the edges of a node that has very many of them.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup
@@ -17,6 +19,7 @@ from millrace.operators.ordered import rows_per_block
 from millrace.scratch import materialize
 
 STEPS_PER_PASS = 8
+_CHANGES = [f"change_{step}" for step in range(STEPS_PER_PASS)]
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -48,47 +51,65 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
             ]
         )
     )
+    sharded = not nodes.where(F.col("shards") > 1).isEmpty()
 
-    scores = nodes.withColumns({"score": F.lit(1.0), "change": F.lit(math.inf)})
+    # Up to scale, the scores solve score = 1 + damping * inflow, so no step needs a grand total.
+    scores, promised = nodes.withColumn("score", F.lit(1.0)), math.inf
     while True:
-        state = scores.agg(
-            F.count("*").alias("nodes"),
-            F.sum("score").alias("mass"),
-            F.zeroifnull(F.sum(F.when(F.col("weight_out") > 0, F.col("score")))).alias("walking"),
-            F.sum("change").alias("change"),
-            F.max("shards").alias("shards"),
-        ).first()
-        if not state.nodes or 2 * state.change * damping / (1 - damping) <= tolerance * state.mass:
-            normalised = F.col("score") / F.lit(state.mass)
-            return scores.select(F.col("source").alias("node"), "weight_out", normalised.alias("score"))
-        # Any constant jump leads to the same scores up to scale, so one total per pass suffices.
-        jump = (state.mass - damping * state.walking) / state.nodes
-        for _ in range(STEPS_PER_PASS):
-            scores = _walk(scores, transitions, damping, jump, sharded=state.shards > 1)
+        for step in range(STEPS_PER_PASS):
+            scores = _walk(scores, transitions, damping, step, sharded)
         scores = materialize(scores)
+        products = [f"sum({a} * {b} / greatest(score, 1))" for a in _CHANGES for b in _CHANGES]
+        mass, change, gram = scores.selectExpr(
+            "sum(score)", f"sum(abs({_CHANGES[-1]}))", f"array({', '.join(products)})"
+        ).first()
+        if not change or 2 * change * damping / (1 - damping) <= tolerance * mass:
+            share = F.col("score") / F.lit(mass)
+            return scores.select(F.col("source").alias("node"), "weight_out", share.alias("score"))
+        # Extrapolate only for as long as that does at least as well as plain steps are sure to.
+        if change <= promised:
+            scores = scores.withColumn("score", _extrapolated(gram))
+            promised = change * damping**STEPS_PER_PASS
+        else:
+            promised = 0
+        scores = scores.drop(*_CHANGES)
 
 
 def _walk(
-    scores: DataFrame, transitions: DataFrame, damping: float, jump: float, sharded: bool
+    scores: DataFrame, transitions: DataFrame, damping: float, step: int, sharded: bool
 ) -> DataFrame:
+    """One step of the walk, which also records how it changed each score."""
     keys = ["source"]
     if sharded:
         keys.append("shard")
         scores = scores.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-    score = f"{jump!r}d + {damping!r}d * coalesce(sum(share * score), 0)"
+    own = "filter (where share is null)"
+    score = f"1 + {damping!r}d * coalesce(sum(share * score), 0)"
+    results = [
+        *[f"max({name}) {own} as {name}" for name in ("weight_out", "shards", *_CHANGES[:step])],
+        f"{score} - max(score) {own} as {_CHANGES[step]}",
+        f"{score} as score",
+    ]
     return (
-        transitions.join(scores.hint("merge"), keys)
-        .groupBy("target")
-        .agg(
-            F.expr("max(weight_out) filter (where share is null) as weight_out"),
-            F.expr("max(shards) filter (where share is null) as shards"),
-            F.expr(f"{score} as new_score"),
-            F.expr(f"abs({score} - max(score) filter (where share is null)) as change"),
-        )
-        .toDF("source", "weight_out", "shards", "score", "change")
+        transitions.join(scores.hint("shuffle_hash"), keys)
+        .groupBy(F.col("target").alias("source"))
+        .agg(*map(F.expr, results))
     )
 
 
+def _extrapolated(gram: Sequence[float]) -> Column:
+    """The mix of the pass's scores whose changes cancel best (reduced rank extrapolation).
+
+    `gram` holds the inner products of the changes. This about halves the number of steps.
+    """
+    products = np.reshape(gram, (STEPS_PER_PASS, STEPS_PER_PASS))
+    norms = np.sqrt(np.diag(products))
+    conditioned = products / np.outer(norms, norms) + 1e-13 * np.eye(STEPS_PER_PASS)
+    weights = np.linalg.solve(conditioned, 1 / norms) / norms
+    undone = np.cumsum(weights / weights.sum()).tolist()
+    return F.col("score") - sum(F.col(name) * share for name, share in zip(_CHANGES[1:], undone))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node of its `component` for every other `node` of a two-column edge list.
 

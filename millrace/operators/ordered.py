@@ -16,8 +16,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from millrace.operators.joins import join_on
+from millrace.operators.projection import with_parsed
 from millrace.session import shuffle_partitions
 
 ROWS_PER_BLOCK_SETTING = "spark.millrace.rowsPerBlock"
@@ -25,9 +27,10 @@ DEFAULT_ROWS_PER_BLOCK = 20_000
 BLOCKS_PER_TASK = 16
 
 # Bounds the cut points held in the plan and the summary rows that are broadcast.
-MAX_BLOCKS = 50_000
+MAX_BLOCKS = 32_768
 
 _BLOCK = "_block"
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -155,33 +158,27 @@ def with_next(rows: DataFrame, keys: Sequence[str], number: str, **columns: str)
 
 def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Blocks:
     """Label each row with its block, and say which rows have a key that a cut may divide."""
-    position = F.struct(*keys, *order)
-    positions = rows.select(*keys, *order)
-    wanted = min(BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
-    sampled = (
+    position, key_hash = F.struct(*keys, *order), F.xxhash64(F.lit(0), *keys)
+    positions = rows.select(position.alias("position"), key_hash.alias("key_hash"))
+    cuts = (
         positions.sample(1 / rows_per_block(rows), seed=1)
-        .select(F.to_json(position).alias("cut"))
-        .orderBy(F.xxhash64("cut"))
-        .take(wanted)
+        .orderBy(F.xxhash64("position"))
+        .limit(min(BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_BLOCKS) - 1)
+        .orderBy("position")
+        .select(F.to_json("position", _EXACT_TIMES).alias("position"), "key_hash")
+        .collect()
     )
-    listed = F.lit("[" + ",".join(row.cut for row in sampled) + "]")
-    cuts = F.sort_array(F.from_json(listed, f"array<{positions.schema.simpleString()}>"))
-
-    # A binary search for the number of cuts at or before the row.
-    strides = [1 << bit for bit in reversed(range(max(len(sampled).bit_length(), 1)))]
-    block = F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda passed, stride: F.when(
-            F.try_element_at(cuts, passed + stride) <= position, passed + stride
-        ).otherwise(passed),
-    )
-    labelled = rows.withColumn(_BLOCK, block)
-    if not sampled:
-        return _Blocks(labelled, None)
-
-    def has_key_of(cut: Column) -> Column:
-        return F.struct(*keys).eqNullSafe(F.struct(*[cut[key].alias(key) for key in keys]))
 
-    lower, upper = F.get(cuts, F.col(_BLOCK) - 1), F.get(cuts, _BLOCK)
-    return _Blocks(labelled, has_key_of(lower) | has_key_of(upper) if keys else F.lit(True))
+    # A binary search for the number of cuts at or before the row, one bit per step, so that it
+    # compiles to plain comparisons.
+    list_type = ArrayType(positions.schema["position"].dataType)
+    labelled = rows.withColumns({"_position": position, _BLOCK: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = ",".join(cut.position for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), list_type, _EXACT_TIMES), _BLOCK)
+        passed = F.when(pivot <= F.col("_position"), 1).otherwise(0)
+        labelled = labelled.withColumn(_BLOCK, F.shiftleft(_BLOCK, 1) + passed)
+    labelled = with_parsed(labelled.drop("_position"), **{_BLOCK: F.col(_BLOCK)})
+
+    cut_keys = {cut.key_hash for cut in cuts}
+    return _Blocks(labelled, key_hash.isin(*cut_keys) if cut_keys else None)

@@ -48,22 +48,29 @@ def replicate(
 
 def replicate_all(
     target: Transaction, sources: Sources, cursors: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Replicate all five collections, each from its own cursor, and report on every table.
-
-    In the report, extracted = superseded + rejected + inserted + updated.
-    """
+) -> list[DataFrame]:
+    """Replicate all five collections, each from its own cursor, and return their winners."""
     cursors = cursors or {}
     if unknown := set(cursors) - {collection.source for collection in COLLECTIONS}:
         raise ValueError(f"cursors given for unknown collections: {sorted(unknown)}")
 
     def replicate_one(collection: Collection) -> DataFrame:
-        stored_before = target.read(collection.table)
         cursor = cursors.get(collection.source, DEFAULT_CURSOR)
-        winners = replicate(target, collection, sources(collection.source), cursor)
-        return materialize(_report(collection, winners, stored_before))
+        return replicate(target, collection, sources(collection.source), cursor)
+
+    return concurrently(target.spark, *[partial(replicate_one, c) for c in COLLECTIONS])
+
 
-    return union_all(concurrently(target.spark, *[partial(replicate_one, c) for c in COLLECTIONS]))
+def replicate_and_report(
+    target: Transaction, sources: Sources, cursors: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Replicate all five collections and account for every document, in one row per table.
+
+    In each row, extracted = superseded + rejected + inserted + updated.
+    """
+    stored_before = [target.read(collection.table) for collection in COLLECTIONS]
+    winners = replicate_all(target, sources, cursors)
+    return materialize(union_all(map(_report, COLLECTIONS, winners, stored_before)))
 
 
 def _report(collection: Collection, winners: DataFrame, stored_before: DataFrame) -> DataFrame:

@@ -22,8 +22,7 @@ from millrace.plans.replication.collections import (
 )
 from millrace.queries.dataset import Dataset
 from millrace.scratch import scratch_folder
-from millrace.sinks.exports import write_collection_export, write_sorted_export
-from millrace.sources.documents import read_collection_export
+from millrace.sinks.exports import write_sorted_export
 from millrace.sources.file_order import read_sorted_export
 from millrace.sources.schemas import SOURCE_SCHEMAS
 from millrace.tables import MODERATION_QUEUE, SUPPORT_TICKETS, USER_SESSIONS
@@ -75,7 +74,7 @@ def replicate_all_collections(
 ) -> DataFrame:
     """Replicate all five collections in one transaction and return the report per table."""
     data = Dataset(spark, data_dir)
-    return data.warehouse(*STORED_TABLES).run(replicate.replicate_all, data.source, since)
+    return data.warehouse(*STORED_TABLES).run(replicate.replicate_and_report, data.source, since)
 
 
 def ticket_upsert_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,18 +119,6 @@ def replication_cursor_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return cursors.cursor_misses(Dataset(spark, data_dir).source)
 
 
-def collection_export_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the tickets as JSON lines and read those back, with each thread summarised."""
-    folder = scratch_folder(spark, "ticket-export").path
-    write_collection_export(Dataset(spark, data_dir).source(TICKETS.source), folder)
-    return (
-        read_collection_export(spark, folder, TICKETS.source)
-        .withColumn("message_count", F.array_size("messages"))
-        .withColumn("last_message", F.try_element_at("messages", F.lit(-1))["message"])
-        .drop("messages", "inserted_at")
-    )
-
-
 def event_log_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all event documents newest first, and read them back with their positions."""
     folder = scratch_folder(spark, "event-export").path

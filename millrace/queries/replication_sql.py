@@ -196,12 +196,6 @@ CURSOR_MISSES = " UNION ALL ".join(
     for source in _FIELDS
 )
 
-TICKET_THREAD_SUMMARIES = """
-SELECT object_id, ticket_id, user_id, status, issue_type, created_at, updated_at,
-    len(messages)::INT AS message_count, messages[-1].message AS last_message
-FROM ticket_docs
-"""
-
 EVENTS_NEWEST_FIRST = """
 SELECT row_number() OVER (ORDER BY event_time DESC NULLS LAST, object_id DESC) AS sort_position,
     object_id, event_id, event_time, event_type

@@ -12,17 +12,14 @@ from millrace.functions import json_text, text, times
 from millrace.operators import filters, merge, projection, quantiles
 from millrace.plans.feeds import nutrition, pets
 from millrace.plans.marts import activity, browsing, support
-from millrace.plans.replication.collections import EVENTS, REVIEWS, SESSIONS, TICKETS, Collection
+from millrace.plans.replication.collections import EVENTS, SESSIONS, TICKETS, Collection
 from millrace.plans.replication.replicate import judged_winners
 from millrace.plans.temperature import loads, readings
 from millrace.queries.dataset import Dataset
 from millrace.queries.temperature import RUN_DATE
-from millrace.scratch import scratch_folder
-from millrace.sinks.exports import write_collection_export, write_sensor_csv
 from millrace.sinks.warehouse import WarehouseTransaction as Write
-from millrace.sources.documents import read_collection_export
 from millrace.sources.nutrition_xml import NUTRIENTS, nutrition_document
-from millrace.sources.sensor_csv import CSV_HEADER, read_sensor_csv
+from millrace.sources.sensor_csv import CSV_HEADER
 from millrace.tables import (
     APPENDED_CALENDAR,
     FOOD_NUTRIENTS,
@@ -58,19 +55,6 @@ def scan_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_raw_documents(spark, data_dir).select("file_id", record)
 
 
-def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensor records' raw cells after a trip through CSV files."""
-    folder = scratch_folder(spark, "sensor-csv").path
-    write_sensor_csv(_records(spark, data_dir), folder)
-    return read_sensor_csv(spark, folder).drop("landed_at")
-
-
-def scan_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review documents after a trip through a JSON-lines export."""
-    documents = _through_export(spark, data_dir, REVIEWS).drop("inserted_at")
-    return documents.withColumn("flags", json_text.json_if_present(F.col("flags")))
-
-
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tickets as a mart reads them from the warehouse."""
     return Dataset(spark, data_dir).warehouse(SUPPORT_TICKETS).read(SUPPORT_TICKETS)
@@ -377,11 +361,6 @@ def normalize_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.withColumn("nutrient", text.underscored(F.col("tag")))
 
 
-def id_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wrapped ids of exported event documents as plain text."""
-    return _through_export(spark, data_dir, EVENTS).select("object_id", "event_id")
-
-
 def parse_double(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every temperature cell beside its number, null if it is not one."""
     number = text.plain_number_or_null(F.col("temp")).alias("number")
@@ -456,9 +435,3 @@ def _foods(spark: SparkSession, data_dir: str) -> DataFrame:
 def _batch(data: Dataset, collection: Collection) -> DataFrame:
     accepted = judged_winners(collection, data.source(collection.source), CURSOR).where("reason is null")
     return collection.table_rows(accepted).select(collection.table.columns)
-
-
-def _through_export(spark: SparkSession, data_dir: str, collection: Collection) -> DataFrame:
-    folder = scratch_folder(spark, "export").path
-    write_collection_export(Dataset(spark, data_dir).source(collection.source), folder)
-    return read_collection_export(spark, folder, collection.source)

@@ -21,16 +21,6 @@ _TICKET_BATCH = accepted("ticket_docs", _TICKET_CHANGED)
 
 RAW_DOCUMENTS = "FROM nutrition_files"
 
-# A CSV file does not tell an empty cell from a null one.
-CSV_CELLS = f"""
-SELECT row_number() OVER (ORDER BY line_no) AS line_no, nullif(COLUMNS({_CELLS.split(", ")}), '')
-FROM temperature_readings
-"""
-
-EXPORTED_REVIEWS = (
-    "SELECT * EXCLUDE (inserted_at) REPLACE (to_json(flags)::VARCHAR AS flags) FROM review_docs"
-)
-
 STORED_TICKETS = "FROM support_tickets"
 
 WIDENED_CALENDAR = (
@@ -157,8 +147,6 @@ COLDEST_DAYS = f"{READINGS} SELECT {_EXTREME}, place FROM {extreme_days('kept')}
 
 HOTTEST_DAYS = f"{READINGS} SELECT {_EXTREME}, place FROM {extreme_days('kept')} WHERE kind = 'hottest'"
 
-EVENT_OBJECT_IDS = "SELECT object_id, event_id FROM event_docs"
-
 TEMPERATURE_NUMBERS = f"""{READINGS}
 SELECT line_no, raw.temp, typed.temp AS number FROM temperature_readings raw JOIN typed USING (line_no)
 """

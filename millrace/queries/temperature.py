@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.plans.temperature import audits, loads, readings, rooms
 from millrace.queries.dataset import Dataset
-from millrace.scratch import scratch_folder
-from millrace.sinks.exports import write_sensor_csv
 from millrace.sinks.warehouse import Warehouse
-from millrace.sources.sensor_csv import read_sensor_csv
 from millrace.tables import APPENDED_CALENDAR, TEMPERATURE_CALENDAR, TEMPERATURE_THRESHOLDS
 
 RUN_DATE = date(2026, 3, 29)
@@ -30,7 +27,8 @@ def temperature_calendar_append(spark: SparkSession, data_dir: str) -> DataFrame
 
 def temperature_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a copy of the stored calendar with the cleaned, trimmed readings."""
-    warehouse = Dataset(spark, data_dir).warehouse(TEMPERATURE_CALENDAR)
+    # No stored row survives, so the copy need not be laid out by day first.
+    warehouse = Dataset(spark, data_dir).warehouse(replace(TEMPERATURE_CALENDAR, day_column=None))
     warehouse.run(loads.reload_calendar, _records(spark, data_dir))
     return warehouse.read(TEMPERATURE_CALENDAR)
 
@@ -72,15 +70,6 @@ def temperature_calendar_reconcile(spark: SparkSession, data_dir: str) -> DataFr
     return audits.reconcile_calendar(calendar, _records(spark, data_dir))
 
 
-def temperature_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the records as sensor CSV files and read those back, typed and numbered."""
-    folder = scratch_folder(spark, "sensor-csv").path
-    write_sensor_csv(_records(spark, data_dir), folder)
-    return readings.typed_readings(read_sensor_csv(spark, folder)).select(
-        F.col("line_no").alias("record_no"), "id", "room_id", "noted_at", "temp", "out_in"
-    )
-
-
 def temperature_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that the daily jobs drop and return the reason for each."""
     warehouse = Dataset(spark, data_dir).warehouse()

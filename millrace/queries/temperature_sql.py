@@ -93,10 +93,6 @@ FROM (
 ) GROUP BY noted_date
 """
 
-NUMBERED_RECORDS = f"""{READINGS}
-SELECT row_number() OVER (ORDER BY line_no) AS record_no, id, room_id, noted_at, temp, out_in FROM typed
-"""
-
 DROPPED_RECORDS = f"""{READINGS}
 SELECT line_no, CASE
     WHEN t.out_in = 'Out' THEN 'outdoor'

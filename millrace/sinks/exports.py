@@ -19,7 +19,7 @@ def write_sorted_export(rows: DataFrame, path: str, order: Sequence[str | Column
 def write_sensor_csv(records: DataFrame, path: str) -> None:
     """Write sensor records in the sensors' own format; files in name order follow `line_no`."""
     cells = records.orderBy("line_no").select(*CSV_HEADER.values()).toDF(*CSV_HEADER)
-    cells.write.options(**CSV_DIALECT, quoteAll=True).csv(path)
+    cells.write.options(**CSV_DIALECT).csv(path)
 
 
 def write_collection_export(documents: DataFrame, path: str) -> None:

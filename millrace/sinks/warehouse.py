@@ -69,9 +69,8 @@ class Warehouse(Store):
 
     def retired_files(self, table: Table) -> list[StoredFile]:
         """Files that the table no longer uses. They stay for running readers until you expire them."""
-        pattern = "*/*/*.parquet" if table.day_column else "*/*.parquet"
         live = set(self.files(table))
-        return [file for file in (self.root / table.name).files(pattern) if file not in live]
+        return [file for file in (self.root / table.name).files() if file not in live]
 
     @contextmanager
     def transaction(self) -> Iterator[WarehouseTransaction]:
@@ -219,11 +218,9 @@ class WarehouseTransaction(Transaction):
                 shuffle_partitions(self.spark), _DAY_FOLDER, F.xxhash64(*table.columns)
             )
             ranges.write.partitionBy(_DAY_FOLDER).parquet(folder.path)
-            written = folder.files("*/*.parquet")
         else:
             rows.write.parquet(folder.path)
-            written = folder.files("*.parquet")
-        self.pending.tables[table.name] = kept + written
+        self.pending.tables[table.name] = kept + folder.files()
 
 
 def _read(spark: SparkSession, table: Table, files: list[StoredFile]) -> DataFrame:

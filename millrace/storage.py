@@ -9,12 +9,19 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Spark ignores names that start with an underscore or a dot, such as markers and checksums.
+_VISIBLE = "[!_.]*"
+
 
 class StoredFile(NamedTuple):
     path: str
     size: int
 
 
+def _described(status) -> StoredFile:
+    return StoredFile(status.getPath().toString(), status.getLen())
+
+
 def plain_path(uri: str) -> str:
     """A scan's percent-encoded `_metadata.file_path`, spelled as in a `StoredFile`."""
     return unquote(uri).replace(":///", ":/", 1)
@@ -42,13 +49,18 @@ class Location:
     def modified_millis(self) -> int:
         return self._fs.getFileStatus(self._path).getModificationTime()
 
-    def files(self, pattern: str = "[!_.]*") -> list[StoredFile]:
-        """This file itself, or the files under this folder that match a glob, in name order."""
+    def files(self) -> list[StoredFile]:
+        """This file itself, or the data files at any depth under this folder."""
         if self._fs.isFile(self._path):
-            matches = [self._fs.getFileStatus(self._path)]
-        else:
-            matches = self._glob(pattern)
-        return [StoredFile(match.getPath().toString(), match.getLen()) for match in matches]
+            return [_described(self._fs.getFileStatus(self._path))]
+        files, pattern = [], _VISIBLE
+        while True:
+            entries = list(self._glob(pattern))
+            found = [_described(entry) for entry in entries if entry.isFile()]
+            files += found
+            if len(found) == len(entries):
+                return files
+            pattern += f"/{_VISIBLE}"
 
     def last(self, pattern: str) -> Location | None:
         """The match of a glob that sorts last by name."""

@@ -10,6 +10,7 @@ from millrace.plans.marts.events import timed_events
 from millrace.scratch import materialize
 from millrace.session import concurrently
 from millrace.sinks.warehouse import WarehouseTransaction
+from millrace.streaming.duplicates import first_copies
 from millrace.streaming.runner import StreamJob
 from millrace.tables import Table
 
@@ -38,7 +39,7 @@ def hourly_counts(documents: DataFrame) -> DataFrame:
         .withColumn("hour_start", start_of_hour(F.col("happened_at")))
         .unpivot(list(HOURLY_EVENTS.key), ["event_id", "user_id"], "counted", "id")
         .where(F.isnotnull("id"))
-        .dropDuplicates()
+        .transform(first_copies)
         .groupBy(*HOURLY_EVENTS.key)
         .agg(
             F.count_if(F.col("counted") == "event_id").alias("events"),
@@ -58,6 +59,7 @@ def merge_into_sessions(target: WarehouseTransaction, documents: DataFrame) -> N
         timed_events(documents, "user_id")
         .where(F.isnotnull("user_id"))
         .select("user_id", "event_id", "happened_at")
+        .distinct()
         .withColumns({"slot": _slot(F.col("happened_at")), "day": F.to_date("happened_at")})
     )
     changed, _ = concurrently(

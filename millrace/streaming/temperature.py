@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators.quantiles import trim_to_band
 from millrace.plans.temperature.readings import ALL_CELLS, clean_readings, extreme_days
 from millrace.sinks.warehouse import WarehouseTransaction
+from millrace.streaming.duplicates import first_copies
 from millrace.streaming.runner import StreamJob
 from millrace.tables import Table
 
@@ -48,7 +49,7 @@ def room_windows(records: DataFrame) -> DataFrame:
     return (
         clean_readings(records)
         .select(*ALL_CELLS)
-        .dropDuplicates()
+        .transform(first_copies)
         .groupBy("room_id", F.window("noted_at", "24 hours", "6 hours"))
         .agg(
             F.count("*").alias("readings"),

@@ -74,7 +74,7 @@ def test_one_unreadable_collection_stops_all_five(spark, warehouse):
 
 def test_each_collection_has_its_own_cursor(spark, warehouse):
     both = sources(spark, event_docs=[("a", "e1", text(5))], session_docs=[("a", "s1", "u", text(5))])
-    report = warehouse.run(replicate.replicate_all, both, {"event_docs": text(5)})
+    report = warehouse.run(replicate.replicate_and_report, both, {"event_docs": text(5)})
     assert rows_of(report.where("rows_after > 0")) == [("user_sessions", 1, 0, 0, 1, 0, 1)]
     with pytest.raises(ValueError, match="events"):
         warehouse.run(replicate.replicate_all, both, {"events": text(5)})

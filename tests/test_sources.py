@@ -19,7 +19,7 @@ from tests.helpers import assert_same_rows, frame, rows_of, session_settings
 HEADER = "id,room_id/id,noted_date,temp,out/in"
 SMALL_FILES = {"spark.sql.files.maxRecordsPerFile": 3}
 
-cell = st.none() | st.text(alphabet=',"\\\n\r #\t\'aé🙂﻿', max_size=5)
+cell = st.none() | st.text(alphabet=',"\\\n\r #\t\'aé🙂\ufeff\x00', max_size=5)
 
 
 @settings(max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck))
