@@ -17,7 +17,7 @@ from millrace.operators.joins import lookup
 from millrace.operators.ordered import running
 from millrace.operators.ranking import top_per_group
 from millrace.scratch import materialize
-from millrace.session import shuffle_partitions
+from millrace.sizing import partitions_for
 
 PRODUCT_PATH = "/products/"
 TASTES = 10
@@ -82,7 +82,7 @@ def with_later_views(recommendations: DataFrame, session_documents: DataFrame) -
 
 def _learn_tastes(views: DataFrame) -> tuple[DataFrame, DataFrame]:
     """ALS takes 32-bit ids, so ids are hashed; two that collide merely share their tastes."""
-    blocks = max(shuffle_partitions(views.sparkSession) // 2, 1)
+    blocks = max(partitions_for(views) // 2, 1)
     model = ALS(
         rank=TASTES,
         maxIter=8,

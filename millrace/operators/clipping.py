@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup
 from millrace.operators.merge import union_all
-from millrace.operators.ordered import rows_per_block
 from millrace.scratch import materialize
+from millrace.sizing import ROWS_PER_BLOCK
 
 # Rounding must not remove a value that lies exactly on the limit, as one value in ten can.
 _ROUNDING_SLACK = 1 + 1e-9
@@ -31,7 +31,7 @@ def clip_until_stable(rows: DataFrame, key: str, value: str, deviations: float)
     values = rows.select(key, F.col(value).cast("double").alias("value"))
     counts = materialize(values.groupBy(key, "value").count())
     distinct_values = counts.groupBy(key).agg(F.count("*").alias("distinct_values"))
-    large = distinct_values.where(F.col("distinct_values") > rows_per_block(rows))
+    large = distinct_values.where(F.col("distinct_values") > ROWS_PER_BLOCK.of(rows.sparkSession))
     if large.isEmpty():
         return _clip_from_counts(counts, key, reach)
     small = lookup(counts, large, [key], "left").where(F.isnull("distinct_values"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup
 from millrace.operators.merge import union_all
-from millrace.operators.ordered import rows_per_block
 from millrace.scratch import materialize
+from millrace.sizing import ROWS_PER_BLOCK
 
 STEPS_PER_PASS = 8
 _CHANGES = [f"change_{step}" for step in range(STEPS_PER_PASS)]
@@ -34,7 +34,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     nodes = materialize(
         links.groupBy("source").agg(
             F.zeroifnull(F.sum(F.when(has_target, F.col("weight")))).alias("weight_out"),
-            F.ceil(F.count("*") / rows_per_block(links)).alias("shards"),
+            F.ceil(F.count("*") / ROWS_PER_BLOCK.of(links.sparkSession)).alias("shards"),
         )
     )
     # Each node also gets a link to itself with no share, which hands its own facts to the next step.
@@ -135,7 +135,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if not state.unsettled:
             return edges.withColumnRenamed("neighbour", "component")
-        crowded = state.degree > rows_per_block(edges)
+        crowded = state.degree > ROWS_PER_BLOCK.of(edges.sparkSession)
         large_star = (
             _with_least_neighbour(both_ways, crowded)
             .where(neighbour > node)

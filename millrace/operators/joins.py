@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.scratch import materialize_with_size
-from millrace.session import shuffle_partitions
-
-BROADCAST_BYTES_SETTING = "spark.millrace.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
+from millrace.sizing import BROADCAST_BYTES, shuffle_partitions
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     spark = rows.sparkSession
     table, size = materialize_with_size(table)
-    if size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if size <= BROADCAST_BYTES.of(spark):
         return join_on(rows, F.broadcast(table), keys, how)
     salted_keys = [*keys, "_salt"]
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), 4 * shuffle_partitions(spark)))

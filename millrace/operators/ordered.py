@@ -14,16 +14,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from millrace.operators.joins import join_on
 from millrace.operators.projection import with_parsed
-from millrace.session import shuffle_partitions
+from millrace.sizing import ROWS_PER_BLOCK, estimated_bytes, shuffle_partitions
 
-ROWS_PER_BLOCK_SETTING = "spark.millrace.rowsPerBlock"
-DEFAULT_ROWS_PER_BLOCK = 20_000
+# Random cuts are uneven, so there are more of them than even ones would need.
+CUTS_PER_FULL_BLOCK = 8
 BLOCKS_PER_TASK = 16
 
 # Bounds the cut points held in the plan and the summary rows that are broadcast.
@@ -39,11 +39,6 @@ class _Blocks(NamedTuple):
     spans_cut: Column | None
 
 
-def rows_per_block(rows: DataFrame) -> int:
-    """The size above which a group is worth dividing between tasks."""
-    return int(rows.sparkSession.conf.get(ROWS_PER_BLOCK_SETTING, str(DEFAULT_ROWS_PER_BLOCK)))
-
-
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -160,14 +155,9 @@ def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     """Label each row with its block, and say which rows have a key that a cut may divide."""
     position, key_hash = F.struct(*keys, *order), F.xxhash64(F.lit(0), *keys)
     positions = rows.select(position.alias("position"), key_hash.alias("key_hash"))
-    cuts = (
-        positions.sample(1 / rows_per_block(rows), seed=1)
-        .orderBy(F.xxhash64("position"))
-        .limit(min(BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_BLOCKS) - 1)
-        .orderBy("position")
-        .select(F.to_json("position", _EXACT_TIMES).alias("position"), "key_hash")
-        .collect()
-    )
+    # Rows that all differ take more than a byte each, so a tiny table need not even be sampled.
+    is_tiny = estimated_bytes(rows) <= ROWS_PER_BLOCK.of(rows.sparkSession)
+    cuts = [] if is_tiny else _choose_cuts(positions)
 
     # A binary search for the number of cuts at or before the row, one bit per step, so that it
     # compiles to plain comparisons.
@@ -182,3 +172,18 @@ def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     cut_keys = {cut.key_hash for cut in cuts}
     return _Blocks(labelled, key_hash.isin(*cut_keys) if cut_keys else None)
+
+
+def _choose_cuts(positions: DataFrame) -> list[Row]:
+    """Randomly chosen positions in order, as JSON; none if all the rows fit into one block."""
+    spark = positions.sparkSession
+    wanted = min(BLOCKS_PER_TASK * shuffle_partitions(spark), MAX_BLOCKS) - 1
+    cuts = (
+        positions.sample(min(CUTS_PER_FULL_BLOCK / ROWS_PER_BLOCK.of(spark), 1.0), seed=1)
+        .orderBy(F.xxhash64("position"))
+        .limit(wanted)
+        .orderBy("position")
+        .select(F.to_json("position", _EXACT_TIMES).alias("position"), "key_hash")
+        .collect()
+    )
+    return cuts if len(cuts) > CUTS_PER_FULL_BLOCK else []

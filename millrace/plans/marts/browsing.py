@@ -15,7 +15,7 @@ from millrace.operators.graph import page_rank
 from millrace.operators.projection import no_rows, with_parsed
 from millrace.plans.marts.activity import with_pages_and_actions
 from millrace.scratch import materialize
-from millrace.session import shuffle_partitions
+from millrace.sizing import partitions_for, shuffle_partitions
 
 # Counters per frequent-items sketch; an estimate is off by at most 0.0003 of all visits.
 TRACKED_PAGES = 10_000
@@ -116,7 +116,7 @@ def frequent_page_sets(
     if needed > total:
         return no_rows(spark, "pages array<string>, sessions bigint, support double")
     # FP-growth rounds support * total up, so aim half a session low to land on `needed`.
-    miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=shuffle_partitions(spark))
+    miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=partitions_for(baskets))
     itemsets = miner.fit(baskets).freqItemsets
     return itemsets.where(F.size("items") >= 2).select(
         F.sort_array("items").alias("pages"),

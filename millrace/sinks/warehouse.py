@@ -25,16 +25,11 @@ from millrace.operators import merge
 from millrace.operators.joins import join_on
 from millrace.operators.projection import by_name, no_rows
 from millrace.scratch import materialize
-from millrace.session import shuffle_partitions
 from millrace.sinks.transaction import Store, Transaction
+from millrace.sizing import SMALL_TABLE_BYTES, partitions_for
 from millrace.storage import Location, OwnFolder, StoredFile, plain_path
 from millrace.tables import Table
 
-# A table up to this size is rewritten whole, which is cheaper than searching its files for the
-# changed keys and keeps it from fragmenting.
-SMALL_TABLE_BYTES_SETTING = "spark.millrace.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 128 * 1024 * 1024
-
 _DAY_FOLDER = "stored_day"
 _DAY_IN_PATH = re.compile(rf"/{_DAY_FOLDER}=(\d{{4}}-\d\d-\d\d)/")
 
@@ -184,9 +179,8 @@ class WarehouseTransaction(Transaction):
         return self.pending.tables.get(table.name, self._base.tables.get(table.name, []))
 
     def _is_large(self, table: Table) -> bool:
-        limit = int(self.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
         files = self._files(table)
-        return len(files) > 1 and sum(file.size for file in files) > limit
+        return len(files) > 1 and sum(file.size for file in files) > SMALL_TABLE_BYTES.of(self.spark)
 
     def _split_by_keys(self, table: Table, keys: DataFrame) -> tuple[DataFrame, list[StoredFile]]:
         """The rows of the files that hold any of `keys`, and the files that can stay as they are."""
@@ -215,7 +209,7 @@ class WarehouseTransaction(Transaction):
         if table.day_column:
             # Ranges over the day and a row hash give few files per day, yet divide a busy day.
             ranges = rows.withColumn(_DAY_FOLDER, F.col(table.day_column)).repartitionByRange(
-                shuffle_partitions(self.spark), _DAY_FOLDER, F.xxhash64(*table.columns)
+                partitions_for(rows), _DAY_FOLDER, F.xxhash64(*table.columns)
             )
             ranges.write.partitionBy(_DAY_FOLDER).parquet(folder.path)
         else:

@@ -4,16 +4,15 @@ from pathlib import Path
 
 import pytest
 
-from millrace.operators.joins import BROADCAST_BYTES_SETTING
-from millrace.operators.ordered import ROWS_PER_BLOCK_SETTING
-from millrace.session import build_session
+from millrace.session import build_session, session_settings
 from millrace.sinks.database import Database
-from millrace.sinks.warehouse import SMALL_TABLE_BYTES_SETTING, Warehouse
+from millrace.sinks.warehouse import Warehouse
+from millrace.sizing import BROADCAST_BYTES, ROWS_PER_BLOCK, SMALL_TABLE_BYTES
 from tests.awkward_data import awkward_tables
-from tests.helpers import session_settings, write_tables
+from tests.helpers import write_tables
 
 # Thresholds under which a few rows take the paths meant for very large or skewed data.
-AS_IF_LARGE = {ROWS_PER_BLOCK_SETTING: 7, BROADCAST_BYTES_SETTING: 0, SMALL_TABLE_BYTES_SETTING: 0}
+AS_IF_LARGE = {ROWS_PER_BLOCK.setting: 7, BROADCAST_BYTES.setting: 0, SMALL_TABLE_BYTES.setting: 0}
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,5 @@
 """Building small inputs and comparing results."""
 
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -74,18 +73,3 @@ def assert_same_rows(actual, expected):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def session_settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

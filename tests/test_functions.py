@@ -95,7 +95,10 @@ def test_time_arithmetic_ignores_the_sessions_clock_change(spark):
 
 
 def test_json_elements(spark):
-    mixed = ('["a\\u00e9", null, 404, true, {"b": 1, "a": [2]}]', ["aé", None, "404", "true", '{"b":1,"a":[2]}'])
+    mixed = (
+        '["a\\u00e9", null, 404, true, {"b": 1, "a": [2]}]',
+        ["aé", None, "404", "true", '{"b":1,"a":[2]}'],
+    )
     not_arrays = [None, "", "null", "7", '"a"', '{"a": [1]}', '["a"', '["a",]', '["a" "b"]', "['a']"]
     not_arrays += ['["a"] x', '["a"]]', '["a"],["b"]', '["a"]]}', '["a"],', "[NaN]", '[["a",,1]]']
     check(spark, json_text.json_elements, [mixed, (" [] ", []), *[(v, []) for v in not_arrays]])

@@ -30,7 +30,8 @@ SESSIONS = [
 
 
 def visits(folder):
-    return [pages for (pages,) in run_sql(folder, f"SELECT {elements('pages_visited')} FROM user_sessions")[1]]
+    _, rows = run_sql(folder, f"SELECT {elements('pages_visited')} FROM user_sessions")
+    return [pages for (pages,) in rows]
 
 
 def test_a_session_counts_once_per_page_and_action_unless_asked_otherwise(spark):

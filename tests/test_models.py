@@ -17,7 +17,7 @@ from millrace.queries.shared_sql import elements, seconds
 from millrace.queries.temperature_sql import READINGS
 from millrace.tables import MODERATION_QUEUE, SUPPORT_TICKETS
 from tests.brute_force import grouped
-from tests.helpers import assert_same_rows, frame, rows_of, run_sql, table_rows
+from tests.helpers import assert_same_rows, frame, rows_of, run_sql
 
 MARCH = date(2026, 3, 1)
 
@@ -69,7 +69,8 @@ def test_resolution_times_beat_the_geometric_mean(spark, data_dir):
 
 def viewed_products(folder, table, pages):
     visits = f"SELECT user_id, unnest({pages}) AS page FROM {table} WHERE user_id IS NOT NULL"
-    return set(run_sql(folder, f"SELECT user_id, page[11:] FROM ({visits}) WHERE page LIKE '/products/_%'")[1])
+    _, views = run_sql(folder, f"SELECT user_id, page[11:] FROM ({visits}) WHERE page LIKE '/products/_%'")
+    return set(views)
 
 
 def test_recommendations_are_full_unviewed_and_beat_popularity(spark, data_dir):
@@ -114,7 +115,8 @@ def test_the_shortcut_finds_the_same_products_as_scoring_every_pair(spark, eithe
 
 
 def test_the_forecast_beats_each_rooms_usual_temperature(spark, data_dir):
-    _, days = run_sql(data_dir, f"{READINGS} SELECT room_id, noted_date, median(temp) FROM clean GROUP BY ALL")
+    daily_medians = f"{READINGS} SELECT room_id, noted_date, median(temp) FROM clean GROUP BY ALL"
+    _, days = run_sql(data_dir, daily_medians)
     past = grouped((room, temp) for room, day, temp in days if day < MARCH)
     rows = models.temperature_forecast(spark, data_dir).collect()
     assert_same_rows([row[:3] for row in rows], [d for d in days if d[1] >= MARCH and d[0] in past])
@@ -147,18 +149,29 @@ def test_predictions_ignore_the_outcomes_of_the_scored_documents(spark, sample_d
         assert_same_rows(predict(stored, blinded).drop(echo), predict(stored, documents).drop(echo))
 
 
-def test_models_still_answer_with_little_or_no_history(spark, awkward_dir):
+@pytest.mark.parametrize("history", ["false", "issue_type = 'login'"])
+def test_ticket_models_answer_with_little_or_no_history(spark, awkward_dir, history):
     data = Dataset(spark, awkward_dir)
-    for history in ("false", "issue_type = 'login'"):
-        stored, documents = data.table(SUPPORT_TICKETS).where(history), data.source("ticket_docs")
-        issues = {row.predicted_issue for row in tickets.predict_issue_types(stored, documents).collect()}
-        assert len(issues) == 1 and issues < set(tickets.ISSUE_TYPES)
-        assert all(r.predicted_seconds > 0 for r in tickets.predict_resolution_times(stored, documents).collect())
-    for history in ("false", "moderation_status = 'rejected'"):
-        scored = moderation.score_new_reviews(data.table(MODERATION_QUEUE).where(history), data.source("review_docs"))
-        assert all(0.5 <= row.reject_score < 1 for row in scored.collect())
-
-    two_days = [(1, "a", "Hall", "28-02-2026 10:00", "20", "In"), (2, "b", "Hall", "1-3-2026 10:00", "25", "In")]
+    stored, documents = data.table(SUPPORT_TICKETS).where(history), data.source("ticket_docs")
+    issues = {row.predicted_issue for row in tickets.predict_issue_types(stored, documents).collect()}
+    assert len(issues) == 1 and issues < set(tickets.ISSUE_TYPES)
+    times = tickets.predict_resolution_times(stored, documents).collect()
+    assert all(row.predicted_seconds > 0 for row in times)
+
+
+@pytest.mark.parametrize("history", ["false", "moderation_status = 'rejected'"])
+def test_reviews_are_scored_without_examples_of_both_outcomes(spark, awkward_dir, history):
+    data = Dataset(spark, awkward_dir)
+    queue = data.table(MODERATION_QUEUE).where(history)
+    scored = moderation.score_new_reviews(queue, data.source("review_docs"))
+    assert all(0.5 <= row.reject_score < 1 for row in scored.collect())
+
+
+def test_a_room_with_one_past_day_is_expected_to_stay_the_same(spark):
+    two_days = [
+        (1, "a", "Hall", "28-02-2026 10:00", "20", "In"),
+        (2, "b", "Hall", "01-03-2026 10:00", "25", "In"),
+    ]
     predicted = forecast.forecast_rooms(frame(spark, "temperature_readings", two_days), MARCH)
     assert rows_of(predicted) == [("Hall", MARCH, 25.0, 20.0)]
 

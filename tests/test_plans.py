@@ -9,8 +9,9 @@ from millrace.plans.replication.collections import TICKETS
 from millrace.plans.replication.replicate import judged_winners
 from millrace.plans.temperature import readings
 from millrace.queries.dataset import Dataset
+from millrace.session import session_settings
 from millrace.tables import SUPPORT_TICKETS, USER_SESSIONS
-from tests.helpers import physical_plan, session_settings
+from tests.helpers import physical_plan
 
 
 @pytest.fixture

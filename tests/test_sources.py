@@ -9,12 +9,13 @@ from hypothesis import strategies as st
 
 from millrace.plans.feeds.manifest import files_manifest
 from millrace.scratch import scratch_folder
+from millrace.session import session_settings
 from millrace.sinks.exports import write_collection_export, write_sensor_csv, write_sorted_export
 from millrace.sources.documents import read_collection_export
 from millrace.sources.file_order import read_sorted_export
 from millrace.sources.inputs import read_source
 from millrace.sources.sensor_csv import read_sensor_csv
-from tests.helpers import assert_same_rows, frame, rows_of, session_settings
+from tests.helpers import assert_same_rows, frame, rows_of
 
 HEADER = "id,room_id/id,noted_date,temp,out/in"
 SMALL_FILES = {"spark.sql.files.maxRecordsPerFile": 3}
