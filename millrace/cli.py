@@ -6,7 +6,6 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +13,10 @@ from millrace.plans.daily_run import run_day
 from millrace.plans.feeds import nutrition, pets
 from millrace.plans.marts import activity, support
 from millrace.plans.replication import cursors, replicate, validation
-from millrace.plans.temperature import loads
+from millrace.plans.temperature import loads, readings
 from millrace.queries import feeds, marts, models, replication, steps, temperature
 from millrace.scratch import temporary_tables
-from millrace.session import build_session
+from millrace.session import build_session, configure
 from millrace.sinks.database import Database
 from millrace.sinks.transaction import Store
 from millrace.sinks.warehouse import Warehouse, WarehouseTransaction
@@ -128,12 +127,15 @@ class Commands:
         args = self.args
         if name in STORE_COLLECTIONS and getattr(args, "store_uri", None):
             return read_live_collection(self.spark, args.store_uri, args.store_database, name)
-        return read_source(self.spark, args.inputs, name)
+        rows = read_source(self.spark, args.inputs, name)
+        if name == "temperature_readings" and args.date_format:
+            return readings.restate_dates(rows, args.date_format)
+        return rows
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session(f"millrace {args.command}")
+    spark = configure(SparkSession.getActiveSession() or build_session(f"millrace {args.command}"))
     with temporary_tables():
         args.run(Commands(spark, args))
 
@@ -149,7 +151,11 @@ def _parser() -> argparse.ArgumentParser:
         for add_to in options:
             add_to(subparser)
 
-    a_date = partial(_option, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    run_date, first_run, last_run = (
+        _option(flag, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+        for flag in ("--run-date", "--first-run", "--last-run")
+    )
+    dates = _option("--date-format", help="the sensor dates' Spark pattern, unless they are day first")
     inputs = _option("--inputs", required=True, help="the folder that holds the sources")
     warehouse = _option("--warehouse", required=True, help="the warehouse folder")
     lookback = _option("--lookback-days", type=int, default=loads.DEFAULT_LOOKBACK_DAYS)
@@ -157,17 +163,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command(Commands.pets, inputs, _any_target)
     command(Commands.nutrition, inputs, _any_target)
-    command(Commands.temperature_extremes, inputs, _any_target)
-    command(Commands.temperature_reload, inputs, _any_target)
-    command(Commands.temperature_recent_days, inputs, _any_target, a_date("--run-date"), lookback)
-    command(
-        Commands.temperature_backfill,
-        inputs,
-        warehouse,
-        a_date("--first-run"),
-        a_date("--last-run"),
-        lookback,
-    )
+    command(Commands.temperature_extremes, inputs, dates, _any_target)
+    command(Commands.temperature_reload, inputs, dates, _any_target)
+    command(Commands.temperature_recent_days, inputs, dates, _any_target, run_date, lookback)
+    command(Commands.temperature_backfill, inputs, dates, warehouse, first_run, last_run, lookback)
     command(Commands.temperature_deduplicate, warehouse)
     command(
         Commands.replicate,
@@ -181,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     command(
         Commands.user_activity, _any_target, _option("--count-each-session-once", action="store_true")
     )
-    command(Commands.day, inputs, warehouse, a_date("--run-date"), lookback)
+    command(Commands.day, inputs, dates, warehouse, run_date, lookback)
     command(
         Commands.stream,
         _option("name", choices=STREAM_JOBS),

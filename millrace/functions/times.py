@@ -40,6 +40,17 @@ def sensor_time_or_null(text: Column, day_first: bool = True) -> Column:
     return F.when(text.rlike(_SENSOR_TIME), reordered.try_cast("timestamp_ntz"))
 
 
+def time_or_null(text: Column, pattern: str) -> Column:
+    """Text in any Spark datetime pattern without a zone, as a time; null if it does not fit."""
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return from_epoch_seconds(in_utc)
+
+
+def sensor_time_text(time: Column) -> Column:
+    """A time as `DD-MM-YYYY hh:mm`."""
+    return F.regexp_replace(time.cast("string"), r"^(\d+)-(\d+)-(\d+) (\d+:\d+).*", "$3-$2-$1 $4")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Signed seconds as an exact decimal, so that sums do not depend on partitioning."""
     return (end - start).cast("decimal(18,6)")

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.scratch import materialize_with_size
-from millrace.sizing import BROADCAST_BYTES, shuffle_partitions
+from millrace.scratch import materialize
+from millrace.sizing import BROADCAST_BYTES, estimated_bytes, shuffle_partitions
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,8 +28,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     by a hash of their content, and each table row is copied only to the salts its key really has.
     """
     spark = rows.sparkSession
-    table, size = materialize_with_size(table)
-    if size <= BROADCAST_BYTES.of(spark):
+    table = materialize(table)
+    if estimated_bytes(table) <= BROADCAST_BYTES.of(spark):
         return join_on(rows, F.broadcast(table), keys, how)
     salted_keys = [*keys, "_salt"]
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), 4 * shuffle_partitions(spark)))

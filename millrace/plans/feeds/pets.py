@@ -9,6 +9,7 @@ from millrace.functions.json_text import json_if_present, json_or_null, variant_
 from millrace.functions.text import folded, integer_or_null
 from millrace.operators.projection import with_parsed
 from millrace.operators.ranking import top_per_group
+from millrace.scratch import materialize
 from millrace.session import concurrently
 from millrace.sinks.transaction import Transaction
 from millrace.tables import PETS, file_quarantine
@@ -39,32 +40,39 @@ def check_pet_files(files: DataFrame) -> DataFrame:
 
 def pet_rows(checked: DataFrame) -> DataFrame:
     """One row per pet of every usable file, with the file and position it came from."""
-    pet = F.col("pet")
+    return _pets_and_rejects(checked).where(F.isnull("reason")).select(PETS.columns)
+
+
+def load_pets(target: Transaction, files: DataFrame) -> None:
+    """Append the files' pets. A file loads whole or goes to the quarantine whole."""
+    rows = materialize(_pets_and_rejects(check_pet_files(files)))
+    concurrently(
+        target.spark,
+        lambda: target.append(PETS, rows.where(F.isnull("reason"))),
+        lambda: target.upsert(PETS_QUARANTINE, rows.where(F.isnotnull("reason"))),
+    )
+
+
+def _pets_and_rejects(checked: DataFrame) -> DataFrame:
+    """From one parse: a row per pet of a usable file, and a row with the body of an unusable one."""
+    usable, pet = F.isnull("reason"), F.col("pet")
+    file = ["file_id", "fetched_at", "reason", "body"]
     return (
-        checked.where(F.isnull("reason"))
-        .select("file_id", F.posexplode("pets").alias("position", "pet"))
+        checked.withColumn("body", F.when(~usable, F.col("body")))
+        .select(*file, F.posexplode_outer(F.when(usable, F.col("pets"))).alias("position", "pet"))
+        .where(~usable | pet.isNotNull())
         .select(
-            "file_id",
+            *file,
             (F.col("position") + 1).alias("pet_no"),
             pet["name"].alias("name"),
             pet["species"].alias("species"),
             json_if_present(pet["favFoods"]).alias("favfoods"),
-            pet["birthYear"].try_cast("int").alias("birthyear"),
+            pet["birthYear"].cast("int").alias("birthyear"),
             pet["photo"].alias("photo"),
         )
     )
 
 
-def load_pets(target: Transaction, files: DataFrame) -> None:
-    """Append the files' pets. A file loads whole or goes to the quarantine whole."""
-    checked = check_pet_files(files)
-    concurrently(
-        target.spark,
-        lambda: target.append(PETS, pet_rows(checked)),
-        lambda: target.upsert(PETS_QUARANTINE, checked.where(F.isnotnull("reason"))),
-    )
-
-
 def favourite_foods(pets: DataFrame, places: int = 3) -> DataFrame:
     """The foods that the most pets of each species list, ignoring case and padding."""
     listed = F.transform(

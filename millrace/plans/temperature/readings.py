@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import null_if_missing, plain_number_or_null
-from millrace.functions.times import sensor_time_or_null
+from millrace.functions.times import sensor_time_or_null, sensor_time_text, time_or_null
 from millrace.operators.projection import with_parsed
 from millrace.operators.quantiles import trim_to_band
 from millrace.operators.ranking import extreme_rows, top_per_group
@@ -22,7 +22,12 @@ DATE_AND_TEMP = ("noted_at", "temp")
 EXTREME_DAYS = 5
 
 
-def typed_readings(records: DataFrame, day_first: bool = True) -> DataFrame:
+def restate_dates(records: DataFrame, pattern: str) -> DataFrame:
+    """Rewrite dates of another form, such as 'M-d-yyyy H:mm', in the day-first one the jobs read."""
+    return records.withColumn("noted_date", sensor_time_text(time_or_null(F.col("noted_date"), pattern)))
+
+
+def typed_readings(records: DataFrame) -> DataFrame:
     """Type the cells, with null for any that is missing or unreadable. No record is dropped.
 
     `noted_at` is the time of the reading and `noted_date` becomes its day.
@@ -31,7 +36,7 @@ def typed_readings(records: DataFrame, day_first: bool = True) -> DataFrame:
         records,
         id=null_if_missing(F.col("id")),
         room_id=null_if_missing(F.col("room_id")),
-        noted_at=sensor_time_or_null(F.col("noted_date"), day_first),
+        noted_at=sensor_time_or_null(F.col("noted_date")),
         temp=plain_number_or_null(F.col("temp")),
         out_in=null_if_missing(F.col("out_in")),
     )

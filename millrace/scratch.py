@@ -10,12 +10,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.storage import OwnFolder
 
 _temporary: ContextVar[list[OwnFolder] | None] = ContextVar("temporary_tables", default=None)
+_stored: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,14 +38,17 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a stored table."""
-    return _store(rows)[0]
-
-
-def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, and also return the stored size in bytes."""
-    stored, folder = _store(rows)
-    return stored, folder.size()
+    """Compute `rows` once and return them as a stored table; one that already is stays as it is."""
+    if rows in _stored:
+        return rows
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    if (folders := _temporary.get()) is not None:
+        folders.append(folder)
+    rows.write.parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _stored.add(table)
+    return table
 
 
 @contextmanager
@@ -57,12 +62,3 @@ def temporary_tables() -> Iterator[None]:
         _temporary.reset(token)
         for folder in folders:
             folder.discard()
-
-
-def _store(rows: DataFrame) -> tuple[DataFrame, OwnFolder]:
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    if (folders := _temporary.get()) is not None:
-        folders.append(folder)
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path), folder

@@ -42,10 +42,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files under this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def modified_millis(self) -> int:
         return self._fs.getFileStatus(self._path).getModificationTime()
 
