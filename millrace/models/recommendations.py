@@ -17,7 +17,7 @@ from millrace.operators.joins import lookup
 from millrace.operators.ordered import running
 from millrace.operators.ranking import top_per_group
 from millrace.scratch import materialize
-from millrace.sizing import partitions_for
+from millrace.sizing import partitions_for, spread
 
 PRODUCT_PATH = "/products/"
 TASTES = 10
@@ -39,7 +39,7 @@ def product_views(rows: DataFrame, pages: Column) -> DataFrame:
 
 def recommend_products(sessions: DataFrame, places: int = 10) -> DataFrame:
     """For every user who viewed a product, the best `places` products they have not viewed."""
-    views = materialize(product_views(sessions, json_elements(F.col("pages_visited"))))
+    views = materialize(product_views(spread(sessions), json_elements(F.col("pages_visited"))))
     if views.isEmpty():
         return views.select("user_id", F.lit(1).alias("place"), "product_id")
     users, products = _learn_tastes(views)

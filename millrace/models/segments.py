@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.json_text import json_elements
 from millrace.functions.times import mean_seconds, seconds_between
 from millrace.scratch import materialize
+from millrace.sizing import spread
 
 MEASURES = ("sessions", "avg_pages", "avg_actions", "avg_seconds")
 
@@ -18,7 +19,8 @@ def user_measures(sessions: DataFrame) -> DataFrame:
     """Each user's number of sessions, and their mean pages, actions and non-negative seconds."""
     seconds = seconds_between(F.col("start_time"), F.col("end_time"))
     return (
-        sessions.where(F.isnotnull("user_id"))
+        spread(sessions)
+        .where(F.isnotnull("user_id"))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("sessions"),

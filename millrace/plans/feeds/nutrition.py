@@ -13,6 +13,7 @@ from millrace.operators.ranking import latest_per_key
 from millrace.scratch import materialize
 from millrace.session import concurrently
 from millrace.sinks.transaction import Transaction
+from millrace.sizing import spread
 from millrace.sources.nutrition_xml import NUTRIENTS, nutrition_document
 from millrace.tables import DAILY_VALUES, FOOD_MICROS, FOOD_NUTRIENTS, FOODS, file_quarantine
 
@@ -28,7 +29,7 @@ def check_nutrition_files(files: DataFrame) -> DataFrame:
     The problem is 'malformed', or the part that is missing, repeated or not numeric:
     'daily_values', 'food' or 'micros'. `body` is kept only for files that have one.
     """
-    parsed = with_parsed(files, document=nutrition_document(F.col("body")))
+    parsed = with_parsed(spread(files), document=nutrition_document(F.col("body")))
     foods, daily_values = F.col("document.foods"), F.col("document.daily_values")
     lacks_units = F.exists(daily_values, lambda entry: entry["units"].isNull())
     problem = (

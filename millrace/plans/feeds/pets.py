@@ -12,6 +12,7 @@ from millrace.operators.ranking import top_per_group
 from millrace.scratch import materialize
 from millrace.session import concurrently
 from millrace.sinks.transaction import Transaction
+from millrace.sizing import spread
 from millrace.tables import PETS, file_quarantine
 
 PETS_QUARANTINE = file_quarantine("pets")
@@ -29,7 +30,7 @@ def check_pet_files(files: DataFrame) -> DataFrame:
     def has_bad_year(pet: Column) -> Column:
         return pet["birthYear"].isNotNull() & integer_or_null(pet["birthYear"]).isNull()
 
-    parsed = with_parsed(files, pets=json_or_null(F.col("body"), DOCUMENT_SCHEMA)["pets"])
+    parsed = with_parsed(spread(files), pets=json_or_null(F.col("body"), DOCUMENT_SCHEMA)["pets"])
     reason = (
         F.when(F.isnull("body") | (F.col("body") == ""), "empty")
         .when(F.isnull("pets") | F.exists("pets", F.isnull), "not_a_list_of_pets")

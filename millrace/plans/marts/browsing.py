@@ -15,7 +15,7 @@ from millrace.operators.graph import page_rank
 from millrace.operators.projection import no_rows, with_parsed
 from millrace.plans.marts.activity import with_pages_and_actions
 from millrace.scratch import materialize
-from millrace.sizing import partitions_for, shuffle_partitions
+from millrace.sizing import partitions_for, shuffle_partitions, spread
 
 # Counters per frequent-items sketch; an estimate is off by at most 0.0003 of all visits.
 TRACKED_PAGES = 10_000
@@ -23,7 +23,7 @@ TRACKED_PAGES = 10_000
 
 def visited_pages(sessions: DataFrame) -> DataFrame:
     """Sessions with `pages`, their visits in order."""
-    return with_parsed(sessions, pages=json_elements(F.col("pages_visited")))
+    return with_parsed(spread(sessions), pages=json_elements(F.col("pages_visited")))
 
 
 def session_pairings(sessions: DataFrame) -> DataFrame:

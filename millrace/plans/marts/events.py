@@ -10,6 +10,7 @@ from millrace.functions.times import iso_time_or_null
 from millrace.operators.projection import with_parsed
 from millrace.operators.temporal import as_of_join, totals_within_intervals
 from millrace.plans.replication.collections import EVENTS
+from millrace.sizing import spread
 
 
 def timed_events(documents: DataFrame, *detail_keys: str) -> DataFrame:
@@ -18,7 +19,7 @@ def timed_events(documents: DataFrame, *detail_keys: str) -> DataFrame:
     The details are reduced to the strings under `detail_keys` before any shuffle.
     """
     parsed = with_parsed(
-        documents.where(F.isnotnull("event_id")),
+        spread(documents).where(F.isnotnull("event_id")),
         happened_at=iso_time_or_null(F.col("event_time")),
         details=json_strings(F.col("details"), *detail_keys),
     )

@@ -11,6 +11,7 @@ from millrace.functions.times import iso_time_or_null, seconds_between, start_of
 from millrace.operators.projection import with_parsed
 from millrace.operators.temporal import open_intervals
 from millrace.sinks.transaction import Transaction
+from millrace.sizing import spread
 from millrace.tables import Table
 
 # The funnel's actions in order, and the column that counts the sessions reaching each.
@@ -31,7 +32,7 @@ REACH_DAYS = (1, 7, 30)
 def purchase_funnel(sessions: DataFrame) -> DataFrame:
     """How many sessions reach each step of the funnel in order, by day and kind of device."""
     parsed = with_parsed(
-        sessions,
+        spread(sessions),
         device=json_or_null(F.col("device"), "variant"),
         reached=steps_reached(json_elements(F.col("actions")), list(FUNNEL)),
     )

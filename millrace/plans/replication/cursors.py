@@ -7,10 +7,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import is_iso_time
+from millrace.functions.times import is_iso_time, iso_time_or_null, seconds_between
 from millrace.operators.filters import after_cursor
 from millrace.operators.joins import lookup
 from millrace.operators.merge import union_all
+from millrace.operators.projection import with_parsed
+from millrace.operators.quantiles import quantile, ranked_values
 from millrace.plans.replication.collections import COLLECTIONS, DEFAULT_CURSOR, Collection
 from millrace.session import concurrently
 from millrace.sinks.warehouse import WarehouseTransaction
@@ -79,6 +81,28 @@ def cursor_misses(sources: Sources) -> DataFrame:
     )
 
 
+def arrival_lag(sources: Sources) -> DataFrame:
+    """Per collection, exact percentiles of how long after its own time a document arrives.
+
+    A cursor that is held back by the tail of this lag misses almost nothing.
+    """
+
+    def lags(collection: Collection) -> DataFrame:
+        times = [iso_time_or_null(F.col(name)) for name in collection.cursor_fields]
+        lag = seconds_between(F.array_max(F.array(*times)), F.col("inserted_at"))
+        timed = with_parsed(sources(collection.source), lag=lag)
+        return timed.select(F.lit(collection.source).alias("source"), "lag")
+
+    return (
+        ranked_values(union_all(map(lags, COLLECTIONS)), "lag", ["source"])
+        .groupBy("source")
+        .agg(
+            F.sum("occurrences").alias("documents"),
+            *[quantile(percent / 100).alias(f"p{percent}_seconds") for percent in (50, 95, 99)],
+        )
+    )
+
+
 def _greatest_valid_text(collection: Collection) -> Column:
     """Only valid times move a cursor: junk such as 'unknown' sorts after every date."""
     texts = [F.when(is_iso_time(F.col(name)), F.col(name)) for name in collection.cursor_fields]

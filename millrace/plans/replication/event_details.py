@@ -12,7 +12,9 @@ from millrace.functions.json_text import json_or_null, variant_type
 from millrace.functions.times import iso_time_or_null
 from millrace.operators.merge import upsert
 from millrace.operators.projection import by_name, with_parsed
+from millrace.scratch import materialize
 from millrace.sinks.warehouse import Warehouse, WarehouseTransaction
+from millrace.sizing import spread
 from millrace.tables import Table
 
 _LAYOUT_MARK = "layout/event_details"
@@ -35,7 +37,7 @@ def details_profile(events: DataFrame) -> DataFrame:
     Details that are not an object are described whole, under a null `field`; their type may also
     be 'absent' or 'invalid'.
     """
-    parsed = with_parsed(events, whole=json_or_null(F.col("details"), "variant"))
+    parsed = with_parsed(spread(events), whole=json_or_null(F.col("details"), "variant"))
     as_a_whole = F.array(F.struct(F.lit(None).alias("key"), F.col("whole").alias("value")))
     observations = F.coalesce(_members(F.col("whole")), as_a_whole)
     json_type = F.when(F.isnull("details"), "absent").otherwise(
@@ -67,13 +69,14 @@ def load_event_details(
     Nothing is lost: details that are not an object, and the fields left over once `max_columns`
     is reached, are kept as JSON in `other_details`.
     """
-    fields = with_parsed(events, fields=_leaves(json_or_null(F.col("details"), "variant")))
+    parsed = with_parsed(spread(events), fields=_leaves(json_or_null(F.col("details"), "variant")))
+    fields = materialize(parsed.withColumn("details", F.when(F.isnull("fields"), F.col("details"))))
     before = _stored_layout(target)
     after = _grown_layout(before, fields, max_columns)
     table = _table(after)
 
     unplaced = F.map_filter("fields", lambda path, _: ~path.isin(*after))
-    other = F.when(F.isnull("fields"), F.col("details")).when(F.size(unplaced) > 0, F.to_json(unplaced))
+    other = F.coalesce("details", F.when(F.size(unplaced) > 0, F.to_json(unplaced)))
     rows = fields.withColumns(
         {
             "event_time": iso_time_or_null(F.col("event_time")),

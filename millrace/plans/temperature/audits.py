@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import sensor_time_or_null
@@ -121,6 +121,22 @@ def approximate_trim(records: DataFrame) -> DataFrame:
     )
 
 
+def lookback_coverage(records: DataFrame) -> DataFrame:
+    """For each lookback that some clean reading needs, the share of readings that it would load.
+
+    A reading that lands n days after its date is lost to daily loads with a lookback below n.
+    """
+    needed = F.greatest(F.date_diff(F.to_date("landed_at"), "noted_date"), F.lit(0))
+    lookbacks = Window.orderBy("lookback_days")
+    everything = lookbacks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        clean_readings(records)
+        .groupBy(needed.alias("lookback_days"))
+        .agg(F.count("*").alias("readings"))
+        .withColumn("coverage", F.sum("readings").over(lookbacks) / F.sum("readings").over(everything))
+    )
+
+
 def reconcile_calendar(calendar: DataFrame, records: DataFrame) -> DataFrame:
     """Compare, day by day and counting repeats, the stored calendar with a full reload."""
     sides = union_all(

@@ -119,6 +119,11 @@ def replication_cursor_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return cursors.cursor_misses(Dataset(spark, data_dir).source)
 
 
+def replication_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each collection's documents arrive, for deciding how far to hold a cursor back."""
+    return cursors.arrival_lag(Dataset(spark, data_dir).source)
+
+
 def event_log_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all event documents newest first, and read them back with their positions."""
     folder = scratch_folder(spark, "event-export").path

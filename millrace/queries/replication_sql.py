@@ -1,6 +1,6 @@
 """The replication queries in DuckDB SQL."""
 
-from millrace.queries.shared_sql import as_json, parsed, utc
+from millrace.queries.shared_sql import as_json, parsed, percentile, seconds, utc
 
 # Source: key, version field, the fields that the cursor applies to, required fields, time fields.
 _FIELDS = {
@@ -196,6 +196,18 @@ CURSOR_MISSES = " UNION ALL ".join(
     for source in _FIELDS
 )
 
+_LAGS = " UNION ALL ".join(
+    f"""SELECT '{source}' AS source, {seconds("own_time", "inserted_at")} AS lag
+    FROM (SELECT *, greatest({", ".join(map(utc, cursor_fields))}) AS own_time FROM {source})"""
+    for source, (_, _, cursor_fields, *_) in _FIELDS.items()
+)
+
+ARRIVAL_LAG = f"""
+SELECT source, len(lags) AS documents, {percentile("lags", 50)} AS p50_seconds,
+    {percentile("lags", 95)} AS p95_seconds, {percentile("lags", 99)} AS p99_seconds
+FROM (SELECT source, list_sort(list(lag)) AS lags FROM ({_LAGS}) WHERE lag IS NOT NULL GROUP BY source)
+"""
+
 EVENTS_NEWEST_FIRST = """
 SELECT row_number() OVER (ORDER BY event_time DESC NULLS LAST, object_id DESC) AS sort_position,
     object_id, event_id, event_time, event_type

@@ -2,8 +2,14 @@
 
 from millrace.queries import feeds_sql, temperature_sql
 from millrace.queries.marts_sql import support_stats
-from millrace.queries.replication_sql import newest, reviews_upserted, sessions_upserted, sound
-from millrace.queries.shared_sql import string_at, utc
+from millrace.queries.replication_sql import (
+    newest,
+    reviews_upserted,
+    sessions_upserted,
+    sound,
+    tickets_upserted,
+)
+from millrace.queries.shared_sql import as_json, string_at, utc
 
 PET_ROWS = feeds_sql.PET_ROWS
 
@@ -18,7 +24,13 @@ NEWEST_SESSIONS = sessions_upserted(
     newest("session_docs", f"start_time IS NOT NULL AND {sound('session_docs')}")
 )
 
-# Only the updated columns: a new review keeps the others from whichever version arrived first.
+NEWEST_RECOMMENDATIONS = f"""
+SELECT user_id, {as_json("recommended_products")} AS recommended_products,
+    {utc("last_updated")} AS last_updated
+FROM {newest("recommendation_docs", "last_updated IS NOT NULL AND " + sound("recommendation_docs"))}
+"""
+
+# Only the updated columns: a new review or ticket keeps the others from whichever version arrived first.
 NEWEST_REVIEW_CONTENT = f"""
 SELECT review_id, review_text, rating, moderation_status, flags
 FROM ({reviews_upserted(newest("review_docs", "submitted_at IS NOT NULL AND " + sound("review_docs")))})
@@ -26,6 +38,11 @@ FROM ({reviews_upserted(newest("review_docs", "submitted_at IS NOT NULL AND " +
 
 _DATED_TICKET = f"coalesce(created_at, updated_at) IS NOT NULL AND {sound('ticket_docs')}"
 
+NEWEST_TICKET_CONTENT = f"""
+SELECT ticket_id, status, issue_type, messages, updated_at
+FROM ({tickets_upserted(newest("ticket_docs", _DATED_TICKET))})
+"""
+
 CURRENT_SUPPORT_STATS = support_stats(
     f"""(SELECT status, issue_type, {utc("created_at")} AS created_at, {utc("updated_at")} AS updated_at
     FROM {newest("ticket_docs", _DATED_TICKET)})"""

@@ -87,6 +87,11 @@ def temperature_percentile_bounds(spark: SparkSession, data_dir: str) -> DataFra
     return audits.percentile_bounds(_records(spark, data_dir))
 
 
+def temperature_lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of readings that each lookback length would load, for choosing one."""
+    return audits.lookback_coverage(_records(spark, data_dir))
+
+
 def temperature_trim_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day keeps under approximate outlier bounds."""
     return audits.approximate_trim(_records(spark, data_dir))

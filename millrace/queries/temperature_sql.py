@@ -125,6 +125,15 @@ SELECT 'date_and_temp' AS cleaning, {_BOUND_FIGURES} FROM bounded_usable
 UNION ALL SELECT 'all_columns', {_BOUND_FIGURES} FROM bounded
 """
 
+LOOKBACK_COVERAGE = f"""{READINGS}
+SELECT *, (
+    SELECT avg((noted_date >= landed_at::DATE - lookback_days)::INT) FROM clean
+) AS coverage
+FROM (
+    SELECT greatest(landed_at::DATE - noted_date, 0)::INT AS lookback_days, count(*) AS readings
+    FROM clean GROUP BY lookback_days)
+"""
+
 DAILY_EXTREMES = f"""{READINGS}
 SELECT noted_date, 'min' AS kind, line_no, id, room_id, temp FROM kept
 QUALIFY row_number() OVER (PARTITION BY noted_date ORDER BY temp, line_no) = 1

@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 STORED_BYTES_PER_PARTITION = 16 * 1024 * 1024
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+MIN_BYTES_PER_PARSING_TASK = 192 * 1024
 
 
 class Threshold(NamedTuple):
@@ -48,3 +50,16 @@ def partitions_for(rows: DataFrame) -> int:
     spark = rows.sparkSession
     needed = estimated_bytes(rows) // STORED_BYTES_PER_PARTITION
     return min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a table that sits in a few mid-sized files among the cores, ahead of costly parsing.
+
+    Such a file is often a single row group, which one task would read and parse alone. Tables that
+    are tiny, large or in many files, and streams, are returned as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or (size := estimated_bytes(rows)) > cores * ROW_GROUP_BYTES:
+        return rows
+    tasks = min(cores, size // MIN_BYTES_PER_PARSING_TASK)
+    return rows.repartition(tasks) if 0 < 2 * len(rows.inputFiles()) <= tasks else rows

@@ -9,7 +9,9 @@ from millrace.plans.replication.collections import TICKETS
 from millrace.plans.replication.replicate import judged_winners
 from millrace.plans.temperature import readings
 from millrace.queries.dataset import Dataset
+from millrace.scratch import materialize
 from millrace.session import session_settings
+from millrace.sizing import spread
 from millrace.tables import SUPPORT_TICKETS, USER_SESSIONS
 from tests.helpers import physical_plan
 
@@ -47,6 +49,14 @@ def test_the_activity_mart_scans_once_and_generates_no_pairs(data):
     assert plan.count("explode(") == 1
 
 
+def test_only_a_mid_sized_table_in_few_files_is_spread(spark, large_sample_dir, awkward_dir):
+    one_file = Dataset(spark, large_sample_dir).table(USER_SESSIONS)
+    assert "RoundRobin" in physical_plan(spread(one_file))
+    many_files = materialize(one_file.repartition(spark.sparkContext.defaultParallelism))
+    for rows in (many_files, Dataset(spark, awkward_dir).table(USER_SESSIONS)):
+        assert spread(rows) is rows
+
+
 def test_top_lists_are_cut_before_the_shuffle(data):
     plan = physical_plan(activity.ranked_activity(data.table(USER_SESSIONS)))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
