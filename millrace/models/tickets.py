@@ -6,7 +6,7 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +18,6 @@ from millrace.operators.ranking import latest_per_key
 from millrace.plans.marts.support import is_finished, resolution_seconds
 
 ISSUE_TYPES = ("payment", "delivery", "login", "refund", "technical", "account")
-HASHED_FEATURES = 1 << 16
 
 # An issue type's estimate is pulled toward the overall mean as if by this many typical tickets.
 PRIOR_TICKETS = 2
@@ -34,14 +33,12 @@ def predict_issue_types(tickets: DataFrame, documents: DataFrame) -> DataFrame:
     opened = documents.withColumn("opening", F.get("messages.message", 0))
     new = _new_tickets(tickets, opened, "issue_type", "opening")
 
-    seen = examples.agg(F.sort_array(F.collect_set("issue_type"))).first()[0]
-    if len(seen) > 1:
+    seen, has_words = examples.agg(
+        F.sort_array(F.collect_set("issue_type")), F.bool_or(F.size("terms") > 0)
+    ).first()
+    if len(seen) > 1 and has_words:
         classes = F.lit(seen)
-        stages = [
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES),
-            # Most hashed features are unused, so full smoothing would swamp a small class.
-            NaiveBayes(smoothing=0.02),
-        ]
+        stages = [CountVectorizer(inputCol="terms", outputCol="features"), NaiveBayes(smoothing=0.5)]
         labelled = examples.withColumn("label", F.array_position(classes, F.col("issue_type")) - 1)
         model = Pipeline(stages=stages).fit(labelled)
         new = model.transform(new.withColumn("terms", words(F.col("opening"))))

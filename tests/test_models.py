@@ -49,7 +49,7 @@ def test_issue_types_are_mostly_right(spark, data_dir):
     assert all(row.predicted_issue in tickets.ISSUE_TYPES for row in predicted)
     known = [row for row in predicted if row.issue_type in tickets.ISSUE_TYPES]
     if len(known) >= 200:
-        assert fmean(row.issue_type == row.predicted_issue for row in known) >= 0.75
+        assert fmean(row.issue_type == row.predicted_issue for row in known) >= 0.8
 
 
 def test_resolution_times_beat_the_geometric_mean(spark, data_dir):
@@ -149,7 +149,7 @@ def test_predictions_ignore_the_outcomes_of_the_scored_documents(spark, sample_d
         assert_same_rows(predict(stored, blinded).drop(echo), predict(stored, documents).drop(echo))
 
 
-@pytest.mark.parametrize("history", ["false", "issue_type = 'login'"])
+@pytest.mark.parametrize("history", ["false", "issue_type = 'login'", "messages not like '%message%'"])
 def test_ticket_models_answer_with_little_or_no_history(spark, awkward_dir, history):
     data = Dataset(spark, awkward_dir)
     stored, documents = data.table(SUPPORT_TICKETS).where(history), data.source("ticket_docs")
