@@ -22,9 +22,9 @@ from millrace.operators.joins import join_on
 from millrace.operators.projection import with_parsed
 from millrace.sizing import ROWS_PER_BLOCK, estimated_bytes, shuffle_partitions
 
-# Random cuts are uneven, so there are more of them than even ones would need.
-CUTS_PER_FULL_BLOCK = 8
+# Blocks reach tasks by hash, which evens out only if there are many more blocks than tasks.
 BLOCKS_PER_TASK = 16
+SAMPLES_PER_BLOCK = 4
 
 # Bounds the cut points held in the plan and the summary rows that are broadcast.
 MAX_BLOCKS = 32_768
@@ -69,6 +69,7 @@ def running(
     if blocks.spans_cut is None:
         return within_blocks.drop(_BLOCK)
 
+    # The same window over one summary row per block gives what each block inherits.
     position = F.struct(*order)
     summaries = (
         blocks.rows.where(blocks.spans_cut)
@@ -117,6 +118,7 @@ def number_runs(
     if blocks.spans_cut is None:
         return numbered.drop(_BLOCK)
 
+    # A block's numbers follow those of the blocks before it, less one for each run that a cut divides.
     across = Window.partitionBy(*keys).orderBy(_BLOCK)
     continues = F.col("_opening").eqNullSafe(F.lag("_closing").over(across)).cast("int")
     runs_so_far = F.sum(F.col("_runs") - F.col("_continues")).over(across.rowsBetween(_FIRST, 0))
@@ -155,9 +157,7 @@ def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     """Label each row with its block, and say which rows have a key that a cut may divide."""
     position, key_hash = F.struct(*keys, *order), F.xxhash64(F.lit(0), *keys)
     positions = rows.select(position.alias("position"), key_hash.alias("key_hash"))
-    # Rows that all differ take more than a byte each, so a tiny table need not even be sampled.
-    is_tiny = estimated_bytes(rows) <= ROWS_PER_BLOCK.of(rows.sparkSession)
-    cuts = [] if is_tiny else _choose_cuts(positions)
+    cuts = _choose_cuts(positions, _count_if_large(rows))
 
     # A binary search for the number of cuts at or before the row, one bit per step, so that it
     # compiles to plain comparisons.
@@ -168,22 +168,31 @@ def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), list_type, _EXACT_TIMES), _BLOCK)
         passed = F.when(pivot <= F.col("_position"), 1).otherwise(0)
         labelled = labelled.withColumn(_BLOCK, F.shiftleft(_BLOCK, 1) + passed)
+    # Keeps the optimizer from copying the whole search into filters and joins.
     labelled = with_parsed(labelled.drop("_position"), **{_BLOCK: F.col(_BLOCK)})
 
     cut_keys = {cut.key_hash for cut in cuts}
     return _Blocks(labelled, key_hash.isin(*cut_keys) if cut_keys else None)
 
 
-def _choose_cuts(positions: DataFrame) -> list[Row]:
-    """Randomly chosen positions in order, as JSON; none if all the rows fit into one block."""
-    spark = positions.sparkSession
-    wanted = min(BLOCKS_PER_TASK * shuffle_partitions(spark), MAX_BLOCKS) - 1
-    cuts = (
-        positions.sample(min(CUTS_PER_FULL_BLOCK / ROWS_PER_BLOCK.of(spark), 1.0), seed=1)
-        .orderBy(F.xxhash64("position"))
-        .limit(wanted)
-        .orderBy("position")
+def _count_if_large(rows: DataFrame) -> int | None:
+    """The number of rows, or None if they all fit into one block."""
+    limit = ROWS_PER_BLOCK.of(rows.sparkSession)
+    # Rows that all differ take more than a byte each, so a tiny table need not even be counted.
+    if estimated_bytes(rows) > limit and (total := rows.count()) > limit:
+        return total
+    return None
+
+
+def _choose_cuts(positions: DataFrame, total: int | None) -> list[Row]:
+    """Evenly spaced positions, as JSON, from a sample whose size does not grow with the data."""
+    if total is None:
+        return []
+    blocks = min(BLOCKS_PER_TASK * shuffle_partitions(positions.sparkSession), MAX_BLOCKS)
+    sample = (
+        positions.sample(min(SAMPLES_PER_BLOCK * blocks / total, 1.0), seed=1)
+        .repartition(1)
+        .sortWithinPartitions("position")
         .select(F.to_json("position", _EXACT_TIMES).alias("position"), "key_hash")
-        .collect()
     )
-    return cuts if len(cuts) > CUTS_PER_FULL_BLOCK else []
+    return sample.collect()[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]

@@ -31,7 +31,8 @@ from millrace.storage import Location, OwnFolder, StoredFile, plain_path
 from millrace.tables import Table
 
 _DAY_FOLDER = "stored_day"
-_DAY_IN_PATH = re.compile(rf"/{_DAY_FOLDER}=(\d{{4}}-\d\d-\d\d)/")
+_DAY_IN_PATH = re.compile(f"/{_DAY_FOLDER}=([^/]+)/[^/]+$")
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentChange(RuntimeError):
@@ -208,10 +209,9 @@ class WarehouseTransaction(Transaction):
         rows = by_name(rows, table.schema)
         if table.day_column:
             # Ranges over the day and a row hash give few files per day, yet divide a busy day.
-            ranges = rows.withColumn(_DAY_FOLDER, F.col(table.day_column)).repartitionByRange(
-                partitions_for(rows), _DAY_FOLDER, F.xxhash64(*table.columns)
-            )
-            ranges.write.partitionBy(_DAY_FOLDER).parquet(folder.path)
+            placing = {_DAY_FOLDER: F.col(table.day_column), "_hash": F.xxhash64("*", F.spark_partition_id())}
+            ranges = rows.withColumns(placing).repartitionByRange(partitions_for(rows), *placing)
+            ranges.drop("_hash").write.partitionBy(_DAY_FOLDER).parquet(folder.path)
         else:
             rows.write.parquet(folder.path)
         self.pending.tables[table.name] = kept + folder.files()
@@ -225,4 +225,6 @@ def _read(spark: SparkSession, table: Table, files: list[StoredFile]) -> DataFra
 
 def _day_of(file: StoredFile) -> date | None:
     found = _DAY_IN_PATH.search(file.path)
-    return date.fromisoformat(found[1]) if found else None
+    if not found:
+        raise ValueError(f"{file.path} is not laid out by day")
+    return None if found[1] == _UNDATED else date.fromisoformat(found[1])

@@ -84,6 +84,8 @@ class Location:
             raise FileExistsError(self.path)
 
     def _glob(self, pattern: str) -> Sequence:
+        if set(self.path) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read this path as a pattern: {self.path}")
         return self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
 
 

@@ -1,5 +1,6 @@
 """The write modes behave alike in the warehouse and in a database, and fail without a trace."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -127,6 +128,12 @@ def test_earlier_days_keep_their_files(warehouse):
     assert "2024-01-14" in retired.path and set(warehouse.files(DATED)) == before - {retired}
 
 
+def test_days_are_not_replaced_in_files_that_mix_them(warehouse):
+    write(warehouse, "append", replace(DATED, day_column=None), (1, date(2024, 1, 14)))
+    with pytest.raises(ValueError, match="not laid out by day"):
+        write(warehouse, "replace_from", DATED, first_day=date(2024, 1, 14))
+
+
 def test_a_large_table_rewrites_only_the_files_that_hold_a_changed_key(spark, warehouse, as_if_large):
     for key in "abc":
         with warehouse.transaction() as target:
