@@ -20,7 +20,7 @@ from millrace.session import build_session, configure
 from millrace.sinks.database import Database
 from millrace.sinks.transaction import Store
 from millrace.sinks.warehouse import Warehouse, WarehouseTransaction
-from millrace.sources.documents import STORE_COLLECTIONS, read_live_collection
+from millrace.sources.documents import STORE_COLLECTIONS, read_collection_export, read_live_collection
 from millrace.sources.inputs import read_source
 from millrace.streaming.catalog import STREAM_JOBS
 from millrace.streaming.runner import start_stream
@@ -127,6 +127,8 @@ class Commands:
         args = self.args
         if name in STORE_COLLECTIONS and getattr(args, "store_uri", None):
             return read_live_collection(self.spark, args.store_uri, args.store_database, name)
+        if getattr(args, "any_shape", False):
+            return read_collection_export(self.spark, f"{args.inputs}/{name}", name, any_shape=True)
         rows = read_source(self.spark, args.inputs, name)
         if name == "temperature_readings" and args.date_format:
             return readings.restate_dates(rows, args.date_format)
@@ -174,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
         _any_target,
         _pairs("--cursor", "SOURCE=TEXT", "take only documents after this; default 1970-01-01"),
         _option("--strict", action="store_true", help="fail on any invalid document"),
+        _option("--any-shape", action="store_true", help="copy exported nested fields whatever their shape"),
     )
     command(Commands.extract_changes, _collections, warehouse)
     command(Commands.support_stats, _any_target)

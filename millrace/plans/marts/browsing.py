@@ -76,6 +76,7 @@ def frequent_pages(sessions: DataFrame, min_share: float = 0.0045) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(page, {TRACKED_PAGES})").alias("sketch"),
             F.count("*").alias("visits"),
         )
+        # A constant key, unlike a global aggregate, yields no row when there is no sketch to merge.
         .groupBy(F.lit("all groups"))
         .agg(
             F.expr(f"approx_top_k_estimate({merged}, {candidates})").alias("top"),

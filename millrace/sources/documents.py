@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType, VariantType
+from pyspark.sql.types import AtomicType, DataType, StringType, StructType, VariantType
 
 from millrace.functions.json_text import json_if_present
 from millrace.functions.times import from_epoch_seconds
@@ -25,13 +25,14 @@ STORE_FIELDS = {"event_time": "timestamp"}
 FREE_FORM_FIELDS = ("details",)
 
 
-def read_collection_export(spark: SparkSession, path: str, source: str) -> DataFrame:
+def read_collection_export(spark: SparkSession, path: str, source: str, any_shape: bool = False) -> DataFrame:
     """Read JSON lines whose ids are wrapped as `{"_id": {"$oid": ...}}`.
 
     Absent fields are null and undeclared ones are ignored. An unreadable line fails the read,
-    because skipping it would silently lose a document.
+    because skipping it would silently lose a document. With `any_shape`, nested fields are read as
+    variants and need not have their declared shape; replication only copies them.
     """
-    schema = _store_schema(source, struct_type("`$oid` string"), VariantType())
+    schema = _store_schema(source, struct_type("`$oid` string"), VariantType(), any_shape)
     lines = spark.read.schema(schema).json(path, mode="FAILFAST", allowSingleQuotes=False)
     as_text = {name: json_if_present(F.col(name)) for name in FREE_FORM_FIELDS if name in schema.names}
     return _as_documents(lines.withColumns(as_text), source, F.col("_id")["$oid"])
@@ -48,10 +49,14 @@ def read_live_collection(spark: SparkSession, uri: str, database: str, source: s
     return _as_documents(documents, source, F.col("_id"))
 
 
-def _store_schema(source: str, id_type: DataType, free_form_type: DataType) -> StructType:
+def _store_schema(
+    source: str, id_type: DataType, free_form_type: DataType, any_shape: bool = False
+) -> StructType:
     schema = StructType().add("_id", id_type)
     for field in struct_type(DOCUMENT_FIELDS[source]):
-        data_type = free_form_type if field.name in FREE_FORM_FIELDS else field.dataType
+        is_nested = not isinstance(field.dataType, AtomicType)
+        is_free_form = field.name in FREE_FORM_FIELDS or (any_shape and is_nested)
+        data_type = free_form_type if is_free_form else field.dataType
         schema.add(STORE_FIELDS.get(field.name, field.name), data_type)
     return schema
 

@@ -10,6 +10,7 @@ from millrace.plans.replication.collections import COLLECTIONS, EVENTS, SESSIONS
 from millrace.plans.replication.with_marts import replicate_and_refresh_marts
 from millrace.queries import replication
 from millrace.queries.dataset import Dataset
+from millrace.sources.documents import read_collection_export
 from millrace.tables import EVENT_LOGS, SUPPORT_STATS, SUPPORT_TICKETS, USER_ACTIVITY
 from tests.helpers import assert_same_rows, frame, rows_of, table_rows
 
@@ -59,6 +60,23 @@ def test_no_older_version_stands_in_for_a_rejected_winner(spark, warehouse):
     assert json.loads(rejected[0].document)["event_time"] == "unknown"
 
 
+def test_nested_fields_of_any_shape_can_be_replicated(spark, warehouse, tmp_path):
+    shared = {"_id": {"$oid": "01"}, "user_id": "u", "start_time": text(1)}
+    documents = [
+        shared | {"session_id": "s1", "device": "kiosk", "actions": [1, {"a": None}]},
+        shared | {"session_id": "s2", "device": {"screen": [800, 600]}},
+        shared | {"device": 7},
+    ]
+    (tmp_path / "sessions.json").write_text("\n".join(map(json.dumps, documents)))
+    exported = read_collection_export(spark, f"{tmp_path}/sessions.json", SESSIONS.source, any_shape=True)
+    warehouse.run(replicate.replicate, SESSIONS, exported)
+    assert_same_rows(
+        warehouse.read(SESSIONS.table).select("device", "actions"),
+        [('"kiosk"', '[1,{"a":null}]'), ('{"screen":[800,600]}', "null")],
+    )
+    assert json.loads(warehouse.read(SESSIONS.quarantine).first().document)["device"] == 7
+
+
 def test_one_unreadable_collection_stops_all_five(spark, warehouse):
     readable = sources(spark, event_docs=[("a", "e1", text(1))])
 
