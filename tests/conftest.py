@@ -7,12 +7,8 @@ import pytest
 from millrace.session import build_session, session_settings
 from millrace.sinks.database import Database
 from millrace.sinks.warehouse import Warehouse
-from millrace.sizing import BROADCAST_BYTES, ROWS_PER_BLOCK, SMALL_TABLE_BYTES
 from tests.awkward_data import awkward_tables
-from tests.helpers import write_tables
-
-# Thresholds under which a few rows take the paths meant for very large or skewed data.
-AS_IF_LARGE = {ROWS_PER_BLOCK.setting: 7, BROADCAST_BYTES.setting: 0, SMALL_TABLE_BYTES.setting: 0}
+from tests.helpers import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +19,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Tiny inputs never repay the optimizing compiler, and the same plans recur.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -68,7 +67,7 @@ def either_scale(request, spark):
         yield
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=["sample", "awkward", pytest.param("empty", marks=pytest.mark.thorough)])
 def data_dir(request, spark):
     """Each folder of tables in turn; the awkward rows take the large-data paths."""
     with session_settings(spark, AS_IF_LARGE if request.param == "awkward" else {}):

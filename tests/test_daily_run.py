@@ -41,12 +41,14 @@ def test_a_stopped_run_ends_like_an_unbroken_one(spark, unbroken, sample_dir):
     assert_same_rows(daily.daily_run_with_restart(spark, sample_dir), table_totals(unbroken))
 
 
+@pytest.mark.thorough
 def test_an_empty_day_still_reports_every_table(spark, empty_dir):
     marts = ("support_stats", "user_activity")
     expected = [(table.name, 0, 0 if table.name in marts else None) for table in DAILY_TABLES]
     assert_same_rows(daily.daily_run_with_restart(spark, empty_dir), expected)
 
 
+@pytest.mark.thorough
 def test_a_failed_run_resumes_without_appending_twice(spark, unbroken, sample_dir):
     data = Dataset(spark, sample_dir)
     warehouse = data.warehouse(*STARTING_TABLES)
@@ -66,6 +68,7 @@ def test_a_failed_run_resumes_without_appending_twice(spark, unbroken, sample_di
         assert_same_rows(warehouse.read(table), unbroken.read(table))
 
 
+@pytest.mark.thorough
 def test_the_commands_one_by_one_equal_a_days_run(spark, warehouse, unbroken, sample_dir, tmp_path):
     def run(*arguments):
         cli.main([*arguments, "--warehouse", warehouse.root.path])

@@ -121,6 +121,7 @@ def test_cursors_advance_with_their_batches_and_never_onto_junk(spark, warehouse
     )
 
 
+@pytest.mark.thorough
 def test_a_database_ends_with_the_same_tables_as_the_warehouse(spark, warehouse, database, sample_dir):
     data = Dataset(spark, sample_dir)
     reports = []

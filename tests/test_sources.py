@@ -1,10 +1,11 @@
 """Readers on real files. The file contents, broken ones included, are made up for the tests."""
 
+import itertools
 import os
 from datetime import datetime
 
 import pytest
-from hypothesis import HealthCheck, example, given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from millrace.plans.feeds.manifest import files_manifest
@@ -20,17 +21,28 @@ from tests.helpers import assert_same_rows, frame, rows_of
 HEADER = "id,room_id/id,noted_date,temp,out/in"
 SMALL_FILES = {"spark.sql.files.maxRecordsPerFile": 3}
 
-cell = st.none() | st.text(alphabet=',"\\\n\r #\t\'aé🙂\ufeff\x00', max_size=5)
+SPECIAL_CHARACTERS = ',"\\\n\r #\t\'aé🙂\ufeff\x00'
 
+cell = st.none() | st.text(alphabet=SPECIAL_CHARACTERS, max_size=5)
 
+
+def test_every_short_cell_survives_a_trip_through_csv(spark):
+    texts = ["".join(text) for n in range(4) for text in itertools.product(SPECIAL_CHARACTERS, repeat=n)]
+    check_csv_trip(spark, [(None,) * 5, tuple(HEADER.split(",")), *[(text,) * 5 for text in texts]])
+
+
+@pytest.mark.thorough
 @settings(max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(cell, cell, cell, cell, cell), min_size=10, max_size=20))
-@example([(None,) * 5, tuple(HEADER.split(",")), ('"', '""', "\r", "\r\n", "\n"), ("#", *"\\\\\\\\")])
-def test_any_cells_survive_a_trip_through_csv_in_order(spark, cells):
+def test_any_cells_survive_a_trip_through_many_csv_files_in_order(spark, cells):
+    with session_settings(spark, SMALL_FILES):
+        check_csv_trip(spark, cells)
+
+
+def check_csv_trip(spark, cells):
     folder = scratch_folder(spark, "csv").path
     records = [(7 * number, *row) for number, row in enumerate(cells)]
-    with session_settings(spark, SMALL_FILES):
-        write_sensor_csv(frame(spark, "temperature_readings", records[::-1]), folder)
+    write_sensor_csv(frame(spark, "temperature_readings", records[::-1]), folder)
     expected = [(n, *[value or None for value in row]) for n, row in enumerate(cells, start=1)]
     assert_same_rows(read_sensor_csv(spark, folder).drop("landed_at"), expected)
 
