@@ -93,7 +93,7 @@ class Commands:
 
     def user_activity(self) -> None:
         """Rebuild the user activity mart."""
-        self._store().run(activity.refresh_user_activity, self.args.count_each_session_once)
+        self._store().run(activity.refresh_user_activity, self.args.count_each_session_once, self.args.strict)
 
     def day(self) -> None:
         """Run all of a day's jobs that have not finished yet."""
@@ -181,7 +181,10 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.extract_changes, _collections, warehouse)
     command(Commands.support_stats, _any_target)
     command(
-        Commands.user_activity, _any_target, _option("--count-each-session-once", action="store_true")
+        Commands.user_activity,
+        _any_target,
+        _option("--count-each-session-once", action="store_true"),
+        _option("--strict", action="store_true", help="fail on pages or actions that are not an array"),
     )
     command(Commands.day, inputs, dates, warehouse, run_date, lookback)
     command(

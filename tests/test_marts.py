@@ -44,6 +44,19 @@ def test_a_session_counts_once_per_page_and_action_unless_asked_otherwise(spark)
     assert_same_rows(once.select("session_count", "total_seconds"), [(2, 660.0), (1, None)])
 
 
+def test_a_strict_refresh_refuses_a_non_array_and_keeps_the_previous_mart(spark, warehouse):
+    def add(rows):
+        with warehouse.transaction() as target:
+            target.append(USER_SESSIONS, frame(spark, "user_sessions", rows))
+
+    add([*SESSIONS[:2], ("no lists", "u1")])
+    warehouse.run(activity.refresh_user_activity, strict=True)
+    add(SESSIONS[2:])
+    with pytest.raises(Exception, match="actions is not an array in session s3"):
+        warehouse.run(activity.refresh_user_activity, strict=True)
+    assert rows_of(warehouse.read(USER_ACTIVITY).select("user_id", "session_count")) == [("u1", 8)]
+
+
 def test_resolution_times_may_be_negative_fractional_or_missing(spark):
     cases = [("open", 3600), ("open", 1.5), ("open", None), (None, -60)]
     tickets = [("t", "u", status, "payment", None, NOON, later(took)) for status, took in cases]
