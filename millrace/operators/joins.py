@@ -21,6 +21,12 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*twins.values())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store and measure one side of a join on unskewed keys, and have it broadcast if it is small."""
+    table = materialize(table)
+    return F.broadcast(table) if _is_small(table) else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach a table with few rows per key to `rows`, whose keys may be heavily skewed.
 
@@ -29,9 +35,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     spark = rows.sparkSession
     table = materialize(table)
-    if estimated_bytes(table) <= BROADCAST_BYTES.of(spark):
+    if _is_small(table):
         return join_on(rows, F.broadcast(table), keys, how)
     salted_keys = [*keys, "_salt"]
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), 4 * shuffle_partitions(spark)))
     copies = join_on(salted.select(*salted_keys).distinct(), table, keys)
     return join_on(salted, copies, salted_keys, how).drop("_salt")
+
+
+def _is_small(stored: DataFrame) -> bool:
+    return estimated_bytes(stored) <= BROADCAST_BYTES.of(stored.sparkSession)

@@ -7,9 +7,9 @@ survives the loss of any executor, and gives the planner its true size.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +39,17 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a stored table; one that already is stays as it is."""
-    if rows in _stored:
-        return rows
+    return rows if rows in _stored else _store(rows)
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `compute` returns, and remove the tables that it materialized on the way."""
+    outside = copy_context()
+    with temporary_tables():
+        return outside.run(_store, compute())
+
+
+def _store(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     if (folders := _temporary.get()) is not None:
