@@ -42,6 +42,10 @@ class BpeTransducer:
         self._neighbours: dict[tuple[bytes, bytes], bool] = {}
         self._number(_START)
 
+    @property
+    def states_built(self) -> int:
+        return len(self._states)
+
     def encode(self, piece: bytes) -> list[int]:
         transitions, state, ids = self._transitions, 0, []
         for symbol in (*piece, _END_OF_INPUT):

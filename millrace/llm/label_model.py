@@ -20,11 +20,12 @@ BAD, ABSTAIN, GOOD = VOTES = -1, 0, 1
 # There are at most 3 ** MAX_RULES patterns, which bounds what is collected.
 MAX_RULES = 12
 
-# Votes that each rule is credited with before any is seen. They say that rules do better than chance,
-# which tells the two classes apart and decides alone in a corpus too small to learn from.
+# Votes that each rule is credited with before any is seen. They say that a rule seldom objects to a good
+# document, while a bad one, which goes wrong in only a few ways, still passes most rules. That tells the
+# two classes apart, and decides alone in a corpus too small to learn from.
 _PRIOR_VOTES = {
     GOOD: {BAD: 0.2, ABSTAIN: 2.8, GOOD: 17.0},
-    BAD: {BAD: 8.0, ABSTAIN: 3.0, GOOD: 9.0},
+    BAD: {BAD: 5.0, ABSTAIN: 2.0, GOOD: 13.0},
 }
 _PRIOR_DOCUMENTS = 20.0
 

@@ -61,20 +61,20 @@ def judge_by_rules(
     """The fitted model, and each row's signals, `votes`, `quality_probability`, `base_failed` and `kept`.
 
     A text with fewer than `MIN_WORDS` words, or with more than `MAX_REPEATED_PERCENT` of them in
-    repeated phrases, fails the base test and is never kept. Any other is kept if its posterior
-    probability of being good is at least `min_probability`.
+    repeated phrases, fails the base test and is never kept. The model is fitted to all the others,
+    and keeps those whose posterior probability of being good is at least `min_probability`.
 
     A null or blank text has no words and so fails. Long texts are measured whole. Every row is
     judged and counted, also if it is repeated or has a null `doc_id`. An empty table gives an empty
     one and the prior model. Other columns are ignored.
     """
     votes = [F.when(F.expr(r.bad_if), BAD).when(F.expr(r.good_if), GOOD).otherwise(ABSTAIN) for r in rules]
-    voted = materialize(text_signals(docs)).withColumn("votes", F.array(*votes))
-    model = fit_label_model(voted, len(rules))
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
-    probability = model.probability(F.col("votes"))
-    judged = voted.withColumns({"quality_probability": probability, "base_failed": base_failed})
+    signals = materialize(text_signals(docs))
+    voted = signals.withColumns({"votes": F.array(*votes), "base_failed": base_failed})
+    model = fit_label_model(voted.where("not base_failed"), len(rules))
+    judged = voted.withColumn("quality_probability", model.probability(F.col("votes")))
     kept = ~F.col("base_failed") & (F.col("quality_probability") >= min_probability)
     return RuleVerdicts(judged.withColumn("kept", kept), model)
 

@@ -182,7 +182,11 @@ def _prior_strength(siblings: DataFrame) -> float:
 
 
 def _upper_bound(mean: Column, weight: Column, confidence: float) -> Column:
-    """The beta posterior's upper quantile, by Wilson's closed form on its pseudo-counts."""
+    """The beta posterior's upper quantile, by Paulson's cube-root approximation of its odds (1942)."""
     z = NormalDist().inv_cdf(confidence)
-    spread = z * F.sqrt(weight * mean * (1 - mean) + z * z / 4)
-    return (weight * mean + z * z / 2 + spread) / (weight + z * z)
+    good, bad = 1 / (9 * weight * mean), F.try_divide(F.lit(1), 9 * weight * (1 - mean))
+    margin = (1 - bad) ** 2 - z * z * bad
+    root = ((1 - good) * (1 - bad) + z * F.sqrt((1 - good) ** 2 * bad + margin * good)) / margin
+    scaled = mean * F.greatest(root, F.lit(0.0)) ** 3
+    # With hardly any bad page, seen or expected, nothing bounds the good share.
+    return F.when((bad < 1) & (margin > 0), scaled / (scaled + 1 - mean)).otherwise(1.0)
