@@ -21,6 +21,20 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*twins.values())
 
 
+def matching_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of the stored table `keys` in all its columns.
+
+    The range of the first key is pushed into the scan, which so skips most of a table sorted by it.
+    """
+    first, data_type = F.col(keys.columns[0]), keys.schema[0].dataType
+    low, high, has_null = keys.agg(
+        F.min(first).cast("string"), F.max(first).cast("string"), F.bool_or(first.isNull())
+    ).first()
+    in_range = first.between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
+    candidates = rows.where(in_range | first.isNull() if has_null else in_range)
+    return join_on(candidates, keys, keys.columns, "left_semi")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Store and measure one side of a join on unskewed keys, and have it broadcast if it is small."""
     table = materialize(table)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import join_on
@@ -26,6 +26,12 @@ def pair_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     )
 
 
+def is_newer(version: Sequence[str]) -> Column:
+    """Condition on `pair_by_key`: the batch has a row that is new, or sorts later by `version`."""
+    old, new = (F.struct(*[F.col(side)[name] for name in version]) for side in ("stored", "batch"))
+    return F.isnotnull("batch") & (F.isnull("stored") | (new > old))
+
+
 def upsert(
     stored: DataFrame,
     batch: DataFrame,
@@ -42,10 +48,7 @@ def upsert(
         return join_on(stored, batch.select(*keys), keys, "left_anti").unionByName(batch)
 
     old, new = F.col("stored"), F.col("batch")
-    replaces = new.isNotNull()
-    if version:
-        old_version, new_version = (F.struct(*[side[c] for c in version]) for side in (old, new))
-        replaces &= old.isNull() | (new_version > old_version)
+    replaces = is_newer(version) if version else new.isNotNull()
     current, first = F.when(replaces, new).otherwise(old), F.coalesce(old, new)
     return pair_by_key(stored, batch, keys).select(
         *[(first if name in keep else current)[name].alias(name) for name in stored.columns]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.text import required
+
 
 @cache
 def struct_type(schema: str) -> StructType:
@@ -15,18 +18,35 @@ def struct_type(schema: str) -> StructType:
 
 
 def by_name(rows: DataFrame, schema: str) -> DataFrame:
-    """The schema's columns, in its order and types. Absent ones are null; others are dropped."""
-    present = set(rows.columns)
-    return rows.select(
+    """The schema's columns, in its order, spelling and types. Absent ones are null; others are dropped."""
+    present = {name.lower() for name in rows.columns}
+    return rows.selectExpr(
         *[
-            (F.col(f"`{field.name}`") if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
+            f"cast({f'`{field.name}`' if field.name.lower() in present else 'null'}"
+            f" as {field.dataType.simpleString()}) as `{field.name}`"
             for field in struct_type(schema)
         ]
     )
 
 
+def columns_outside(schema: str, other: str) -> list[str]:
+    """The columns of one schema that the other lacks, whatever their case."""
+    known = {name.lower() for name in struct_type(other).names}
+    return [name for name in struct_type(schema).names if name.lower() not in known]
+
+
+def with_columns_of(schema: str, other: str) -> str:
+    """The schema, followed by those of the other's columns that it lacks."""
+    fields = struct_type(other)
+    added = [f"`{name}` {fields[name].dataType.simpleString()}" for name in columns_outside(other, schema)]
+    return ", ".join([schema, *added])
+
+
+def with_required(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows unchanged, except that reading a null from one of these columns fails the job."""
+    return rows.withColumns({name: required(F.col(name), f"{name} is absent") for name in names})
+
+
 def by_position(rows: DataFrame, schema: str) -> DataFrame:
     """Match columns to the schema from left to right, whatever they are called."""
     names = struct_type(schema).names

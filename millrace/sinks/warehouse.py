@@ -1,20 +1,14 @@
 """A folder of Parquet tables that a job changes all at once or not at all.
 
-Plain Parquet cannot be overwritten safely while it is being read, let alone several tables
-together. So Spark writes every change to a new folder, and one small JSON snapshot then names the
-files that make up each table. Until that snapshot exists readers see the previous one. The
-snapshot also holds marks, such as cursors and finished jobs, which therefore never disagree with
-the data.
+A change costs what it touches. An append adds a folder, a table laid out by day swaps day folders,
+and a large keyed table is kept sorted by key, so that an upsert rewrites only the files it hits.
 """
 
 from __future__ import annotations
 
-import json
-import re
 import threading
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
@@ -22,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import merge
-from millrace.operators.joins import join_on
-from millrace.operators.projection import by_name, no_rows
+from millrace.operators.joins import join_on, matching_keys
+from millrace.operators.projection import by_name, columns_outside, no_rows, with_columns_of
 from millrace.scratch import materialize
+from millrace.sinks.snapshots import Part, Snapshot, StoredTable
 from millrace.sinks.transaction import Store, Transaction
-from millrace.sizing import SMALL_TABLE_BYTES, partitions_for
-from millrace.storage import Location, OwnFolder, StoredFile, plain_path
+from millrace.sizing import SMALL_TABLE_BYTES, estimated_bytes, partitions_for
+from millrace.storage import Location, OwnFolder, plain_path
 from millrace.tables import Table
 
 _DAY_FOLDER = "stored_day"
-_DAY_IN_PATH = re.compile(f"/{_DAY_FOLDER}=([^/]+)/[^/]+$")
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -39,13 +33,6 @@ class ConcurrentChange(RuntimeError):
     """Another transaction changed the same table or mark first; run the job again."""
 
 
-@dataclass
-class _Snapshot:
-    number: int = 0
-    tables: dict[str, list[StoredFile]] = field(default_factory=dict)
-    marks: dict[str, Any] = field(default_factory=dict)
-
-
 class Warehouse(Store):
     """Tables under one root folder. One process writes at a time; any number may read."""
 
@@ -55,176 +42,230 @@ class Warehouse(Store):
         self._publishing = threading.Lock()
 
     def read(self, table: Table) -> DataFrame:
-        return _read(self.spark, table, self.files(table))
+        return self._begin().read(table)
 
-    def files(self, table: Table) -> list[StoredFile]:
-        return self._latest().tables.get(table.name, [])
+    def read_as_stored(self, table: Table) -> DataFrame:
+        return self._begin().read_as_stored(table)
 
     def mark(self, name: str, default: Any = None) -> Any:
-        return self._latest().marks.get(name, default)
+        return self._begin().mark(name, default)
 
-    def retired_files(self, table: Table) -> list[StoredFile]:
-        """Files that the table no longer uses. They stay for running readers until you expire them."""
-        live = set(self.files(table))
-        return [file for file in (self.root / table.name).files() if file not in live]
+    def retired_paths(self) -> list[str]:
+        """Older snapshots, and the folders and files that no table uses any more.
+
+        They stay for running readers. Ask while no job is writing, as its folders are not in use yet.
+        """
+        latest = Snapshot.latest(self.root)
+        retired = self.root.matching("snapshots/*.json")[:-1]
+        for name, stored in latest.tables.items():
+            parts = {part.path: part for part in stored.parts}
+            with_live_days = {path.rpartition("/")[0] for path in parts}
+            for write in self.root.matching(f"{name}/write-*"):
+                by_day = write in with_live_days
+                for path in Location(self.spark, write).matching(f"{_DAY_FOLDER}=*") if by_day else [write]:
+                    part = parts.get(path)
+                    retired += [f"{path}/{file}" for file in part.replaced] if part else [path]
+        return retired
 
     @contextmanager
     def transaction(self) -> Iterator[WarehouseTransaction]:
-        base = self._latest()
-        changes = WarehouseTransaction(self.root, base)
+        changes = self._begin()
         try:
             yield changes
         except BaseException:
             changes.discard()
             raise
-        self._publish(base, changes.pending)
+        self._publish(changes.base, changes.pending)
 
-    def _latest(self) -> _Snapshot:
-        newest = self.root.last("snapshots/*.json")
-        if newest is None:
-            return _Snapshot()
-        saved = json.loads(newest.read_text())
-        tables = {name: [StoredFile(*f) for f in files] for name, files in saved["tables"].items()}
-        return _Snapshot(saved["number"], tables, saved["marks"])
+    def _begin(self) -> WarehouseTransaction:
+        return WarehouseTransaction(self.root, Snapshot.latest(self.root))
 
-    def _publish(self, base: _Snapshot, pending: _Snapshot) -> None:
+    def _publish(self, base: Snapshot, pending: Snapshot) -> None:
         with self._publishing:
-            latest = self._latest()
+            latest = Snapshot.latest(self.root)
             clashes = [n for n in pending.tables if latest.tables.get(n) != base.tables.get(n)]
             clashes += [n for n in pending.marks if latest.marks.get(n) != base.marks.get(n)]
             if clashes:
                 raise ConcurrentChange(", ".join(clashes))
-            merged = _Snapshot(
-                latest.number + 1, latest.tables | pending.tables, latest.marks | pending.marks
-            )
-            target = self.root / f"snapshots/{merged.number:012d}.json"
-            target.create_text(json.dumps(vars(merged)))
+            merged = Snapshot(latest.number + 1, latest.tables | pending.tables, latest.marks | pending.marks)
+            merged.save(self.root)
 
 
 class WarehouseTransaction(Transaction):
-    """Unpublished changes to a warehouse. Reads see the changes made so far."""
+    """Unpublished changes to a warehouse. Reads see the changes made so far.
 
-    def __init__(self, root: Location, base: _Snapshot):
+    Stored columns that a job's `Table` does not list keep their values in every row that stays.
+    """
+
+    def __init__(self, root: Location, base: Snapshot):
         self.spark = root.spark
-        self.pending = _Snapshot()
+        self.base, self.pending = base, Snapshot()
         self._root = root
-        self._base = base
         self._written: list[OwnFolder] = []
 
     def read(self, table: Table) -> DataFrame:
-        return _read(self.spark, table, self._files(table))
+        return by_name(self.read_as_stored(table), table.schema)
+
+    def read_as_stored(self, table: Table) -> DataFrame:
+        """The table with the columns that it really has, in their own order, spelling and types."""
+        return self._scan(self._stored(table))
+
+    def read_days(self, table: Table, days: Collection[date | None]) -> DataFrame:
+        """The rows of these days. Other days' folders are not even listed."""
+        return by_name(self._scan(_of_days(self._stored(table), lambda day: day in days)), table.schema)
 
     def mark(self, name: str, default: Any = None) -> Any:
-        return self.pending.marks.get(name, self._base.marks.get(name, default))
+        return self.pending.marks.get(name, self.base.marks.get(name, default))
 
     def set_mark(self, name: str, value: Any) -> None:
         """Record a small JSON value that is published together with the tables."""
         self.pending.marks[name] = value
 
-    def copy_from(self, table: Table, path: str) -> None:
+    def copy_from(self, table: Table, path: str, keep_layout: bool = False) -> None:
         """Make the table a copy of existing Parquet data, which is itself never changed.
 
-        Files are shared until a change replaces them, so only a table that must be laid out by
-        day is rewritten now.
+        With `keep_layout`, the data's own columns and types are the table's for good, and jobs write
+        only those. Files are shared until a change replaces them, so only data that is partitioned,
+        or must be laid out by day, is rewritten now.
         """
-        if table.day_column:
-            self.overwrite(table, self.spark.read.schema(table.schema).parquet(path))
-        elif files := Location(self.spark, path).files():
-            self.pending.tables[table.name] = files
+        rows = (self.spark.read if keep_layout else self.spark.read.schema(table.schema)).parquet(path)
+        empty = StoredTable(rows.schema.toDDL() if keep_layout else table.schema, [], keep_layout)
+        original = Location(self.spark, path)
+        if table.day_column or original.last("[!_.]*/*"):
+            self._change(table, empty, rows)
         else:
-            raise FileNotFoundError(path)
+            self.pending.tables[table.name] = empty._replace(parts=[_part(original)])
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._change(table, self._files(table), rows)
+        self._change(table, self._widened(table), rows)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        self._change(table, [], rows)
+        stored = self._stored(table)
+        schema = stored.schema if stored.fixed_layout else table.schema
+        self._change(table, stored._replace(schema=schema, parts=[]), rows)
 
     def replace_from(self, table: Table, first_day: date, rows: DataFrame) -> None:
-        self._replace_partitions(table, lambda day: day is not None and day >= first_day, rows)
+        self._change(table, _of_days(self._widened(table), lambda day: not day or day < first_day), rows)
 
     def replace_days(self, table: Table, days: Collection[date | None], rows: DataFrame) -> None:
         """Delete the rows of these days, then add `rows`. Other days' files are not opened."""
-        self._replace_partitions(table, lambda day: day in days, rows)
+        self._change(table, _of_days(self._widened(table), lambda day: day not in days), rows)
 
     def upsert(
         self, table: Table, rows: DataFrame, keep: Sequence[str] = (), version: Sequence[str] = ()
     ) -> None:
         if not table.key:
             raise ValueError(f"{table.name} has no key to upsert on")
-        if not self._files(table):
-            self.append(table, rows)
+        stored = self._widened(table)
+        if not stored.parts:
+            self._change(table, stored, rows)
             return
-        rows = by_name(rows, table.schema)
-        if self._is_large(table):
-            rows = materialize(rows)
-        affected, untouched = self._split_by_keys(table, rows.select(*table.key))
-        self._change(table, untouched, merge.upsert(affected, rows, table.key, keep, version))
+        if set(version) & set(columns_outside(table.schema, stored.schema)):
+            version = ()
+        keep = [*keep, *columns_outside(stored.schema, table.schema)]
+        self._rewrite_keys(
+            table,
+            by_name(rows, stored.schema),
+            table.key,
+            lambda affected, batch: merge.upsert(affected, batch, table.key, keep, version),
+        )
 
     def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the rows that match a row of `keys` in all its columns, then add `rows`."""
-        affected, untouched = self._split_by_keys(table, keys)
-        remaining = join_on(affected, keys, keys.columns, "left_anti")
-        self._change(table, untouched, remaining.unionByName(by_name(rows, table.schema)))
+
+        def replaced(affected: DataFrame, keys: DataFrame) -> DataFrame:
+            remaining = join_on(affected, keys, keys.columns, "left_anti")
+            return merge.union_all([remaining, by_name(rows, table.schema)])
+
+        self._rewrite_keys(table, keys, keys.columns, replaced)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many small appends have fragmented into files of a good size."""
-        self.overwrite(table, self.read(table).hint("rebalance"))
+        """Rewrite a table that many small changes have fragmented into files of a good size."""
+        rows = self.read_as_stored(table).hint("rebalance")
+        self._change(table, self._stored(table)._replace(parts=[]), rows)
 
     def discard(self) -> None:
         """Remove the folders that this transaction wrote."""
         for folder in self._written:
             folder.discard()
 
-    def _files(self, table: Table) -> list[StoredFile]:
-        return self.pending.tables.get(table.name, self._base.tables.get(table.name, []))
-
-    def _is_large(self, table: Table) -> bool:
-        files = self._files(table)
-        return len(files) > 1 and sum(file.size for file in files) > SMALL_TABLE_BYTES.of(self.spark)
-
-    def _split_by_keys(self, table: Table, keys: DataFrame) -> tuple[DataFrame, list[StoredFile]]:
-        """The rows of the files that hold any of `keys`, and the files that can stay as they are."""
-        if not self._is_large(table):
-            return self.read(table), []
-        located = self.read(table).select(*keys.columns, "_metadata.file_path")
-        hits = join_on(located, keys, keys.columns, "left_semi").select("file_path").distinct()
-        hit = {plain_path(row.file_path) for row in hits.collect()}
-        files = self._files(table)
-        affected = [file for file in files if file.path in hit]
-        if len(affected) != len(hit):
-            raise RuntimeError(f"the scan of {table.name} named files that its snapshot lacks")
-        return _read(self.spark, table, affected), [file for file in files if file.path not in hit]
-
-    def _replace_partitions(
-        self, table: Table, is_replaced: Callable[[date | None], bool], rows: DataFrame
+    def _stored(self, table: Table) -> StoredTable:
+        known = self.pending.tables.get(table.name) or self.base.tables.get(table.name)
+        return known or StoredTable(table.schema, [])
+
+    def _widened(self, table: Table) -> StoredTable:
+        stored = self._stored(table)
+        if stored.fixed_layout:
+            return stored
+        return stored._replace(schema=with_columns_of(stored.schema, table.schema))
+
+    def _scan(self, stored: StoredTable) -> DataFrame:
+        if not stored.parts:
+            return no_rows(self.spark, stored.schema)
+        reader = self.spark.read.schema(stored.schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*[part.path for part in stored.parts])
+        # Spark's file names are unique, and it applies this filter before it opens any file.
+        replaced = [name for part in stored.parts for name in part.replaced]
+        return rows.where(~F.col("_metadata.file_name").isin(replaced)) if replaced else rows
+
+    def _rewrite_keys(
+        self,
+        table: Table,
+        batch: DataFrame,
+        keys: Sequence[str],
+        rewrite: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
-        if not table.day_column:
-            raise ValueError(f"{table.name} is not partitioned by day")
-        self._change(table, [f for f in self._files(table) if not is_replaced(_day_of(f))], rows)
-
-    def _change(self, table: Table, kept: list[StoredFile], rows: DataFrame) -> None:
+        """Replace the files that hold a key of the batch by `rewrite(their rows, batch)`."""
+        stored = self._widened(table)
+        affected, kept = self._scan(stored), []
+        if estimated_bytes(affected) > SMALL_TABLE_BYTES.of(self.spark):
+            batch = materialize(batch)
+            hits = matching_keys(affected.select(*keys, "_metadata.file_path"), batch.select(*keys))
+            paths = [plain_path(path) for (path,) in hits.select("file_path").distinct().collect()]
+            affected = self._scan(stored._replace(parts=[Part(path, 1, []) for path in paths]))
+            kept = _without_files(stored.parts, paths)
+        size = estimated_bytes(affected) + estimated_bytes(batch)
+        self._change(table, stored._replace(parts=kept), rewrite(affected, batch), size)
+
+    def _change(self, table: Table, kept: StoredTable, rows: DataFrame, size: int | None = None) -> None:
         folder = OwnFolder(self.spark, f"{self._root.path}/{table.name}", "write")
         self._written.append(folder)
-        rows = by_name(rows, table.schema)
+        rows = by_name(rows, kept.schema)
         if table.day_column:
             # Ranges over the day and a row hash give few files per day, yet divide a busy day.
-            placing = {_DAY_FOLDER: F.col(table.day_column), "_hash": F.xxhash64("*", F.spark_partition_id())}
+            row_hash = F.xxhash64("*", F.spark_partition_id())
+            placing = {_DAY_FOLDER: F.to_date(table.day_column), "_hash": row_hash}
             ranges = rows.withColumns(placing).repartitionByRange(partitions_for(rows), *placing)
             ranges.drop("_hash").write.partitionBy(_DAY_FOLDER).parquet(folder.path)
+            added = [_part(Location(self.spark, day)) for day in folder.matching(f"{_DAY_FOLDER}=*")]
+            if not added:
+                folder.discard()
         else:
+            if table.key and (size or estimated_bytes(rows)) > SMALL_TABLE_BYTES.of(self.spark):
+                rows = rows.orderBy(*table.key)
             rows.write.parquet(folder.path)
-        self.pending.tables[table.name] = kept + folder.files()
+            added = [_part(folder)]
+        self.pending.tables[table.name] = kept._replace(parts=kept.parts + added)
+
+
+def _part(folder: Location) -> Part:
+    return Part(folder.uri(), folder.count_files(), [])
+
 
+def _without_files(parts: list[Part], paths: list[str]) -> list[Part]:
+    """The parts with these files replaced, leaving out any that has no file left."""
+    replaced = {part.path: list(part.replaced) for part in parts}
+    for path in paths:
+        folder, _, name = path.rpartition("/")
+        replaced[path if path in replaced else folder].append(name)
+    return [p._replace(replaced=sorted(replaced[p.path])) for p in parts if len(replaced[p.path]) < p.files]
 
-def _read(spark: SparkSession, table: Table, files: list[StoredFile]) -> DataFrame:
-    if not files:
-        return no_rows(spark, table.schema)
-    return spark.read.schema(table.schema).parquet(*[file.path for file in files])
 
+def _of_days(stored: StoredTable, is_wanted: Callable[[date | None], bool]) -> StoredTable:
+    def day_of(part: Part) -> date | None:
+        _, by_day, day = part.path.rpartition(f"/{_DAY_FOLDER}=")
+        if not by_day:
+            raise ValueError(f"{part.path} is not laid out by day")
+        return None if day == _UNDATED else date.fromisoformat(day)
 
-def _day_of(file: StoredFile) -> date | None:
-    found = _DAY_IN_PATH.search(file.path)
-    if not found:
-        raise ValueError(f"{file.path} is not laid out by day")
-    return None if found[1] == _UNDATED else date.fromisoformat(found[1])
+    return stored._replace(parts=[part for part in stored.parts if is_wanted(day_of(part))])

@@ -1,6 +1,6 @@
 """Choosing how far to divide work, from the size of the data and of the cluster.
 
-None of these numbers changes a result.
+These numbers choose between plans that give the same rows; the tests run both sides of each.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ ROWS_PER_BLOCK = Threshold("spark.millrace.rowsPerBlock", 20_000)
 BROADCAST_BYTES = Threshold("spark.millrace.broadcastBytes", 8 * 1024 * 1024)
 
 # A table up to this size is rewritten whole by an upsert. That is cheaper than searching its files
-# for the changed keys, and keeps it from fragmenting.
+# for the changed keys, and keeps it from fragmenting. A larger write is sorted by the table's key.
 SMALL_TABLE_BYTES = Threshold("spark.millrace.smallTableBytes", 128 * 1024 * 1024)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -13,17 +12,8 @@ from pyspark.sql import SparkSession
 _VISIBLE = "[!_.]*"
 
 
-class StoredFile(NamedTuple):
-    path: str
-    size: int
-
-
-def _described(status) -> StoredFile:
-    return StoredFile(status.getPath().toString(), status.getLen())
-
-
 def plain_path(uri: str) -> str:
-    """A scan's percent-encoded `_metadata.file_path`, spelled as in a `StoredFile`."""
+    """A scan's percent-encoded `_metadata.file_path`, spelled as `Location.uri` spells it."""
     return unquote(uri).replace(":///", ":/", 1)
 
 
@@ -49,18 +39,13 @@ class Location:
     def modified_millis(self) -> int:
         return self._fs.getFileStatus(self._path).getModificationTime()
 
-    def files(self) -> list[StoredFile]:
-        """This file itself, or the data files at any depth under this folder."""
-        if self._fs.isFile(self._path):
-            return [_described(self._fs.getFileStatus(self._path))]
-        files, pattern = [], _VISIBLE
-        while True:
-            entries = list(self._glob(pattern))
-            found = [_described(entry) for entry in entries if entry.isFile()]
-            files += found
-            if len(found) == len(entries):
-                return files
-            pattern += f"/{_VISIBLE}"
+    def count_files(self) -> int:
+        """1 for a file, and for a folder the data files directly in it."""
+        return 1 if self._fs.isFile(self._path) else len(self._glob(_VISIBLE))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted URIs that match a glob. Each costs calls to the JVM, so use it for folders."""
+        return [entry.getPath().toString() for entry in self._glob(pattern)]
 
     def last(self, pattern: str) -> Location | None:
         """The match of a glob that sorts last by name."""

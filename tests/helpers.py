@@ -77,3 +77,13 @@ def assert_same_rows(actual, expected):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def files_read(rows):
+    """The files that a scan opens, after Spark has left out those that its filters exclude."""
+    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    if not rows.inputFiles():
+        return set()
+    partitions = scans.head().inputRDD().filePartitions()
+    files = [file for number in range(partitions.size()) for file in partitions.apply(number).files()]
+    return {file.toPath().toString() for file in files}

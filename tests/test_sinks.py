@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.scratch import materialize, shared_root, temporary_tables
-from millrace.sinks.database import Database
+from millrace.session import session_settings
+from millrace.sinks.database import Database, DatabaseTransaction, TargetColumn
 from millrace.sinks.warehouse import ConcurrentChange
 from millrace.storage import Location
 from millrace.tables import Table
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, files_read, frame, rows_of
 
 KEYED = Table("keyed", "id string, owner string, value int, version int", key=("id",))
 DATED = Table("dated", "id int, day date", day_column="day")
@@ -120,12 +121,37 @@ def test_existing_database_names_can_be_kept(spark, database):
     assert database.exists("Old_Table") and not database.exists("keyed")
 
 
+def test_an_existing_database_table_gets_only_the_columns_it_has(database):
+    database.execute('CREATE TABLE "keyed" ("VALUE" DOUBLE, theirs INT DEFAULT 7, id VARCHAR(9))')
+    write(database, "append", KEYED, ("a", "ann", 1, 5))
+    write(database, "upsert", KEYED, ("a", "ann", 2, 1), ("b", "bo", 3, 1), version=["version"])
+    stored = database.read(KEYED.extended("theirs int"))
+    assert_same_rows(stored, [("a", None, 2, None, 7), ("b", None, 3, None, 7)])
+
+
+def test_text_is_cast_for_a_json_column(spark, database, monkeypatch):
+    described = {"id": TargetColumn("id", "text", 12), "owner": TargetColumn("Owner", "jsonb", 1111)}
+    monkeypatch.setattr(database, "columns", lambda table: described)
+    target, rows = DatabaseTransaction(database), frame(spark, KEYED.schema, [])
+    target.append(KEYED, rows)
+    target.upsert(KEYED, rows)
+    insert, merge = target.statements
+    assert insert.startswith('INSERT INTO "keyed" ("id", "Owner") SELECT s."id", CAST(s."owner" AS jsonb)')
+    assert 'UPDATE SET "Owner" = CAST(s."owner" AS jsonb) WHEN NOT MATCHED' in merge
+
+
+def test_a_long_key_loads(store):
+    write(store, "upsert", KEYED, ("k" * 5_000, None, 1, 1))
+    assert store.read(KEYED).first().id == "k" * 5_000
+
+
 def test_earlier_days_keep_their_files(warehouse):
     write(warehouse, "append", DATED, (1, date(2024, 1, 13)), (2, None), (3, date(2024, 1, 14)))
-    before = set(warehouse.files(DATED))
+    before = files_read(warehouse.read(DATED))
     write(warehouse, "replace_from", DATED, first_day=date(2024, 1, 14))
-    (retired,) = warehouse.retired_files(DATED)
-    assert "2024-01-14" in retired.path and set(warehouse.files(DATED)) == before - {retired}
+    snapshot, day = warehouse.retired_paths()
+    assert snapshot.endswith("01.json") and day.endswith("=2024-01-14")
+    assert files_read(warehouse.read(DATED)) == {file for file in before if not file.startswith(day)}
 
 
 def test_days_are_not_replaced_in_files_that_mix_them(warehouse):
@@ -135,22 +161,56 @@ def test_days_are_not_replaced_in_files_that_mix_them(warehouse):
 
 
 def test_a_large_table_rewrites_only_the_files_that_hold_a_changed_key(spark, warehouse, as_if_large):
-    for key in "abc":
-        with warehouse.transaction() as target:
-            target.append(KEYED, frame(spark, KEYED.schema, [(key, None, 0, 0)]).coalesce(1))
-    first, _, third = warehouse.files(KEYED)
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        write(warehouse, "append", KEYED, *[(key, None, 0, 0) for key in "cab"])
+    first, second, third = sorted(files_read(warehouse.read(KEYED)))
     write(warehouse, "upsert", KEYED, ("b", None, 1, 1), ("d", None, 1, 1))
-    assert warehouse.files(KEYED)[:2] == [first, third]
+    assert files_read(warehouse.read(KEYED)) & {first, second, third} == {first, third}
     with warehouse.transaction() as target:
         target.replace_keys(KEYED, frame(spark, "id string", [("c",)]), frame(spark, KEYED.schema, []))
-    assert first in warehouse.files(KEYED) and third not in warehouse.files(KEYED)
+    assert files_read(warehouse.read(KEYED)) & {first, second, third} == {first}
+
+    # What an expiry job would do with the list.
+    assert {second, third} < set(warehouse.retired_paths())
+    for path in warehouse.retired_paths():
+        Path(path.removeprefix("file:")).unlink()
 
     with warehouse.transaction() as target:
         target.compact(KEYED)
-    assert len(warehouse.files(KEYED)) == 1
+    assert len(files_read(warehouse.read(KEYED))) == 1
     assert_same_rows(warehouse.read(KEYED).select("id", "value"), [("a", 0), ("b", 1), ("d", 1)])
 
 
+def test_columns_that_a_job_does_not_list_survive_its_rewrites(warehouse, either_scale):
+    wider = KEYED.extended("note string")
+    write(warehouse, "append", wider, ("a", None, 0, 0, "kept"), ("b", None, 0, 0, "also kept"))
+    write(warehouse, "upsert", KEYED, ("b", None, 1, 1), ("c", None, 1, 1))
+    with warehouse.transaction() as target:
+        target.compact(KEYED)
+    stored = warehouse.read(wider).select("id", "value", "note")
+    assert_same_rows(stored, [("a", 0, "kept"), ("b", 1, "also kept"), ("c", 1, None)])
+
+
+def test_a_snapshot_does_not_grow_with_the_number_of_files(spark, warehouse):
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        for count in (10, 99):
+            write(warehouse, "overwrite", LISTS, *[("a", None)] * count)
+    few, many = [path.stat().st_size for path in Path(warehouse.root.path).glob("snapshots/*.json")]
+    assert few == many and len(files_read(warehouse.read(LISTS))) == 99
+
+
+def test_an_adopted_layout_never_changes(spark, warehouse, tmp_path, either_scale):
+    layout = "Theirs string, VALUE double, Id string"
+    frame(spark, layout, [("mine", 0.0, "a")]).write.parquet(f"{tmp_path}/theirs")
+    with warehouse.transaction() as target:
+        target.copy_from(KEYED, f"{tmp_path}/theirs", keep_layout=True)
+    write(warehouse, "upsert", KEYED, ("a", "ann", 1, 1), ("b", "bo", 2, 1), version=["version"])
+    assert_same_rows(warehouse.read_as_stored(KEYED), [("mine", 1.0, "a"), (None, 2.0, "b")])
+    write(warehouse, "overwrite", KEYED, ("c", "cy", 3, 1))
+    assert warehouse.read_as_stored(KEYED).dtypes == frame(spark, layout, []).dtypes
+    assert rows_of(warehouse.read(KEYED)) == [("c", None, 3, None)]
+
+
 def test_a_reader_keeps_its_snapshot_while_the_table_changes(warehouse):
     write(warehouse, "append", LISTS, ("old", None))
     reader = warehouse.read(LISTS)
