@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,19 +13,25 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+# Keys that no text can guess, and so cannot forge after closing the wrapper itself.
+_ITEMS_KEY, _END_KEY = secrets.token_hex(8), secrets.token_hex(8)
+
 
 def json_or_null(text: Column, data_type: str) -> Column:
     """Parse text that is exactly one JSON value of `data_type`; anything else gives null.
 
     On its own `from_json` ignores whatever follows the first value and returns partial results.
-    Placing the text in a list, ahead of a closing null, makes it account for every character.
+    So the text is placed in a list ahead of a null, and the list in an object ahead of a last key.
+    That wrapper keeps its shape only if the text is one whole value.
     """
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(enclosed, f"items array<{data_type}>, unreadable string", _STANDARD_JSON)
+    opening, closing = f'{{"wrapper":{{"{_ITEMS_KEY}":[', f',null],"{_END_KEY}":[]}}}}'
+    schema = f"wrapper map<string, array<{data_type}>>, unreadable string"
+    parsed = F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), schema, _STANDARD_JSON)
 
     def only_item(result: Column) -> Column:
-        complete = result["unreadable"].isNull() & (F.size(result["items"]) == 2)
-        return F.when(complete, result["items"][0])
+        items = result["wrapper"][_ITEMS_KEY]
+        intact = F.map_keys(result["wrapper"]) == F.lit([_ITEMS_KEY, _END_KEY])
+        return F.when(result["unreadable"].isNull() & intact & (F.size(items) == 2), items[0])
 
     return F.transform(F.array(parsed), only_item)[0]
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.json_text import json_or_null
 from millrace.sources.documents import FREE_FORM_FIELDS, STORE_FIELDS
 from millrace.sources.sensor_csv import CSV_DIALECT, CSV_HEADER
 
@@ -29,7 +30,7 @@ def write_collection_export(documents: DataFrame, path: str) -> None:
         if name == "object_id":
             return F.struct(F.col(name).alias("$oid")).alias("_id")
         if name in FREE_FORM_FIELDS:
-            return F.coalesce(F.try_parse_json(name), F.col(name).cast("variant")).alias(name)
+            return F.coalesce(json_or_null(F.col(name), "variant"), F.col(name).cast("variant")).alias(name)
         return F.col(name).alias(STORE_FIELDS.get(name, name))
 
     lines = documents.select(*[exported(name) for name in documents.columns])

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, StringType, StructType, VariantType
+from pyspark.sql.types import AtomicType
 
-from millrace.functions.json_text import json_if_present
+from millrace.functions.exact_json import exact_members
+from millrace.functions.json_text import json_or_null, variant_string
+from millrace.functions.text import required
 from millrace.functions.times import from_epoch_seconds
-from millrace.operators.projection import struct_type
+from millrace.operators.projection import struct_type, with_parsed
 from millrace.sources.schemas import DOCUMENT_FIELDS
 
 # What the document store calls each collection, and the one field that it names differently.
@@ -24,41 +26,87 @@ STORE_FIELDS = {"event_time": "timestamp"}
 # Fields without a fixed shape, which are carried as JSON text.
 FREE_FORM_FIELDS = ("details",)
 
+# Fields that hold a time, as text or as one of the store's native dates.
+TIME_FIELDS = (
+    "start_time",
+    "end_time",
+    "event_time",
+    "created_at",
+    "updated_at",
+    "last_updated",
+    "submitted_at",
+)
 
-def read_collection_export(spark: SparkSession, path: str, source: str, any_shape: bool = False) -> DataFrame:
+
+def read_collection_export(
+    spark: SparkSession, path: str, source: str, declared_shapes: bool = False
+) -> DataFrame:
     """Read JSON lines whose ids are wrapped as `{"_id": {"$oid": ...}}`.
 
-    Absent fields are null and undeclared ones are ignored. An unreadable line fails the read,
-    because skipping it would silently lose a document. With `any_shape`, nested fields are read as
-    variants and need not have their declared shape; replication only copies them.
+    Absent fields are null, undeclared ones are ignored, and native dates become ISO text. Nested fields
+    are kept whole as JSON text, whatever their shape; with `declared_shapes` they are typed as
+    declared, for reports that look inside them. A line that is not exactly one document with an id
+    fails the read and names its file, because skipping it would silently lose a document.
     """
-    schema = _store_schema(source, struct_type("`$oid` string"), VariantType(), any_shape)
-    lines = spark.read.schema(schema).json(path, mode="FAILFAST", allowSingleQuotes=False)
-    as_text = {name: json_if_present(F.col(name)) for name in FREE_FORM_FIELDS if name in schema.names}
-    return _as_documents(lines.withColumns(as_text), source, F.col("_id")["$oid"])
+    whole = _kept_whole(source, declared_shapes)
+    types = {name: "variant" if name in TIME_FIELDS else kind for name, kind in _types(source).items()}
+    schema = _store_schema("struct<`$oid`: string>", {n: t for n, t in types.items() if n not in whole})
+    lines = spark.read.text(path).select(
+        F.ltrim("value", F.lit("\ufeff \t")).alias("line"), "_metadata.file_path"
+    )
+    line = F.try_validate_utf8("line")
+    complaint = F.concat(F.lit("unreadable line in "), "file_path")
+
+    def identified(document: Column) -> Column:
+        return required(F.when(document["_id"]["$oid"].isNotNull(), document), complaint)
 
+    document = F.transform(F.array(json_or_null(line, f"struct<{schema}>")), identified)[0]
+    stored = with_parsed(lines.where("line != ''"), document=document).select("line", "document.*")
+    times = [STORE_FIELDS.get(name, name) for name in types if name in TIME_FIELDS]
+    stored = stored.withColumns({name: _time_text(F.col(name)) for name in times})
+    if whole:
+        stored = stored.withColumn("whole", exact_members(line, whole)).select("*", "whole.*")
+    return _as_documents(stored, source, F.col("_id")["$oid"])
 
-def read_live_collection(spark: SparkSession, uri: str, database: str, source: str) -> DataFrame:
+
+def read_live_collection(
+    spark: SparkSession, uri: str, database: str, source: str, declared_shapes: bool = False
+) -> DataFrame:
     """Read a collection in parallel through the MongoDB Spark connector, which must be installed.
 
-    The connector pushes the cursor filter and the projection down to the store.
+    The connector pushes the cursor filter and the projection down to the store, and gives a nested
+    value that is asked for as a string as its JSON.
     """
     options = {"connection.uri": uri, "database": database, "collection": STORE_COLLECTIONS[source]}
-    schema = _store_schema(source, StringType(), StringType())
-    documents = spark.read.format("mongodb").schema(schema).options(**options).load()
+    types = _types(source) | dict.fromkeys(_kept_whole(source, declared_shapes), "string")
+    documents = spark.read.format("mongodb").schema(_store_schema("string", types)).options(**options).load()
     return _as_documents(documents, source, F.col("_id"))
 
 
-def _store_schema(
-    source: str, id_type: DataType, free_form_type: DataType, any_shape: bool = False
-) -> StructType:
-    schema = StructType().add("_id", id_type)
-    for field in struct_type(DOCUMENT_FIELDS[source]):
-        is_nested = not isinstance(field.dataType, AtomicType)
-        is_free_form = field.name in FREE_FORM_FIELDS or (any_shape and is_nested)
-        data_type = free_form_type if is_free_form else field.dataType
-        schema.add(STORE_FIELDS.get(field.name, field.name), data_type)
-    return schema
+def _types(source: str) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in struct_type(DOCUMENT_FIELDS[source])}
+
+
+def _kept_whole(source: str, declared_shapes: bool) -> list[str]:
+    return [
+        field.name
+        for field in struct_type(DOCUMENT_FIELDS[source])
+        if field.name in FREE_FORM_FIELDS or not (declared_shapes or isinstance(field.dataType, AtomicType))
+    ]
+
+
+def _store_schema(id_type: str, types: dict[str, str]) -> str:
+    fields = {"_id": id_type} | types
+    return ", ".join(f"`{STORE_FIELDS.get(name, name)}` {kind}" for name, kind in fields.items())
+
+
+def _time_text(value: Column) -> Column:
+    """Text as it is, and a `$date` of text or of milliseconds as ISO text; anything else as JSON."""
+    date = F.try_variant_get(value, "$['$date']", "variant")
+    millis = F.coalesce(F.try_variant_get(date, "$['$numberLong']", "string"), date.cast("string"))
+    seconds = F.when(millis.rlike(r"^-?\d{1,15}\z"), millis.try_cast("decimal(15,0)") / 1000)
+    counted = F.concat(F.translate(from_epoch_seconds(seconds).cast("string"), " ", "T"), F.lit("Z"))
+    return F.coalesce(variant_string(date), counted, value.cast("string"))
 
 
 def _as_documents(stored: DataFrame, source: str, object_id: Column) -> DataFrame:

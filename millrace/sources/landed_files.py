@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import from_epoch_seconds
@@ -15,26 +15,40 @@ from millrace.storage import Location
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: its whole text as `body`, and its modification time as `fetched_at`.
 
-    `file_id` is the file's name if that is a number, as in `17.json`, else a hash of the name.
+    `file_id` is the file's name if that is a number, as in `17.json`, else a hash of the name. Two
+    names for one id, such as `7.json` and `007.json`, fail the read, because tables are keyed by it.
     """
-    scan = spark.read.text(folder, wholetext=True)
-    files = scan.select(
+    listing = spark.read.format("binaryFile").load(folder)
+    names = _listed_names(listing)
+    ids = names.groupBy(_file_id()).agg(F.min("name").alias("one"), F.max("name").alias("other"))
+    if clash := ids.where("one != other").first():
+        raise ValueError(f"{clash.one} and {clash.other} in {folder} have the same file id")
+
+    files = spark.read.text(folder, wholetext=True).select(
         F.col("_metadata.file_name").alias("name"),
         from_epoch_seconds(F.col("_metadata.file_modification_time")).alias("fetched_at"),
         F.col("value").alias("body"),
     )
+    skipped = names.join(listing.select(F.col("_metadata.file_name").alias("name")), "name", "left_anti")
+    return files.unionByName(_empty_files(skipped, folder)).select(_file_id(), "fetched_at", "body")
+
+
+def _file_id() -> Column:
     number = F.regexp_extract("name", r"^(\d+)(\.[A-Za-z]+)?\z", 1).try_cast("bigint")
-    return files.unionByName(_empty_files(spark, folder)).select(
-        F.coalesce(number, F.xxhash64("name")).alias("file_id"), "fetched_at", "body"
-    )
+    return F.coalesce(number, F.xxhash64("name")).alias("file_id")
+
 
+def _listed_names(listing: DataFrame) -> DataFrame:
+    """The `name` of every file that Spark listed, empty ones too, without a trip through Python."""
+    spark = listing.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).select(F.substring_index("value", "/", -1).alias("name"))
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+
+def _empty_files(skipped: DataFrame, folder: str) -> DataFrame:
     """Scans skip files of zero bytes, but a fetch that came back empty must be accounted for."""
-    listing = spark.read.format("binaryFile").load(folder)
-    names = [(path.rpartition("/")[2],) for path in listing.inputFiles()]
-    scanned = listing.select(F.col("_metadata.file_name").alias("name"))
-    skipped = spark.createDataFrame(names, "name string").join(scanned, "name", "left_anti")
+    spark = skipped.sparkSession
 
     def modified(name: str) -> datetime:
         millis = Location(spark, f"{folder}/{unquote(name)}").modified_millis()

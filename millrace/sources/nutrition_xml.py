@@ -39,24 +39,25 @@ def nutrition_document(body: Column) -> Column:
     """Parse XML text into `DOCUMENT_SCHEMA`; null unless it is a well-formed nutrition document.
 
     An element that is absent or repeated under its parent is null, and an empty one is empty text.
+    A body that is not UTF-8 is not well-formed.
     """
     schema = StructType.fromDDL(DOCUMENT_SCHEMA)
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
     def parse_nutrition_xml(bodies: pa.Array) -> pa.Array:
-        return pa.array([_document(text) for text in bodies.to_pylist()], arrow_type)
+        return pa.array([_document(content) for content in bodies.to_pylist()], arrow_type)
 
-    return parse_nutrition_xml(body)
+    return parse_nutrition_xml(body.cast("binary"))
 
 
-def _document(body: str | None) -> dict | None:
+def _document(body: bytes | None) -> dict | None:
     tree, parser = TreeBuilder(), expat.ParserCreate("utf-8")
     parser.buffer_text = True
     parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
     parser.CharacterDataHandler = tree.data
     try:
-        parser.Parse(body or "", True)
+        parser.Parse(body or b"", True)
     except expat.ExpatError:
         return None
     root = tree.close()

@@ -32,13 +32,14 @@ CSV_DIALECT = {
 def read_sensor_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """The records' cells as raw text, with `line_no`, their place in the files in name order.
 
-    A file with another header fails the read. Cells may hold line breaks, which means that each
+    A file with another header, a record with too few or too many cells, or a quote that is never
+    closed fails the read, which names the file. Cells may hold line breaks, which means that each
     file is read by one task; pass `multi_line=False` to split very large files that have none.
     """
     cells = (
         spark.read.schema(", ".join(f"`{name}` string" for name in CSV_HEADER))
         .options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False)
-        .csv(path)
+        .csv(path, mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR")
     )
     located = cells.select(
         *[F.col(f"`{name}`").alias(alias) for name, alias in CSV_HEADER.items()],
@@ -46,4 +47,22 @@ def read_sensor_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_file"),
         F.monotonically_increasing_id().alias("_position"),
     )
-    return number_by_file(materialize(located), "line_no")
+    records = materialize(located)
+    if multi_line:
+        _refuse_open_quotes(records, path)
+    return number_by_file(records, "line_no")
+
+
+def _refuse_open_quotes(records: DataFrame, path: str) -> None:
+    """A quote left open in a record's last cell swallows the rest of the file, and the cells still add up.
+
+    Only files with a line break in that cell can be such, and only then are their quotes counted.
+    """
+    suspects = records.where(F.col("out_in").rlike(r"[\r\n]")).select("_file.file_path")
+    if suspects.isEmpty():
+        return
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    lines = records.sparkSession.read.text(path).select("_metadata.file_path", quotes.alias("quotes"))
+    unpaired = lines.groupBy("file_path").agg(F.sum("quotes").alias("quotes")).where("quotes % 2 = 1")
+    if damaged := unpaired.join(suspects, "file_path", "left_semi").first():
+        raise ValueError(f"a quote is never closed in {damaged.file_path}")

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.functions import arrays, json_text, text, times
+from millrace.functions import arrays, exact_json, json_text, text, times
 from tests.helpers import frame
 
 
@@ -101,6 +101,8 @@ def test_json_elements(spark):
     )
     not_arrays = [None, "", "null", "7", '"a"', '{"a": [1]}', '["a"', '["a",]', '["a" "b"]', "['a']"]
     not_arrays += ['["a"] x', '["a"]]', '["a"],["b"]', '["a"]]}', '["a"],', "[NaN]", '[["a",,1]]']
+    not_arrays += ['["a"]],"items":[["b"]', '["a"],null]}}<html>', '["a"],null],"x":[["b"]']
+    not_arrays += ['["a"],null]},"x":{"y":[["b"]', '["a"]]},"wrapper":{"y":[["b"]']
     check(spark, json_text.json_elements, [mixed, (" [] ", []), *[(v, []) for v in not_arrays]])
 
 
@@ -122,6 +124,14 @@ def test_json_types(spark):
     check(spark, lambda value: json_text.variant_type(json_text.json_or_null(value, "variant")), cases)
 
 
+def test_exact_members_keep_order_nulls_and_number_spelling(spark):
+    spaced = '{"z": [1.50, -0, 1E400, 9007199254740993], "a": null, "\\u00e9": "\\n\\ud800", "k": 1, "k": 2}'
+    compact = '{"z":[1.50,-0,1E400,9007199254740993],"a":null,"é":"\\n\\ud800","k":2}'
+    cases = [(f'{{"v": 0, "v": {spaced}}}', compact), ('{"v": "[1]"}', '"[1]"'), ('{"v": null}', "null")]
+    cases += [(other, None) for other in ('{"w": 1}', "[1]", "{", None)]
+    check(spark, lambda value: exact_json.exact_members(value, ["v"])["v"], cases)
+
+
 def test_written_json_is_compact_and_keeps_order_and_nulls(spark):
     cases = [({"z": 'é🙂"\n', "a": None}, '{"z":"é🙂\\"\\n","a":null}'), (None, "null")]
     check(spark, json_text.json_always, cases, "struct<z: string, a: string>")

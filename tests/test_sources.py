@@ -1,6 +1,7 @@
 """Readers on real files. The file contents, broken ones included, are made up for the tests."""
 
 import itertools
+import json
 import os
 from datetime import datetime
 
@@ -9,12 +10,14 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from millrace.plans.feeds.manifest import files_manifest
+from millrace.plans.marts.support import thread_summaries
 from millrace.scratch import scratch_folder
 from millrace.session import session_settings
 from millrace.sinks.exports import write_collection_export, write_sensor_csv, write_sorted_export
 from millrace.sources.documents import read_collection_export
 from millrace.sources.file_order import read_sorted_export
 from millrace.sources.inputs import read_source
+from millrace.sources.landed_files import read_landed_files
 from millrace.sources.sensor_csv import read_sensor_csv
 from tests.helpers import assert_same_rows, frame, rows_of
 
@@ -72,11 +75,28 @@ def test_a_csv_file_with_another_header_fails(spark, tmp_path):
         read_sensor_csv(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    ("record", "multi_line"),
+    [
+        ('r2,"A,d,1,In', True),
+        ('r2,A,d,1,"In', True),
+        ('r2,A,d,1,"In\nr9,"B",d,1,In', True),
+        ("r2,A,d,21,5,In", True),
+        ("r2,A,d,21,5,In", False),
+        ('r2,"A\nB",d,1,In', False),
+    ],
+)
+def test_a_damaged_csv_record_fails_and_names_its_file(spark, tmp_path, record, multi_line):
+    (tmp_path / "damaged.csv").write_text(f"{HEADER}\nr1,A,d,1,In\n{record}\nr3,A,d,1,In\nr4,A,d,1,In\n")
+    with pytest.raises(Exception, match="damaged.csv"):
+        read_sensor_csv(spark, str(tmp_path), multi_line)
+
+
 @pytest.mark.parametrize("name", ["session_docs", "ticket_docs", "recommendation_docs", "review_docs"])
 def test_documents_survive_a_trip_through_json_lines(spark, awkward_dir, tmp_path, name):
     documents = read_source(spark, awkward_dir, name)
     write_collection_export(documents, str(tmp_path / name))
-    exported = read_source(spark, str(tmp_path), name)
+    exported = read_source(spark, str(tmp_path), name, declared_shapes=True)
     assert exported.dtypes == documents.dtypes
     assert_same_rows(exported.drop("inserted_at"), documents.drop("inserted_at"))
 
@@ -92,12 +112,55 @@ def test_an_export_uses_the_stores_names_and_ids(spark, tmp_path):
     ]
 
 
-def test_an_unreadable_line_fails_the_scan(spark, tmp_path):
-    (tmp_path / "tickets.json").write_text('{"_id": {"$oid": "01"}}\n{"_id": {"$oid": "02"}, "sta\n')
-    with pytest.raises(Exception, match="tickets.json"):
+@pytest.mark.parametrize(
+    "line",
+    [
+        b'{"_id": {"$oid": "02"}, "sta',
+        b'{"_id": {"$oid": "02"}}{"_id": {"$oid": "03"}}',
+        b'{"_id": {"$oid": "02"}} garbage',
+        b'{"_id": {"$oid": "02"}, "status": "\xe9"}',
+        b'{"status": "no id"}',
+        b'[{"_id": {"$oid": "02"}}]',
+    ],
+)
+def test_an_unreadable_line_fails_the_scan(spark, tmp_path, line):
+    (tmp_path / "tickets.json").write_bytes(b'{"_id": {"$oid": "01"}}\n\n' + line)
+    with pytest.raises(Exception, match="unreadable line in .*tickets.json"):
         read_collection_export(spark, str(tmp_path), "ticket_docs").collect()
 
 
+def test_native_dates_become_iso_text(spark, tmp_path):
+    times = {
+        '{"$date": "2026-03-08T02:30:00.5Z"}': "2026-03-08T02:30:00.5Z",
+        '{"$date": {"$numberLong": "1772937000120"}}': "2026-03-08T02:30:00.12Z",
+        '{"$date": {"$numberLong": "-1"}}': "1969-12-31T23:59:59.999Z",
+        '{"$date": 60000}': "1970-01-01T00:01:00Z",
+        '{"$date": true}': '{"$date":true}',
+        '"60000"': "60000",
+        "null": None,
+    }
+    lines = [f'{{"_id": {{"$oid": "01"}}, "end_time": {time}}}' for time in times]
+    (tmp_path / "sessions.json").write_text("\n".join(lines))
+    read = read_collection_export(spark, str(tmp_path), "session_docs").select("end_time")
+    assert rows_of(read) == [(text,) for text in times.values()]
+
+
+def test_exported_threads_are_summarised(spark, tmp_path):
+    threads = {"01": None, "02": [], "03": [{"message": "first"}, {"message": 'é "last"\n'}], "04": [None]}
+    lines = [json.dumps({"_id": {"$oid": name}, "messages": thread}) for name, thread in threads.items()]
+    (tmp_path / "tickets.json").write_text("\n".join(lines))
+    documents = read_collection_export(spark, str(tmp_path), "ticket_docs", declared_shapes=True)
+    summaries = thread_summaries(documents).select("message_count", "last_message")
+    assert rows_of(summaries) == [(None, None), (0, None), (2, 'é "last"\n'), (1, None)]
+
+
+def test_two_file_names_for_one_id_fail_the_read(spark, tmp_path):
+    (tmp_path / "7.json").write_text("{}")
+    (tmp_path / "007.json").write_text("")
+    with pytest.raises(ValueError, match="007.json and 7.json"):
+        read_landed_files(spark, str(tmp_path))
+
+
 def test_landed_files_are_read_whole_even_when_empty(spark, tmp_path):
     folder = tmp_path / "pet_files"
     folder.mkdir()
