@@ -1,23 +1,27 @@
-"""Removing resent rows from a stream."""
+"""Removing resent rows from a stream, with a table laid out by day as the only state."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from datetime import date
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from millrace.operators.joins import join_on
+from millrace.scratch import materialize
+from millrace.sinks.warehouse import WarehouseTransaction
+from millrace.tables import Table
 
-def first_copies(rows: DataFrame) -> DataFrame:
-    """Let each distinct row through once, however far apart its copies arrive.
 
-    On a stream, `dropDuplicates` shuffles every copy to the one task that owns the row. Copies are
-    therefore thinned out in the tasks that read them first, so a flood of one row stays harmless.
-    """
+def days_of(rows: DataFrame, day: Column) -> set[date]:
+    """The distinct values of a date expression, whose number the calendar bounds."""
+    return {value for (value,) in rows.select(day).distinct().collect()}
 
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).cast(batch.schema).to_batches()
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+def first_copies(target: WarehouseTransaction, seen: Table, rows: DataFrame) -> DataFrame:
+    """The distinct rows that `seen` lacks, which are added to it. Only the batch's days are read."""
+    batch = materialize(rows.select(seen.columns).distinct())
+    known = target.read_days(seen, days_of(batch, F.to_date(seen.day_column)))
+    new = materialize(join_on(batch, known, seen.columns, "left_anti"))
+    target.append(seen, new)
+    return new

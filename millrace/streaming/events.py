@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from millrace.plans.marts.events import timed_events
 from millrace.scratch import materialize
 from millrace.session import concurrently
 from millrace.sinks.warehouse import WarehouseTransaction
-from millrace.streaming.duplicates import first_copies
+from millrace.streaming.duplicates import days_of, first_copies
 from millrace.streaming.runner import StreamJob
 from millrace.tables import Table
 
@@ -20,32 +22,41 @@ HOURLY_EVENTS = Table(
     "hourly_events",
     "hour_start timestamp_ntz, event_type string, events bigint, users bigint",
     key=("hour_start", "event_type"),
+    day_column="hour_start",
+)
+COUNTED_IDS = Table(
+    "counted_ids",
+    "hour_start timestamp_ntz, event_type string, counted string, id string",
+    day_column="hour_start",
 )
 EVENT_SESSIONS = Table(
     "event_sessions",
     "user_id string, started_at timestamp_ntz, ended_at timestamp_ntz, events bigint",
     key=("user_id", "started_at"),
+    day_column="ended_at",
+)
+SLOTTED_EVENTS = Table(
+    "slotted_events", "day date, user_id string, slot bigint, event_id string", day_column="day"
 )
-SLOTTED_EVENTS = Table("slotted_events", "day date, user_id string, slot bigint, event_id string")
 
+_LONGEST_SESSION = "event_sessions/most_midnights"
 
-def hourly_counts(documents: DataFrame) -> DataFrame:
-    """Distinct events and users per hour and type.
 
-    A stream cannot count distinct values, so each id is let through once and then counted.
-    """
-    return (
+def update_hourly_counts(target: WarehouseTransaction, documents: DataFrame) -> None:
+    """Add to each hour and type the events and users that it has not counted yet."""
+    ids = (
         timed_events(documents, "user_id")
         .withColumn("hour_start", start_of_hour(F.col("happened_at")))
         .unpivot(list(HOURLY_EVENTS.key), ["event_id", "user_id"], "counted", "id")
         .where(F.isnotnull("id"))
-        .transform(first_copies)
-        .groupBy(*HOURLY_EVENTS.key)
-        .agg(
-            F.count_if(F.col("counted") == "event_id").alias("events"),
-            F.count_if(F.col("counted") == "user_id").alias("users"),
-        )
     )
+    added = first_copies(target, COUNTED_IDS, ids).selectExpr(
+        *HOURLY_EVENTS.key, "int(counted = 'event_id') as events", "int(counted = 'user_id') as users"
+    )
+    days = days_of(added, F.to_date("hour_start"))
+    hours = target.read_days(HOURLY_EVENTS, days).unionByName(added).groupBy(*HOURLY_EVENTS.key)
+    totals = hours.agg(F.sum("events").alias("events"), F.sum("users").alias("users"))
+    target.replace_days(HOURLY_EVENTS, days, totals)
 
 
 def merge_into_sessions(target: WarehouseTransaction, documents: DataFrame) -> None:
@@ -53,7 +64,8 @@ def merge_into_sessions(target: WarehouseTransaction, documents: DataFrame) -> N
 
     Time is divided into slots as long as the gap, so the events of one slot always share a
     session. Only slots are put in order, at most 48 a day however busy the user, and only the
-    sessions that changed are counted again.
+    sessions that changed are counted again. Sessions are stored under the day they end, so those
+    that an event can join lie between the day before it and the longest session's length after it.
     """
     events = materialize(
         timed_events(documents, "user_id")
@@ -62,25 +74,32 @@ def merge_into_sessions(target: WarehouseTransaction, documents: DataFrame) -> N
         .distinct()
         .withColumns({"slot": _slot(F.col("happened_at")), "day": F.to_date("happened_at")})
     )
+    longest = target.mark(_LONGEST_SESSION, 0)
+    nearby = {
+        date.fromordinal(number)
+        for day in map(date.toordinal, days_of(events, F.col("day")))
+        for number in range(max(day - 1, 1), min(day + 1 + longest, date.max.toordinal()) + 1)
+    }
     changed, _ = concurrently(
         target.spark,
-        lambda: materialize(_changed_sessions(target.read(EVENT_SESSIONS), events)),
-        lambda: target.append(SLOTTED_EVENTS, events.sortWithinPartitions("day")),
+        lambda: materialize(_changed_sessions(target.read_days(EVENT_SESSIONS, nearby), events)),
+        lambda: target.append(SLOTTED_EVENTS, events),
     )
 
-    spanned = F.explode(F.sequence(F.to_date("started_at"), F.to_date("ended_at")))
-    days = changed.select(spanned.alias("day")).agg(F.collect_set("day")).first()[0]
+    spans = changed.select(F.to_date("started_at"), F.to_date("ended_at")).distinct().collect()
+    days = {first + timedelta(days=n) for first, last in spans for n in range((last - first).days + 1)}
+    target.set_mark(_LONGEST_SESSION, max([longest, *[(last - first).days for first, last in spans]]))
     slots = F.sequence(_slot(F.col("started_at")), _slot(F.col("ended_at")))
     session = ["user_id", "started_at", "ended_at"]
     counted = (
-        target.read(SLOTTED_EVENTS)
-        .where(F.col("day").isin(days))
+        target.read_days(SLOTTED_EVENTS, days)
         .join(changed.select(*session, F.explode(slots).alias("slot")), ["user_id", "slot"])
         .groupBy(session)
         .agg(F.count_distinct("event_id").alias("events"))
     )
     absorbed = changed.select("user_id", F.explode("absorbed").alias("started_at"))
-    target.replace_keys(EVENT_SESSIONS, absorbed, counted)
+    remaining = target.read_days(EVENT_SESSIONS, days & nearby).join(absorbed, absorbed.columns, "left_anti")
+    target.replace_days(EVENT_SESSIONS, days & nearby, remaining.unionByName(counted))
 
 
 def _slot(time: Column) -> Column:
@@ -112,10 +131,5 @@ def _changed_sessions(stored: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-HOURLY_COUNTS_STREAM = StreamJob(
-    "hourly_events",
-    "event_docs",
-    lambda target, changed: target.upsert(HOURLY_EVENTS, changed),
-    aggregate=hourly_counts,
-)
+HOURLY_COUNTS_STREAM = StreamJob("hourly_events", "event_docs", update_hourly_counts)
 EVENT_SESSIONS_STREAM = StreamJob("event_sessions", "event_docs", merge_into_sessions)

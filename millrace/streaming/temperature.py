@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.merge import union_all
 from millrace.operators.quantiles import trim_to_band
-from millrace.plans.temperature.readings import ALL_CELLS, clean_readings, extreme_days
+from millrace.plans.temperature.readings import clean_readings, extreme_days
 from millrace.sinks.warehouse import WarehouseTransaction
-from millrace.streaming.duplicates import first_copies
+from millrace.streaming.duplicates import days_of, first_copies
 from millrace.streaming.runner import StreamJob
 from millrace.tables import Table
 
@@ -23,6 +24,11 @@ ROOM_WINDOWS = Table(
     "room_id string, window_start timestamp_ntz, readings bigint, min_temp double,"
     " avg_temp double, max_temp double",
     key=("room_id", "window_start"),
+    day_column="window_start",
+)
+SUMMED_WINDOWS = ROOM_WINDOWS.extended("total_temp double")
+SEEN_READINGS = Table(
+    "seen_readings", "id string, room_id string, noted_at timestamp_ntz, temp double", day_column="noted_at"
 )
 
 
@@ -44,28 +50,29 @@ def update_extreme_days(target: WarehouseTransaction, records: DataFrame) -> Non
     target.overwrite(EXTREME_DAY_RANKING, extreme_days(kept))
 
 
-def room_windows(records: DataFrame) -> DataFrame:
-    """Each room's readings over 24-hour windows that start every 6 hours; a resend counts once."""
-    return (
-        clean_readings(records)
-        .select(*ALL_CELLS)
-        .transform(first_copies)
-        .groupBy("room_id", F.window("noted_at", "24 hours", "6 hours"))
+def update_room_windows(target: WarehouseTransaction, records: DataFrame) -> None:
+    """Add new readings to each room's 24-hour windows, which start every 6 hours; a resend counts once."""
+    new = first_copies(target, SEEN_READINGS, clean_readings(records))
+    added = new.withColumn("window", F.window("noted_at", "24 hours", "6 hours")).select(
+        "room_id",
+        F.col("window.start").alias("window_start"),
+        F.lit(1).alias("readings"),
+        *[F.col("temp").alias(name) for name in ("min_temp", "max_temp", "total_temp")],
+    )
+    days = days_of(added, F.to_date("window_start"))
+    windows = (
+        union_all([target.read_days(SUMMED_WINDOWS, days), added])
+        .groupBy(*ROOM_WINDOWS.key)
         .agg(
-            F.count("*").alias("readings"),
-            F.min("temp").alias("min_temp"),
-            F.avg("temp").alias("avg_temp"),
-            F.max("temp").alias("max_temp"),
+            F.sum("readings").alias("readings"),
+            F.min("min_temp").alias("min_temp"),
+            F.max("max_temp").alias("max_temp"),
+            F.sum("total_temp").alias("total_temp"),
         )
-        .withColumn("window_start", F.col("window.start"))
-        .select(ROOM_WINDOWS.columns)
+        .withColumn("avg_temp", F.col("total_temp") / F.col("readings"))
     )
+    target.replace_days(SUMMED_WINDOWS, days, windows)
 
 
 EXTREME_DAYS_STREAM = StreamJob("extreme_days", "temperature_readings", update_extreme_days)
-ROOM_WINDOWS_STREAM = StreamJob(
-    "room_windows",
-    "temperature_readings",
-    lambda target, changed: target.upsert(ROOM_WINDOWS, changed),
-    aggregate=room_windows,
-)
+ROOM_WINDOWS_STREAM = StreamJob("room_windows", "temperature_readings", update_room_windows)
