@@ -17,7 +17,7 @@ from millrace.operators.joins import lookup
 from millrace.operators.ordered import running
 from millrace.operators.ranking import top_per_group
 from millrace.scratch import materialize
-from millrace.sizing import partitions_for, spread
+from millrace.sizing import ROWS_PER_BLOCK, partitions_for, spread
 
 PRODUCT_PATH = "/products/"
 TASTES = 10
@@ -57,10 +57,14 @@ def best_unviewed(users: DataFrame, products: DataFrame, views: DataFrame, place
         )
     )
     rankings = running(appeal, ["taste"], ["descending", "product_id"], sums={"position": "one"})
+    # Positions are generated in runs, so that those of a user who viewed everything spread over tasks.
+    first, last, step = F.col("first"), F.col("viewed") + places, ROWS_PER_BLOCK.of(users.sparkSession)
     wanted = (
         users.select("user_id", "viewed", F.posexplode("tastes").alias("taste", "liking"))
         .where(F.col("liking") > 0)
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.col("viewed") + places)))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(step))))
+        .repartition("user_id", "taste", "first")
+        .withColumn("position", F.explode(F.sequence(first, F.least(first + step - 1, last))))
     )
     scored = (
         lookup(wanted, rankings, ["taste", "position"])
@@ -81,7 +85,10 @@ def with_later_views(recommendations: DataFrame, session_documents: DataFrame) -
 
 
 def _learn_tastes(views: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """ALS takes 32-bit ids, so ids are hashed; two that collide merely share their tastes."""
+    users, products = _numbered(views, "user_id", "viewed"), _numbered(views, "product_id", "viewers")
+    ratings = views.withColumn("rating", F.log1p("views"))
+    ratings = lookup(ratings, users.selectExpr("user_id", "id as user"), ["user_id"])
+    ratings = lookup(ratings, products.selectExpr("product_id", "id as item"), ["product_id"])
     blocks = max(partitions_for(views) // 2, 1)
     model = ALS(
         rank=TASTES,
@@ -93,20 +100,20 @@ def _learn_tastes(views: DataFrame) -> tuple[DataFrame, DataFrame]:
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=1,
-    ).fit(
-        views.select(
-            F.hash("user_id").alias("user"),
-            F.hash("product_id").alias("item"),
-            F.log1p("views").alias("rating"),
-        )
-    )
+    ).fit(ratings)
 
-    def described(key: str, count: str, factors: DataFrame, popularity: Column) -> DataFrame:
-        counted = views.groupBy(key).agg(F.count("*").alias(count)).withColumn("id", F.hash(key))
+    def described(numbered: DataFrame, factors: DataFrame, popularity: Column) -> DataFrame:
         tastes = F.array_append(F.col("features").cast("array<double>"), popularity)
-        return counted.join(factors, "id").select(key, count, tastes.alias("tastes"))
+        return numbered.join(factors, "id").withColumn("tastes", tastes).drop("id", "features")
 
     return (
-        described("user_id", "viewed", model.userFactors, F.lit(POPULARITY_WEIGHT)),
-        described("product_id", "viewers", model.itemFactors, F.log1p("viewers")),
+        described(users, model.userFactors, F.lit(POPULARITY_WEIGHT)),
+        described(products, model.itemFactors, F.log1p("viewers")),
     )
+
+
+def _numbered(views: DataFrame, key: str, count: str) -> DataFrame:
+    """Each key with its count of views and an `id` of its own, since ALS takes only 32-bit integers."""
+    counted = materialize(views.groupBy(key).agg(F.count("*").alias(count)).withColumn("one", F.lit(1)))
+    numbered = running(counted, [], [key], sums={"id": "one"})
+    return materialize(numbered.selectExpr(key, count, "int(id) as id"))

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +13,23 @@ from millrace.functions.times import iso_time_or_null
 from millrace.operators.joins import lookup
 from millrace.operators.ranking import latest_per_key
 from millrace.plans.marts.support import is_finished, resolution_seconds
+from millrace.scratch import materialize
 
 ISSUE_TYPES = ("payment", "delivery", "login", "refund", "technical", "account")
 
+# Every word is credited with this many uses under every issue type.
+WORD_SMOOTHING = 0.5
+
 # An issue type's estimate is pulled toward the overall mean as if by this many typical tickets.
 PRIOR_TICKETS = 2
 SECONDS_WITHOUT_HISTORY = 24 * 60 * 60
 
 
 def predict_issue_types(tickets: DataFrame, documents: DataFrame) -> DataFrame:
-    """Route each new ticket by naive Bayes on the words of its opening message."""
+    """Route each new ticket by naive Bayes on the words of its opening message.
+
+    The model is a table of word counts, so the vocabulary can be of any size.
+    """
     thread = json_or_null(F.col("messages"), "variant")
     examples = tickets.where(F.col("issue_type").isin(*ISSUE_TYPES)).select(
         "issue_type", words(F.try_variant_get(thread, "$[0].message", "string")).alias("terms")
@@ -33,19 +37,29 @@ def predict_issue_types(tickets: DataFrame, documents: DataFrame) -> DataFrame:
     opened = documents.withColumn("opening", F.get("messages.message", 0))
     new = _new_tickets(tickets, opened, "issue_type", "opening")
 
-    seen, has_words = examples.agg(
-        F.sort_array(F.collect_set("issue_type")), F.bool_or(F.size("terms") > 0)
-    ).first()
-    if len(seen) > 1 and has_words:
-        classes = F.lit(seen)
-        stages = [CountVectorizer(inputCol="terms", outputCol="features"), NaiveBayes(smoothing=0.5)]
-        labelled = examples.withColumn("label", F.array_position(classes, F.col("issue_type")) - 1)
-        model = Pipeline(stages=stages).fit(labelled)
-        new = model.transform(new.withColumn("terms", words(F.col("opening"))))
-        predicted = F.get(classes, F.col("prediction").cast("int"))
-    else:
-        predicted = F.lit((seen or ISSUE_TYPES)[0])
-    return new.select("ticket_id", "issue_type", predicted.alias("predicted_issue"))
+    log_priors, weights = _learn_word_weights(materialize(examples))
+    uses = new.select("ticket_id", "issue_type", F.explode_outer(words(F.col("opening"))).alias("term"))
+    scores = F.array(*[F.zeroifnull(F.sum(issue)) + log_priors[issue] for issue in ISSUE_TYPES])
+    best = F.element_at(F.lit(list(ISSUE_TYPES)), F.expr("int(array_position(scores, array_max(scores)))"))
+    return (
+        lookup(uses, weights, ["term"], "left")
+        .groupBy("ticket_id", "issue_type")
+        .agg(scores.alias("scores"))
+        .select("ticket_id", "issue_type", best.alias("predicted_issue"))
+    )
+
+
+def _learn_word_weights(examples: DataFrame) -> tuple[dict[str, float], DataFrame]:
+    """Each issue type's log prior, and a row per `term` with its log probability under each type."""
+    per_issue = [F.count_if(F.col("issue_type") == issue).alias(issue) for issue in ISSUE_TYPES]
+    tickets = examples.agg(*per_issue).first()
+    counts = materialize(examples.withColumn("term", F.explode("terms")).groupBy("term").agg(*per_issue))
+    smoothed = {issue: F.col(issue) + WORD_SMOOTHING for issue in ISSUE_TYPES}
+    totals = counts.agg(*[F.sum(count).alias(issue) for issue, count in smoothed.items()]).first()
+    return (
+        {issue: math.log(tickets[issue]) if tickets[issue] else -math.inf for issue in ISSUE_TYPES},
+        counts.withColumns({issue: F.ln(count / F.lit(totals[issue])) for issue, count in smoothed.items()}),
+    )
 
 
 def predict_resolution_times(tickets: DataFrame, documents: DataFrame) -> DataFrame:

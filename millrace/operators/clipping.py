@@ -4,74 +4,25 @@ from __future__ import annotations
 
 import itertools
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup
 from millrace.operators.merge import union_all
 from millrace.scratch import materialize
-from millrace.sizing import ROWS_PER_BLOCK
 
 # Rounding must not remove a value that lies exactly on the limit, as one value in ten can.
 _ROUNDING_SLACK = 1 + 1e-9
 
-_SUMMARY = "size bigint, kept bigint, passes int, least double, mean double, greatest double"
-
 
 def clip_until_stable(rows: DataFrame, key: str, value: str, deviations: float) -> DataFrame:
     """One row per group: `size`, then `kept`, `passes`, and the `least`, `mean` and `greatest` kept.
 
     A pass removes every value more than `deviations` population standard deviations from the mean
-    of those left; `passes` counts the ones that removed something. A group with few distinct
-    values is finished from their counts in a single task. Larger groups take a job per pass.
+    of those left; `passes` counts the ones that removed something. Groups drop out as they settle.
     """
     reach = deviations * _ROUNDING_SLACK
     values = rows.select(key, F.col(value).cast("double").alias("value"))
-    counts = materialize(values.groupBy(key, "value").count())
-    distinct_values = counts.groupBy(key).agg(F.count("*").alias("distinct_values"))
-    large = distinct_values.where(F.col("distinct_values") > ROWS_PER_BLOCK.of(rows.sparkSession))
-    if large.isEmpty():
-        return _clip_from_counts(counts, key, reach)
-    small = lookup(counts, large, [key], "left").where(F.isnull("distinct_values"))
-    return union_all(
-        [
-            _clip_from_counts(small, key, reach),
-            _clip_by_passes(lookup(values, large, [key]), key, reach),
-        ]
-    )
-
-
-def _clip_from_counts(counts: DataFrame, key: str, reach: float) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        group = group.sort_by("value")
-        values, weights = group["value"].to_numpy(), group["count"].to_numpy()
-        size = weights.sum()
-        for passes in itertools.count():
-            mean = np.average(values, weights=weights)
-            distance = np.abs(values - mean)
-            outlying = distance > reach * np.sqrt(np.average(distance**2, weights=weights))
-            if not outlying.any():
-                break
-            values, weights = values[~outlying], weights[~outlying]
-        return pa.table(
-            {
-                key: group[key][:1],
-                "size": [size],
-                "kept": [weights.sum()],
-                "passes": pa.array([passes], pa.int32()),
-                "least": values[:1],
-                "mean": [mean],
-                "greatest": values[-1:],
-            }
-        )
-
-    key_type = counts.schema[key].dataType.simpleString()
-    return counts.groupBy(key).applyInArrow(clip, f"{key} {key_type}, {_SUMMARY}")
-
-
-def _clip_by_passes(values: DataFrame, key: str, reach: float) -> DataFrame:
     left = materialize(values.select(key, "value", F.lit(None).cast("bigint").alias("size")))
     stable = ~(F.expr("greatest(greatest - mean, mean - least) > reach and greatest > least"))
     finished = []

@@ -1,5 +1,6 @@
 """Each model beats its baseline on held-out rows, and never looks at what it predicts."""
 
+import json
 import math
 import random
 from collections import Counter
@@ -114,6 +115,32 @@ def test_the_shortcut_finds_the_same_products_as_scoring_every_pair(spark, eithe
     assert_same_rows(actual, expected)
 
 
+def test_users_whose_ids_hash_alike_keep_their_own_tastes(spark):
+    names = spark.range(200_000).selectExpr("concat('user_', id) as name")
+    twins = names.groupBy(F.hash("name")).agg(F.collect_list("name").alias("names")).where("size(names) > 1")
+    one, other = twins.first().names
+
+    def session(user, aisle, products):
+        return {"user_id": user, "pages_visited": json.dumps([f"/products/{aisle}{n}" for n in products])}
+
+    crowd = [session(f"{aisle}{n}", aisle, range(4)) for aisle in "ab" for n in range(20)]
+    crowd += [session(one, "a", range(3)), session(other, "b", range(3))]
+    sessions = frame(spark, "user_sessions", crowd)
+    best = dict(recommendations.recommend_products(sessions, places=1).drop("place").collect())
+    assert (best[one], best[other]) == ("a3", "b3")
+
+
+def test_the_rarest_word_of_a_huge_vocabulary_still_routes_a_ticket(spark):
+    common = " ".join(f"w{number}" for number in range(270_000))
+    history = [
+        {"ticket_id": issue, "issue_type": issue, "messages": json.dumps([{"message": f"{common} {word}"}])}
+        for issue, word in [("payment", "invoice"), ("refund", "moneyback")]
+    ]
+    new = frame(spark, "ticket_docs", [{"ticket_id": "new", "messages": [{"message": "moneyback"}]}])
+    routed = tickets.predict_issue_types(frame(spark, "support_tickets", history), new)
+    assert rows_of(routed) == [("new", None, "refund")]
+
+
 def test_the_forecast_beats_each_rooms_usual_temperature(spark, data_dir):
     daily_medians = f"{READINGS} SELECT room_id, noted_date, median(temp) FROM clean GROUP BY ALL"
     _, days = run_sql(data_dir, daily_medians)
