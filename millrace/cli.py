@@ -5,14 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.daily_run import run_day
 from millrace.plans.feeds import nutrition, pets
-from millrace.plans.marts import activity, support
-from millrace.plans.replication import cursors, replicate, validation
+from millrace.plans.marts import activity, input_check, sales, support
+from millrace.plans.replication import cursors, replicate, saved_cursors, validation
 from millrace.plans.temperature import loads, readings
 from millrace.queries import feeds, marts, models, replication, steps, temperature
 from millrace.scratch import temporary_tables
@@ -20,13 +21,14 @@ from millrace.session import build_session, configure
 from millrace.sinks.database import Database
 from millrace.sinks.transaction import Store
 from millrace.sinks.warehouse import Warehouse, WarehouseTransaction
-from millrace.sources.documents import STORE_COLLECTIONS, read_collection_export, read_live_collection
+from millrace.sources.documents import STORE_COLLECTIONS, read_live_collection
 from millrace.sources.inputs import read_source
 from millrace.streaming.catalog import STREAM_JOBS
 from millrace.streaming.runner import start_stream
-from millrace.tables import DAILY_TABLES
+from millrace.tables import APPENDED_CALENDAR, DAILY_TABLES, TEMPERATURE_THRESHOLDS
 
-TABLES = {table.name: table for table in DAILY_TABLES}
+OTHER_TABLES = (sales.PRODUCT_SALES, input_check.MART_INPUT_FINDINGS, saved_cursors.REPLICATION_RUNS)
+TABLES = {table.name: table for table in (*DAILY_TABLES, *OTHER_TABLES)}
 
 REPORTS = {
     name: function
@@ -54,7 +56,9 @@ class Commands:
 
     def temperature_extremes(self) -> None:
         """Append the five coldest and hottest days, and all kept readings."""
-        self._store().run(loads.load_extremes, self._source("temperature_readings"))
+        thresholds = replace(TEMPERATURE_THRESHOLDS, name=self.args.thresholds_table)
+        calendar = replace(APPENDED_CALENDAR, name=self.args.calendar_table)
+        self._store().run(loads.load_extremes, self._source("temperature_readings"), thresholds, calendar)
 
     def temperature_reload(self) -> None:
         """Replace the whole temperature calendar."""
@@ -76,13 +80,29 @@ class Commands:
         self._store().run(loads.compact_calendar)
 
     def replicate(self) -> None:
-        """Upsert the five collections into their tables and print a report."""
+        """Upsert what changed in the five collections since their cursors, and print a report."""
+        args, given = self.args, dict(self.args.cursor)
+        if args.advance_cursors and not args.warehouse:
+            raise SystemExit("cursors are saved in a warehouse; with a database, pass them with --cursor")
         with self._store().transaction() as target:
-            if self.args.strict:
+            if args.strict:
                 validation.check_documents(target, self._source, strict=True)
-            report = replicate.replicate_and_report(target, self._source, dict(self.args.cursor))
+            if args.warehouse:
+                report = saved_cursors.replicate_from_saved_cursors(
+                    target, self._source, advance=args.advance_cursors, overrides=given
+                )
+            else:
+                report = replicate.replicate_and_report(target, self._source, given)
         report.show(truncate=False)
 
+    def saved_cursors(self) -> None:
+        """Print the cursors that replication starts from, after saving any that are given."""
+        store = self._store()
+        if self.args.set:
+            store.run(saved_cursors.save_cursors, dict(self.args.set))
+        for source, cursor in saved_cursors.saved_cursors(store).items():
+            print(f"{source}={cursor}")
+
     def extract_changes(self) -> None:
         """Store each collection's changes since its saved cursor, and advance the cursor."""
         self._store().run(cursors.extract_changes, self._source)
@@ -95,9 +115,18 @@ class Commands:
         """Rebuild the user activity mart."""
         self._store().run(activity.refresh_user_activity, self.args.count_each_session_once, self.args.strict)
 
+    def product_sales(self) -> None:
+        """Rebuild the daily sales mart."""
+        self._store().run(sales.refresh_product_sales)
+
+    def check_mart_inputs(self) -> None:
+        """Store what is wrong with the sessions and tickets that the marts read."""
+        self._store().run(input_check.check_mart_inputs, self.args.strict)
+
     def day(self) -> None:
         """Run all of a day's jobs that have not finished yet."""
-        run_day(self._store(), self._source, self.args.run_date, self.args.lookback_days)
+        store, args = self._store(), self.args
+        run_day(store, self._source, args.run_date, args.lookback_days, advance_cursors=args.advance_cursors)
 
     def stream(self) -> None:
         """Apply a stream job to the Parquet files that land in a folder."""
@@ -111,12 +140,22 @@ class Commands:
 
     def import_table(self) -> None:
         """Start a warehouse table from existing Parquet data, which must stay in place."""
-        self._store().run(WarehouseTransaction.copy_from, TABLES[self.args.table], self.args.path)
+        args = self.args
+        self._store().run(WarehouseTransaction.copy_from, TABLES[args.table], args.path, args.keep_layout)
 
     def export_table(self) -> None:
         """Write a table's current rows to a new folder of plain Parquet."""
         self._store().read(TABLES[self.args.table]).write.parquet(self.args.path)
 
+    def compact(self) -> None:
+        """Rewrite a table that many small changes have fragmented."""
+        self._store().run(WarehouseTransaction.compact, TABLES[self.args.table])
+
+    def list_retired(self) -> None:
+        """Print the snapshots, folders and files that are no longer used, for your expiry job to remove."""
+        for path in self._store().retired_paths():
+            print(path)
+
     def _store(self) -> Store:
         args = self.args
         if args.warehouse:
@@ -127,9 +166,7 @@ class Commands:
         args = self.args
         if name in STORE_COLLECTIONS and getattr(args, "store_uri", None):
             return read_live_collection(self.spark, args.store_uri, args.store_database, name)
-        if getattr(args, "any_shape", False):
-            return read_collection_export(self.spark, f"{args.inputs}/{name}", name, any_shape=True)
-        rows = read_source(self.spark, args.inputs, name)
+        rows = read_source(self.spark, args.inputs, name, split_csv=getattr(args, "split_csv", False))
         if name == "temperature_readings" and args.date_format:
             return readings.restate_dates(rows, args.date_format)
         return rows
@@ -157,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
         _option(flag, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
         for flag in ("--run-date", "--first-run", "--last-run")
     )
-    dates = _option("--date-format", help="the sensor dates' Spark pattern, unless they are day first")
+    advance = _option("--advance-cursors", action="store_true", help="move the saved cursors on")
     inputs = _option("--inputs", required=True, help="the folder that holds the sources")
     warehouse = _option("--warehouse", required=True, help="the warehouse folder")
     lookback = _option("--lookback-days", type=int, default=loads.DEFAULT_LOOKBACK_DAYS)
@@ -165,28 +202,35 @@ def _parser() -> argparse.ArgumentParser:
 
     command(Commands.pets, inputs, _any_target)
     command(Commands.nutrition, inputs, _any_target)
-    command(Commands.temperature_extremes, inputs, dates, _any_target)
-    command(Commands.temperature_reload, inputs, dates, _any_target)
-    command(Commands.temperature_recent_days, inputs, dates, _any_target, run_date, lookback)
-    command(Commands.temperature_backfill, inputs, dates, warehouse, first_run, last_run, lookback)
+    command(
+        Commands.temperature_extremes,
+        inputs,
+        _sensor_files,
+        _any_target,
+        _option("--thresholds-table", default=TEMPERATURE_THRESHOLDS.name),
+        _option("--calendar-table", default=APPENDED_CALENDAR.name),
+    )
+    command(Commands.temperature_reload, inputs, _sensor_files, _any_target)
+    command(Commands.temperature_recent_days, inputs, _sensor_files, _any_target, run_date, lookback)
+    command(Commands.temperature_backfill, inputs, _sensor_files, warehouse, first_run, last_run, lookback)
     command(Commands.temperature_deduplicate, warehouse)
     command(
         Commands.replicate,
         _collections,
         _any_target,
-        _pairs("--cursor", "SOURCE=TEXT", "take only documents after this; default 1970-01-01"),
+        _pairs("--cursor", "SOURCE=TEXT", "take only documents after this, not the saved cursor"),
         _option("--strict", action="store_true", help="fail on any invalid document"),
-        _option("--any-shape", action="store_true", help="copy exported nested fields whatever their shape"),
+        advance,
     )
+    command(Commands.saved_cursors, warehouse, _pairs("--set", "SOURCE=TEXT", "save this cursor"))
     command(Commands.extract_changes, _collections, warehouse)
     command(Commands.support_stats, _any_target)
-    command(
-        Commands.user_activity,
-        _any_target,
-        _option("--count-each-session-once", action="store_true"),
-        _option("--strict", action="store_true", help="fail on pages or actions that are not an array"),
-    )
-    command(Commands.day, inputs, dates, warehouse, run_date, lookback)
+    count_once = _option("--count-each-session-once", action="store_true")
+    arrays_only = _option("--strict", action="store_true", help="fail on pages or actions that are no array")
+    command(Commands.user_activity, _any_target, count_once, arrays_only)
+    command(Commands.product_sales, _any_target)
+    command(Commands.check_mart_inputs, _any_target, arrays_only)
+    command(Commands.day, inputs, _sensor_files, warehouse, run_date, lookback, advance)
     command(
         Commands.stream,
         _option("name", choices=STREAM_JOBS),
@@ -196,8 +240,11 @@ def _parser() -> argparse.ArgumentParser:
         _option("--max-files", type=int, help="the most files in one batch"),
     )
     command(Commands.report, _option("name", choices=REPORTS, metavar="QUERY"), path, inputs)
-    command(Commands.import_table, table, path, warehouse)
+    keep_layout = _option("--keep-layout", action="store_true", help="never change its columns or types")
+    command(Commands.import_table, table, path, warehouse, keep_layout)
     command(Commands.export_table, table, path, _any_target)
+    command(Commands.compact, table, warehouse)
+    command(Commands.list_retired, warehouse)
     return parser
 
 
@@ -221,6 +268,13 @@ def _any_target(parser: argparse.ArgumentParser) -> None:
     _pairs("--rename", "NAME=OTHER", "what a table or column is called in the database")(parser)
 
 
+def _sensor_files(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--date-format", help="the sensor dates' Spark pattern, unless they are day first")
+    parser.add_argument(
+        "--split-csv", action="store_true", help="read each file in parallel; no cell may hold a line break"
+    )
+
+
 def _collections(parser: argparse.ArgumentParser) -> None:
     origin = parser.add_mutually_exclusive_group(required=True)
     origin.add_argument("--inputs", help="the folder that holds the collections")

@@ -14,7 +14,7 @@ from millrace.plans.feeds.nutrition import check_nutrition_files, load_daily_val
 from millrace.plans.feeds.pets import load_pets
 from millrace.plans.marts.activity import refresh_user_activity
 from millrace.plans.marts.support import refresh_support_stats
-from millrace.plans.replication.replicate import replicate_all
+from millrace.plans.replication.saved_cursors import replicate_from_saved_cursors
 from millrace.plans.temperature.loads import DEFAULT_LOOKBACK_DAYS, load_extremes, load_recent_days
 from millrace.scratch import temporary_tables
 from millrace.session import concurrently
@@ -36,17 +36,29 @@ def finished_jobs(warehouse: Warehouse, run_date: date) -> list[str]:
     return [job for lane in LANES for job in lane if warehouse.mark(_mark(run_date, job))]
 
 
+def run_once(
+    warehouse: Warehouse, run_date: date, name: str, job: Callable[[WarehouseTransaction], object]
+) -> None:
+    """Run a job unless it has finished for this date, and publish that it has with its tables."""
+    if not warehouse.mark(_mark(run_date, name)):
+        with warehouse.transaction() as target:
+            job(target)
+            target.set_mark(_mark(run_date, name), True)
+
+
 def run_day(
     warehouse: Warehouse,
     sources: Sources,
     run_date: date,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     stop_before: Collection[str] = (),
+    advance_cursors: bool = False,
 ) -> None:
     """Run every job that has not finished for this date.
 
     A job is recorded as finished in the transaction that publishes its tables, so after a failure
     or a stop, running again appends nothing twice. A lane halts at any job in `stop_before`.
+    Replication starts from the saved cursors, and moves them on if `advance_cursors` is set.
     """
     nutrition = cache(lambda: check_nutrition_files(sources("nutrition_files")))
     records = cache(lambda: sources("temperature_readings"))
@@ -58,7 +70,9 @@ def run_day(
         "temperature_recent_days": lambda target: load_recent_days(
             target, records(), run_date, lookback_days
         ),
-        "replication": lambda target: replicate_all(target, sources),
+        "replication": lambda target: replicate_from_saved_cursors(
+            target, sources, run_date, advance_cursors
+        ),
         "support_stats": refresh_support_stats,
         "user_activity": refresh_user_activity,
     }
@@ -69,10 +83,7 @@ def run_day(
         for job in lane:
             if job in stop_before:
                 return
-            if not warehouse.mark(_mark(run_date, job)):
-                with warehouse.transaction() as target:
-                    jobs[job](target)
-                    target.set_mark(_mark(run_date, job), True)
+            run_once(warehouse, run_date, job, jobs[job])
 
     with temporary_tables():
         concurrently(warehouse.spark, *[partial(run_lane, lane) for lane in LANES])

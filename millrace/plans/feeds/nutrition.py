@@ -23,11 +23,12 @@ DAILY_VALUES_QUARANTINE = file_quarantine("daily_values")
 LOAD_ORDER = ("fetched_at", "file_id")
 
 
-def check_nutrition_files(files: DataFrame) -> DataFrame:
+def check_nutrition_files(files: DataFrame, with_foods: bool = True) -> DataFrame:
     """Parse every file once and name its first `problem`, if any; the loads start from this.
 
     The problem is 'malformed', or the part that is missing, repeated or not numeric:
-    'daily_values', 'food' or 'micros'. `body` is kept only for files that have one.
+    'daily_values', 'food' or 'micros'. `body` is kept only for files that have one. A job that needs
+    no foods can spare storing them; they are checked all the same.
     """
     parsed = with_parsed(spread(files), document=nutrition_document(F.col("body")))
     foods, daily_values = F.col("document.foods"), F.col("document.daily_values")
@@ -43,7 +44,7 @@ def check_nutrition_files(files: DataFrame) -> DataFrame:
     ).withColumns(
         {"food_count": F.array_size("foods"), "body": F.when(F.isnotnull("problem"), F.col("body"))}
     )
-    return materialize(checked)
+    return materialize(checked if with_foods else checked.drop("foods"))
 
 
 def _all_numeric(tags: Column) -> Column:
@@ -121,18 +122,49 @@ def numbered_foods(checked: DataFrame, last_id: int = 0) -> DataFrame:
             (F.col("offset") + food_no + last_id).alias("id"),
             "file_id",
             food_no.alias("food_no"),
-            F.nullif(food["name"], F.lit("")).alias("name"),
-            F.nullif(food["mfr"], F.lit("")).alias("manufacturer"),
-            food["serving"].cast("double").alias("serving_value"),
-            food["serving_units"].alias("serving_unit"),
-            *[food[name].cast("int").alias(name) for name in ("calories_total", "calories_fat")],
-            *[food[name].cast("double").alias(name) for name in NUTRIENTS],
+            *_label_columns(food),
             "food.vitamins",
             "food.minerals",
         )
     )
 
 
+def typed_documents(checked: DataFrame) -> DataFrame:
+    """Each file's `problem`, and as typed nested records whichever of its parts can be loaded."""
+
+    def amounts(tags: Column) -> Column:
+        return F.transform(
+            tags,
+            lambda entry: F.struct(
+                entry["tag"].alias("name"),
+                entry["text"].cast("double").alias("value"),
+                entry["units"].alias("unit"),
+            ),
+        )
+
+    def typed(food: Column) -> Column:
+        micros = [amounts(food[name]).alias(name) for name in ("vitamins", "minerals")]
+        return F.struct(*_label_columns(food), *micros)
+
+    return checked.select(
+        "file_id",
+        "problem",
+        F.when(_states_daily_values(), amounts(F.col("daily_values"))).alias("daily_values"),
+        F.when(F.isnull("problem"), F.transform("foods", typed)).alias("foods"),
+    )
+
+
+def _label_columns(food: Column) -> list[Column]:
+    return [
+        F.nullif(food["name"], F.lit("")).alias("name"),
+        F.nullif(food["mfr"], F.lit("")).alias("manufacturer"),
+        food["serving"].cast("double").alias("serving_value"),
+        food["serving_units"].alias("serving_unit"),
+        *[food[name].cast("int").alias(name) for name in ("calories_total", "calories_fat")],
+        *[food[name].cast("double").alias(name) for name in NUTRIENTS],
+    ]
+
+
 def nutrient_rows(foods: DataFrame) -> DataFrame:
     """The seven nutrient columns of `numbered_foods` as child rows."""
     return foods.withColumnRenamed("id", "food_id").unpivot(

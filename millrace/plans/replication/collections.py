@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,6 @@ from millrace.functions.json_text import json_always, json_if_present
 from millrace.functions.times import is_iso_time, iso_time_or_null
 from millrace.operators.projection import struct_type
 from millrace.operators.ranking import latest_per_key
-from millrace.sources.documents import FREE_FORM_FIELDS
 from millrace.sources.schemas import DOCUMENT_FIELDS
 from millrace.tables import (
     EVENT_LOGS,
@@ -75,25 +75,36 @@ class Collection:
             *[F.when(fails, f"{problem}:{name}") for name, problem, fails in self.checks()]
         )
 
+    def with_nested_as_json(self, documents: DataFrame) -> DataFrame:
+        """Turn typed nested values into JSON text, as those of any shape are already."""
+        typed = set(self.nested) - set(_text_columns(documents))
+        return documents.withColumns({name: json_if_present(F.col(name)) for name in typed})
+
     def table_rows(self, documents: DataFrame) -> DataFrame:
         """Convert times to UTC and nested values to JSON text; other columns pass through."""
+        texts = _text_columns(documents)
         times = {name: iso_time_or_null(F.col(name)) for name in self.times}
         nested = {
-            name: F.coalesce(name, F.lit("null"))
-            if name in FREE_FORM_FIELDS
-            else json_always(F.col(name))
+            name: F.coalesce(name, F.lit("null")) if name in texts else json_always(F.col(name))
             for name in self.nested
         }
         return documents.withColumns(times | nested)
 
     def quarantine_rows(self, judged: DataFrame) -> DataFrame:
-        """The documents that have a `reason`, kept whole as JSON so that they can be repaired."""
+        """The documents that have a `reason`, kept whole as JSON so that they can be repaired.
+
+        A nested value that came as JSON text stays that text, so not a character of it changes.
+        """
         fields = struct_type(DOCUMENT_FIELDS[self.source]).names
         return judged.where(F.isnotnull("reason")).select(
             "object_id", "reason", json_if_present(F.struct(*fields)).alias("document")
         )
 
 
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [name for name, data_type in rows.dtypes if data_type == "string"]
+
+
 SESSIONS = Collection(
     "session_docs",
     USER_SESSIONS,
@@ -143,3 +154,9 @@ REVIEWS = Collection(
 )
 
 COLLECTIONS = (SESSIONS, EVENTS, TICKETS, RECOMMENDATIONS, REVIEWS)
+
+
+def check_sources(names: Iterable[str]) -> None:
+    """Refuse a cursor under a misspelt name, which would otherwise be silently ignored."""
+    if unknown := set(names) - {collection.source for collection in COLLECTIONS}:
+        raise ValueError(f"cursors given for unknown collections: {sorted(unknown)}")

@@ -11,7 +11,7 @@ from millrace.functions.times import is_iso_time, iso_time_or_null, seconds_betw
 from millrace.operators.filters import after_cursor
 from millrace.operators.joins import lookup
 from millrace.operators.merge import union_all
-from millrace.operators.projection import with_parsed
+from millrace.operators.projection import struct_type, with_parsed
 from millrace.operators.quantiles import quantile, ranked_values
 from millrace.plans.replication.collections import COLLECTIONS, DEFAULT_CURSOR, Collection
 from millrace.session import concurrently
@@ -22,14 +22,23 @@ from millrace.tables import Table
 
 
 def cursor_mark(collection: Collection) -> str:
-    """The warehouse mark that holds the collection's cursor."""
+    """The warehouse mark that holds the cursor of the collection's extracts."""
     return f"cursor/{collection.source}"
 
 
 def changes_table(collection: Collection) -> Table:
-    """The extracted batches: whole documents, each with the cursor that its run saved."""
-    schema = f"{SOURCE_SCHEMAS[collection.source]}, versions bigint, next_cursor string"
-    return Table(f"{collection.source}_changes", schema)
+    """The extracted batches: documents with nested values as JSON, and the cursor their run saved."""
+    fields = [
+        f"{field.name} {'string' if field.name in collection.nested else field.dataType.simpleString()}"
+        for field in struct_type(SOURCE_SCHEMAS[collection.source])
+    ]
+    return Table(f"{collection.source}_changes", f"{', '.join(fields)}, versions bigint, next_cursor string")
+
+
+def advanced_cursor(collection: Collection, documents: DataFrame, cursor: str) -> str:
+    """The greatest of the cursor and the documents' valid times, rejected documents included."""
+    changes = after_cursor(documents, collection.cursor_fields, cursor)
+    return changes.agg(F.greatest(F.max(_greatest_valid_text(collection)), F.lit(cursor))).first()[0]
 
 
 def extract_changes(target: WarehouseTransaction, sources: Sources) -> None:
@@ -41,9 +50,8 @@ def extract_changes(target: WarehouseTransaction, sources: Sources) -> None:
     def extract(collection: Collection) -> None:
         cursor = target.mark(cursor_mark(collection), DEFAULT_CURSOR)
         changes = after_cursor(sources(collection.source), collection.cursor_fields, cursor)
-        reached = F.greatest(F.max(_greatest_valid_text(collection)), F.lit(cursor))
-        next_cursor = changes.agg(reached).first()[0]
-        batch = collection.newest(changes.where(F.isnotnull(collection.key)))
+        next_cursor = advanced_cursor(collection, changes, cursor)
+        batch = collection.with_nested_as_json(collection.newest(changes.where(F.isnotnull(collection.key))))
         target.append(changes_table(collection), batch.withColumn("next_cursor", F.lit(next_cursor)))
         target.set_mark(cursor_mark(collection), next_cursor)
 

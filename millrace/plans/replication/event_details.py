@@ -20,12 +20,15 @@ from millrace.tables import Table
 _LAYOUT_MARK = "layout/event_details"
 _EVENT_DETAILS = Table(
     "event_details",
-    "object_id string, event_id string, event_time timestamp_ntz, event_type string,"
-    " other_details string",
+    "object_id string, event_id string, event_time timestamp_ntz, event_type string, details string",
     key=("object_id",),
 )
 
 
+class TooManyFields(ValueError):
+    """The details hold more different fields than a table should have columns, as when ids are keys."""
+
+
 class DetailColumn(NamedTuple):
     name: str
     data_type: str
@@ -59,39 +62,32 @@ def event_details_table(state: Warehouse | WarehouseTransaction) -> Table:
     return _table(_stored_layout(state))
 
 
-def load_event_details(
-    target: WarehouseTransaction, events: DataFrame, max_columns: int = 200
-) -> None:
+def load_event_details(target: WarehouseTransaction, events: DataFrame, max_columns: int = 2_000) -> None:
     """Upsert one row per document, with a typed `detail_` column for each field of its details.
 
     The fields of a nested object get columns too. A new field adds a column without rewriting
     anything; a new type widens its column, from bigint to double or from any type to string.
-    Nothing is lost: details that are not an object, and the fields left over once `max_columns`
-    is reached, are kept as JSON in `other_details`.
+    Nothing is lost: `details` keeps the original text, and a widened column is derived from that
+    again, so its values do not depend on the run that brought them. A batch that would take the
+    table past `max_columns` fails the run.
     """
-    parsed = with_parsed(spread(events), fields=_leaves(json_or_null(F.col("details"), "variant")))
-    fields = materialize(parsed.withColumn("details", F.when(F.isnull("fields"), F.col("details"))))
+    timed = events.withColumn("event_time", iso_time_or_null(F.col("event_time")))
+    batch = materialize(_with_fields(by_name(timed, _EVENT_DETAILS.schema)))
     before = _stored_layout(target)
-    after = _grown_layout(before, fields, max_columns)
-    table = _table(after)
-
-    unplaced = F.map_filter("fields", lambda path, _: ~path.isin(*after))
-    other = F.coalesce("details", F.when(F.size(unplaced) > 0, F.to_json(unplaced)))
-    rows = fields.withColumns(
-        {
-            "event_time": iso_time_or_null(F.col("event_time")),
-            "other_details": other,
-            **{column.name: F.col("fields")[path] for path, column in after.items()},
-        }
-    )
+    after = _grown_layout(before, batch, max_columns)
+    columns = {column.name: F.col("fields")[path] for path, column in after.items()}
     if all(after[path] == column for path, column in before.items()):
-        target.upsert(table, rows)
+        target.upsert(_table(after), batch.withColumns(columns))
     else:
-        widened = by_name(target.read(_table(before)), table.schema)
-        target.overwrite(table, upsert(widened, by_name(rows, table.schema), table.key))
+        everything = upsert(_with_fields(target.read(_EVENT_DETAILS)), batch, _EVENT_DETAILS.key)
+        target.overwrite(_table(after), everything.withColumns(columns))
     target.set_mark(_LAYOUT_MARK, after)
 
 
+def _with_fields(rows: DataFrame) -> DataFrame:
+    return with_parsed(spread(rows), fields=_leaves(json_or_null(F.col("details"), "variant")))
+
+
 def _members(value: Column) -> Column:
     """The (key, value) pairs of a JSON object; null for any other value."""
     return F.map_entries(value.try_cast("map<string, variant>"))
@@ -120,7 +116,7 @@ def _leaves(details: Column) -> Column:
 def _grown_layout(
     layout: dict[str, DetailColumn], fields: DataFrame, max_columns: int
 ) -> dict[str, DetailColumn]:
-    """Widen the known columns to fit the batch, and give its most frequent new fields a column."""
+    """Widen the known columns to fit the batch, and give each of its new fields a column."""
     found = F.schema_of_variant("value")
     data_type = (
         F.when(found.isin("BIGINT", "BOOLEAN"), F.lower(found))
@@ -130,15 +126,17 @@ def _grown_layout(
     seen = (
         fields.select(F.explode("fields").alias("path", "value"))
         .groupBy("path")
-        .agg(F.collect_set(data_type).alias("types"), F.count("*").alias("documents"))
-        .orderBy(F.col("path").isin(*layout).desc(), F.desc("documents"), "path")
-        .take(max(max_columns, len(layout)))
+        .agg(F.collect_set(data_type).alias("types"))
+        .orderBy("path")
+        .take(max_columns + 1)
     )
+    if len({*layout, *[row.path for row in seen]}) > max_columns:
+        raise TooManyFields(f"the event details have more than max_columns={max_columns} fields")
     grown = dict(layout)
-    for path, types, _ in seen:
+    for path, types in seen:
         if path in grown:
             grown[path] = DetailColumn(grown[path].name, _widest({grown[path].data_type, *types}))
-        elif len(grown) < max_columns:
+        else:
             grown[path] = DetailColumn(_unused_name(path, grown), _widest(set(types)))
     return grown
 

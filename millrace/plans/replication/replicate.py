@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from millrace.functions.json_text import json_or_null
 from millrace.operators.filters import after_cursor
 from millrace.operators.merge import pair_by_key, union_all
-from millrace.plans.replication.collections import COLLECTIONS, DEFAULT_CURSOR, TICKETS, Collection
+from millrace.plans.replication.collections import (
+    COLLECTIONS,
+    DEFAULT_CURSOR,
+    TICKETS,
+    Collection,
+    check_sources,
+)
 from millrace.scratch import materialize
 from millrace.session import concurrently
 from millrace.sinks.transaction import Transaction
@@ -51,8 +57,7 @@ def replicate_all(
 ) -> list[DataFrame]:
     """Replicate all five collections, each from its own cursor, and return their winners."""
     cursors = cursors or {}
-    if unknown := set(cursors) - {collection.source for collection in COLLECTIONS}:
-        raise ValueError(f"cursors given for unknown collections: {sorted(unknown)}")
+    check_sources(cursors)
 
     def replicate_one(collection: Collection) -> DataFrame:
         cursor = cursors.get(collection.source, DEFAULT_CURSOR)

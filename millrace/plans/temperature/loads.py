@@ -15,13 +15,14 @@ from millrace.plans.temperature.readings import (
     clean_readings,
     extreme_days,
     kept_readings,
+    stored_kept_readings,
 )
 from millrace.scratch import materialize
 from millrace.session import concurrently
 from millrace.sinks.transaction import Transaction
 from millrace.sinks.warehouse import WarehouseTransaction
 from millrace.sources.sensor_csv import CSV_HEADER
-from millrace.tables import APPENDED_CALENDAR, TEMPERATURE_CALENDAR, TEMPERATURE_THRESHOLDS
+from millrace.tables import APPENDED_CALENDAR, TEMPERATURE_CALENDAR, TEMPERATURE_THRESHOLDS, Table
 
 DEFAULT_LOOKBACK_DAYS = 3
 
@@ -29,14 +30,19 @@ DEFAULT_LOOKBACK_DAYS = 3
 BACKFILLED_CALENDAR = TEMPERATURE_CALENDAR.extended("run_date date")
 
 
-def load_extremes(target: Transaction, records: DataFrame) -> None:
+def load_extremes(
+    target: Transaction,
+    records: DataFrame,
+    thresholds: Table = TEMPERATURE_THRESHOLDS,
+    calendar: Table = APPENDED_CALENDAR,
+) -> None:
     """Append the five coldest and five hottest days, and every kept reading, in the CSV's layout."""
     cells = list(CSV_HEADER.values())
-    kept = kept_readings(records).select(*cells, "line_no")
+    kept = stored_kept_readings(records, [*cells, "line_no"])
     concurrently(
         target.spark,
-        lambda: target.append_by_position(TEMPERATURE_THRESHOLDS, extreme_days(kept).select(cells)),
-        lambda: target.append_by_position(APPENDED_CALENDAR, kept.select(cells)),
+        lambda: target.append_by_position(thresholds, extreme_days(kept).select(cells)),
+        lambda: target.append_by_position(calendar, kept.select(cells)),
     )
 
 
@@ -47,7 +53,8 @@ def full_calendar(records: DataFrame) -> DataFrame:
 
 def reload_calendar(target: Transaction, records: DataFrame) -> None:
     """Replace the whole calendar."""
-    target.overwrite(TEMPERATURE_CALENDAR, full_calendar(records))
+    kept = stored_kept_readings(records, TEMPERATURE_CALENDAR.columns, DATE_AND_TEMP)
+    target.overwrite(TEMPERATURE_CALENDAR, kept)
 
 
 def load_recent_days(
@@ -60,7 +67,8 @@ def load_recent_days(
 
     The outlier bounds come from all dates, not only from the reloaded ones.
     """
-    recent = within_lookback(kept_readings(records), "noted_date", run_date, lookback_days)
+    kept = stored_kept_readings(records, TEMPERATURE_CALENDAR.columns)
+    recent = within_lookback(kept, "noted_date", run_date, lookback_days)
     target.replace_from(TEMPERATURE_CALENDAR, lookback_cutoff(run_date, lookback_days), recent)
 
 
@@ -101,14 +109,17 @@ def backfill_calendar(
 def compact_calendar(target: WarehouseTransaction) -> DataFrame:
     """Keep one copy of every calendar row, rewriting only the days that have repeats.
 
-    Returns the distinct rows with the number of `copies` that each had.
+    Returns the distinct rows with the number of `copies` that each had. Of any further stored column,
+    such as a backfill's `run_date`, the copies' greatest value stays.
     """
     table = TEMPERATURE_CALENDAR
-    counted = materialize(target.read(table).groupBy(table.columns).agg(F.count("*").alias("copies")))
+    stored = target.read_as_stored(table)
+    further = [F.max(name).alias(name) for name in stored.drop(*table.columns).columns]
+    counted = materialize(stored.groupBy(table.columns).agg(F.count("*").alias("copies"), *further))
     repeated_days = counted.where(F.col("copies") > 1).select("noted_date").distinct()
     days = {row.noted_date for row in repeated_days.collect()}
     if days:
         day = F.col("noted_date")
         rewritten = F.when(day.isNull(), None in days).otherwise(day.isin(*(days - {None})))
         target.replace_days(table, days, counted.where(rewritten))
-    return counted
+    return counted.select(*table.columns, "copies")

@@ -12,6 +12,7 @@ from millrace.functions.times import sensor_time_or_null, sensor_time_text, time
 from millrace.operators.projection import with_parsed
 from millrace.operators.quantiles import trim_to_band
 from millrace.operators.ranking import extreme_rows, top_per_group
+from millrace.scratch import materialize
 
 INDOOR, OUTDOOR = "In", "Out"
 
@@ -30,16 +31,13 @@ def restate_dates(records: DataFrame, pattern: str) -> DataFrame:
 def typed_readings(records: DataFrame) -> DataFrame:
     """Type the cells, with null for any that is missing or unreadable. No record is dropped.
 
-    `noted_at` is the time of the reading and `noted_date` becomes its day.
+    `noted_at` is the time of the reading and `noted_date` becomes its day. Every cell that is passed in
+    is read and parsed, so select the wanted ones first; only `noted_date` must be among them.
     """
-    typed = with_parsed(
-        records,
-        id=null_if_missing(F.col("id")),
-        room_id=null_if_missing(F.col("room_id")),
-        noted_at=sensor_time_or_null(F.col("noted_date")),
-        temp=plain_number_or_null(F.col("temp")),
-        out_in=null_if_missing(F.col("out_in")),
-    )
+    parsers = dict.fromkeys(("id", "room_id", "out_in"), null_if_missing) | {"temp": plain_number_or_null}
+    cells = {"noted_at": sensor_time_or_null(F.col("noted_date"))}
+    cells |= {name: parse(F.col(name)) for name, parse in parsers.items() if name in records.columns}
+    typed = with_parsed(records, **{name: cells[name] for name in (*ALL_CELLS, "out_in") if name in cells})
     return typed.withColumn("noted_date", F.to_date("noted_at"))
 
 
@@ -55,6 +53,13 @@ def kept_readings(records: DataFrame, required: Sequence[str] = ALL_CELLS) -> Da
     return trim_to_band(clean_readings(records, required), "temp")
 
 
+def stored_kept_readings(
+    records: DataFrame, columns: Sequence[str], required: Sequence[str] = ALL_CELLS
+) -> DataFrame:
+    """These columns of `kept_readings`, for a job that reads them several times but parses only once."""
+    return trim_to_band(materialize(clean_readings(records, required).select(*columns)), "temp")
+
+
 def daily_extremes(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each day's lowest ('min') and highest ('max') reading; the first in the file wins ties."""
     return extreme_rows(readings, [*keys, "noted_date"], "temp", "line_no")

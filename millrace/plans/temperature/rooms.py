@@ -75,7 +75,7 @@ def sensor_silences(records: DataFrame) -> DataFrame:
     Such a gap cannot lie within one day, so only each day's first and last time are ordered.
     """
     days = (
-        typed_readings(records)
+        typed_readings(records.select("room_id", "noted_date"))
         .dropna(subset=["room_id", "noted_at"])
         .groupBy("room_id", "noted_date")
         .agg(F.min("noted_at").alias("silent_until"), F.max("noted_at").alias("last_at"))

@@ -20,7 +20,8 @@ def daily_run_with_restart(
     """Run a day's jobs, stopping midway and starting again, and count what each table holds."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(TEMPERATURE_CALENDAR, *STORED_TABLES)
-    run_day(warehouse, data.source, run_date, stop_before={"temperature_recent_days", "support_stats"})
+    midway = {"temperature_recent_days", "support_stats"}
+    run_day(warehouse, data.whole_source, run_date, stop_before=midway)
     restarted = Warehouse(spark, warehouse.root.path)
-    run_day(restarted, data.source, run_date)
+    run_day(restarted, data.whole_source, run_date)
     return table_totals(restarted)

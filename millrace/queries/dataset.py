@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.plans.replication.collections import DEFAULT_CURSOR, Collection
+from millrace.plans.replication.replicate import replicate
 from millrace.scratch import scratch_folder
 from millrace.session import configure
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.inputs import read_source
 from millrace.tables import Table
 
+# A table that starts empty is filled by a run at the start of this day and then by a current one.
+FIRST_RUN = date(2026, 3, 1)
+
 
 class Dataset:
     """The sources in `folder`, and the warehouse tables saved there as `<name>.parquet`."""
@@ -19,6 +27,11 @@ class Dataset:
         self.folder = str(folder)
 
     def source(self, name: str) -> DataFrame:
+        """A source with its declared columns, as reports need it."""
+        return read_source(self.spark, self.folder, name, declared_shapes=True)
+
+    def whole_source(self, name: str) -> DataFrame:
+        """A source as the loads copy it: an export's nested values keep whatever shape they have."""
         return read_source(self.spark, self.folder, name)
 
     def table(self, table: Table) -> DataFrame:
@@ -33,5 +46,12 @@ class Dataset:
                     target.copy_from(table, self._path(table))
         return warehouse
 
+    def replicated_twice(self, collection: Collection, cursor: str = DEFAULT_CURSOR) -> Warehouse:
+        """A new warehouse in which a run at `FIRST_RUN` and a current one have filled an empty table."""
+        warehouse, documents = self.warehouse(), self.whole_source(collection.source)
+        for visible in (documents.where(F.col("inserted_at") < FIRST_RUN), documents):
+            warehouse.run(replicate, collection, visible, cursor)
+        return warehouse
+
     def _path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"

@@ -35,7 +35,7 @@ def landed_files_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def nutrition_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unusable nutrition documents and return every file's verdict."""
     data = Dataset(spark, data_dir)
-    checked = _checked(data)
+    checked = _checked(data, with_foods=False)
     data.warehouse().run(nutrition.quarantine_nutrition_files, checked)
     return checked.select("file_id", "problem", "food_count")
 
@@ -44,7 +44,7 @@ def nutrition_daily_values_load(spark: SparkSession, data_dir: str) -> DataFrame
     """Upsert the recommended daily values into an empty table and return it."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
-    warehouse.run(nutrition.load_daily_values, _checked(data))
+    warehouse.run(nutrition.load_daily_values, _checked(data, with_foods=False))
     return warehouse.read(DAILY_VALUES).select("nutrient", "value", "unit")
 
 
@@ -81,8 +81,8 @@ def food_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return food_reports.revision_history(foods, nutrition.nutrient_rows(foods))
 
 
-def _checked(data: Dataset) -> DataFrame:
-    return nutrition.check_nutrition_files(data.source("nutrition_files"))
+def _checked(data: Dataset, with_foods: bool = True) -> DataFrame:
+    return nutrition.check_nutrition_files(data.source("nutrition_files"), with_foods)
 
 
 def _loaded_foods(data: Dataset) -> Warehouse:

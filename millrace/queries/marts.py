@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import join_on
-from millrace.plans.marts import activity, browsing, events, reviews, sessions, support, users
+from millrace.plans.marts import (
+    activity,
+    browsing,
+    events,
+    input_check,
+    reviews,
+    sales,
+    sessions,
+    support,
+    users,
+)
+from millrace.plans.replication.collections import EVENTS
 from millrace.queries.dataset import Dataset
 from millrace.tables import (
     MODERATION_QUEUE,
@@ -48,7 +59,7 @@ def user_activity_incremental(
     warehouse = data.warehouse(USER_SESSIONS)
     warehouse.run(activity.refresh_user_activity)
     affected = warehouse.run(
-        activity.replicate_sessions_into_mart, data.source("session_docs"), cursor
+        activity.replicate_sessions_into_mart, data.whole_source("session_docs"), cursor
     )
     flagged = affected.withColumn("refreshed", F.lit(True))
     return join_on(warehouse.read(USER_ACTIVITY), flagged, ["user_id"], "left").fillna(False)
@@ -164,3 +175,17 @@ def product_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def moderation_flag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes and waiting work per moderation flag."""
     return reviews.flag_stats(Dataset(spark, data_dir).table(MODERATION_QUEUE))
+
+
+def product_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replicate the event log, rebuild the sales mart from it, and return the mart."""
+    warehouse = Dataset(spark, data_dir).replicated_twice(EVENTS)
+    warehouse.run(sales.refresh_product_sales)
+    return warehouse.read(sales.PRODUCT_SALES)
+
+
+def mart_input_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Store and return what is wrong with the stored sessions and tickets that the marts read."""
+    warehouse = Dataset(spark, data_dir).warehouse(USER_SESSIONS, SUPPORT_TICKETS)
+    warehouse.run(input_check.check_mart_inputs, strict)
+    return warehouse.read(input_check.MART_INPUT_FINDINGS)

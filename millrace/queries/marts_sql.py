@@ -1,6 +1,6 @@
 """The mart queries in DuckDB SQL."""
 
-from millrace.queries.replication_sql import newest, sessions_upserted, sound
+from millrace.queries.replication_sql import REPLICATED_EVENTS, newest, sessions_upserted, sound
 from millrace.queries.shared_sql import (
     elements,
     elements_or_null,
@@ -11,6 +11,7 @@ from millrace.queries.shared_sql import (
     string_at,
     string_of,
     utc,
+    value_at,
 )
 
 _SESSION_SECONDS = seconds("start_time", "end_time")
@@ -273,3 +274,39 @@ FROM moderation_queue LEFT JOIN (
     SELECT review_id, unnest(list_distinct({elements("flags")})) AS flag FROM moderation_queue
 ) USING (review_id) GROUP BY flag
 """
+
+DAILY_PRODUCT_SALES = rf"""
+WITH purchases AS (
+    SELECT event_time::DATE AS sale_day, {string_at("details", "product_id")} AS product_id,
+        {string_at("details", "user_id")} AS buyer, {value_at("details", "amount")} AS given
+    FROM ({REPLICATED_EVENTS}) WHERE event_type = 'purchase'
+), priced AS (
+    SELECT *, CASE WHEN json_type(given) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            OR regexp_full_match({string_of("given")}, '[+-]?\d+(\.\d+)?')
+        THEN try_cast(json_extract_string(given, '$') AS DOUBLE) END AS amount
+    FROM purchases
+)
+SELECT sale_day, product_id, count(*) AS purchases,
+    count(*) FILTER (isfinite(amount) IS NOT TRUE) AS unpriced, count(DISTINCT buyer) AS buyers,
+    sum(amount) FILTER (isfinite(amount)) AS revenue
+FROM priced GROUP BY ALL
+"""
+
+_ARRAY_FINDINGS = [
+    f"""SELECT 'user_sessions' AS table_name, session_id AS row_key, '{name}' AS field,
+        CASE coalesce(json_type({parsed(name)}), 'broken')
+            WHEN 'broken' THEN 'broken_json' WHEN 'NULL' THEN 'json_null' ELSE 'not_array' END AS problem,
+        {name} AS raw_value
+    FROM user_sessions WHERE {name} IS NOT NULL AND json_type({parsed(name)}) IS DISTINCT FROM 'ARRAY'"""
+    for name in ("pages_visited", "actions")
+]
+_DURATION_FINDINGS = [
+    f"""SELECT '{table}', {key}, 'duration', if({end} < {start}, 'negative', 'missing_time'), NULL
+    FROM {table} WHERE ({end} >= {start}) IS NOT TRUE"""
+    for table, key, start, end in [
+        ("user_sessions", "session_id", "start_time", "end_time"),
+        ("support_tickets", "ticket_id", "created_at", "updated_at"),
+    ]
+]
+
+MART_INPUT_FINDINGS = " UNION ALL ".join(_ARRAY_FINDINGS + _DURATION_FINDINGS)

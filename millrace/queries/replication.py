@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.merge import union_all
-from millrace.plans.replication import cursors, event_details, replicate, validation
+from millrace.plans.daily_run import run_once
+from millrace.plans.replication import cursors, event_details, replicate, saved_cursors, validation
 from millrace.plans.replication.collections import (
     COLLECTIONS,
     DEFAULT_CURSOR,
@@ -20,7 +22,7 @@ from millrace.plans.replication.collections import (
     TICKETS,
     Collection,
 )
-from millrace.queries.dataset import Dataset
+from millrace.queries.dataset import FIRST_RUN, Dataset
 from millrace.scratch import scratch_folder
 from millrace.sinks.exports import write_sorted_export
 from millrace.sources.file_order import read_sorted_export
@@ -30,8 +32,7 @@ from millrace.tables import MODERATION_QUEUE, SUPPORT_TICKETS, USER_SESSIONS
 # The replicated tables that earlier runs left in the folder; the other two start empty.
 STORED_TABLES = (USER_SESSIONS, SUPPORT_TICKETS, MODERATION_QUEUE)
 
-# A table that starts empty is filled by a run at the start of this day and then by a current one.
-FIRST_RUN = date(2026, 3, 1)
+DAILY_RUNS = (date(2026, 3, 29), date(2026, 3, 30), date(2026, 3, 31))
 
 
 def replicate_user_sessions(
@@ -59,14 +60,14 @@ def replicate_event_logs(
     spark: SparkSession, data_dir: str, cursor: str = DEFAULT_CURSOR
 ) -> DataFrame:
     """The event table after two replication runs."""
-    return _replicated_twice(Dataset(spark, data_dir), EVENTS, cursor)
+    return Dataset(spark, data_dir).replicated_twice(EVENTS, cursor).read(EVENTS.table)
 
 
 def replicate_user_recommendations(
     spark: SparkSession, data_dir: str, cursor: str = DEFAULT_CURSOR
 ) -> DataFrame:
     """The recommendation table after two replication runs."""
-    return _replicated_twice(Dataset(spark, data_dir), RECOMMENDATIONS, cursor)
+    return Dataset(spark, data_dir).replicated_twice(RECOMMENDATIONS, cursor).read(RECOMMENDATIONS.table)
 
 
 def replicate_all_collections(
@@ -74,7 +75,27 @@ def replicate_all_collections(
 ) -> DataFrame:
     """Replicate all five collections in one transaction and return the report per table."""
     data = Dataset(spark, data_dir)
-    return data.warehouse(*STORED_TABLES).run(replicate.replicate_and_report, data.source, since)
+    return data.warehouse(*STORED_TABLES).run(replicate.replicate_and_report, data.whole_source, since)
+
+
+def replicate_with_stored_cursors(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = DAILY_RUNS
+) -> DataFrame:
+    """The reports of daily replication runs that advance saved cursors.
+
+    Each run sees the documents that had arrived by the end of its day, and the last one sees all.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse(*STORED_TABLES)
+
+    def arrived(run_date: date, name: str) -> DataFrame:
+        documents, next_day = data.whole_source(name), run_date + timedelta(days=1)
+        return documents if run_date == run_dates[-1] else documents.where(F.col("inserted_at") < next_day)
+
+    for run_date in run_dates:
+        job = partial(saved_cursors.replicate_from_saved_cursors, run_date=run_date, advance=True)
+        run_once(warehouse, run_date, "replication", partial(job, sources=partial(arrived, run_date)))
+    return warehouse.read(saved_cursors.REPLICATION_RUNS)
 
 
 def ticket_upsert_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +110,7 @@ def replication_document_check(
     """Store and return every absent required field and invalid time in the collections."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
-    warehouse.run(validation.check_documents, data.source, strict)
+    warehouse.run(validation.check_documents, data.whole_source, strict)
     return warehouse.read(validation.DOCUMENT_FINDINGS)
 
 
@@ -100,7 +121,7 @@ def incremental_extract(spark: SparkSession, data_dir: str, cursor: str = "2026-
     with warehouse.transaction() as target:
         for collection in COLLECTIONS:
             target.set_mark(cursors.cursor_mark(collection), cursor)
-    warehouse.run(cursors.extract_changes, data.source)
+    warehouse.run(cursors.extract_changes, data.whole_source)
     return union_all(
         warehouse.read(cursors.changes_table(collection)).select(
             F.lit(collection.source).alias("source"),
@@ -150,12 +171,5 @@ def event_details_evolving_table(spark: SparkSession, data_dir: str) -> DataFram
 
 def _replicated_into_stored(data: Dataset, collection: Collection, cursor: str) -> DataFrame:
     warehouse = data.warehouse(collection.table)
-    warehouse.run(replicate.replicate, collection, data.source(collection.source), cursor)
-    return warehouse.read(collection.table)
-
-
-def _replicated_twice(data: Dataset, collection: Collection, cursor: str) -> DataFrame:
-    warehouse, documents = data.warehouse(), data.source(collection.source)
-    for visible in (documents.where(F.col("inserted_at") < FIRST_RUN), documents):
-        warehouse.run(replicate.replicate, collection, visible, cursor)
+    warehouse.run(replicate.replicate, collection, data.whole_source(collection.source), cursor)
     return warehouse.read(collection.table)

@@ -136,15 +136,49 @@ def _report(source: str, table: str, stored_keys: str) -> str:
     )"""
 
 
-REPLICATION_REPORT = " UNION ALL ".join(
-    [
-        _report("session_docs", "user_sessions", "SELECT session_id FROM user_sessions"),
-        _report("event_docs", "event_logs", "SELECT '' WHERE false"),
-        _report("ticket_docs", "support_tickets", "SELECT ticket_id FROM support_tickets"),
-        _report("recommendation_docs", "user_recommendations", "SELECT '' WHERE false"),
-        _report("review_docs", "moderation_queue", "SELECT review_id FROM moderation_queue"),
-    ]
-)
+# Each source, its table, and the keys that the table starts with.
+_TARGETS = [
+    ("session_docs", "user_sessions", "SELECT session_id FROM user_sessions"),
+    ("event_docs", "event_logs", "SELECT '' WHERE false"),
+    ("ticket_docs", "support_tickets", "SELECT ticket_id FROM support_tickets"),
+    ("recommendation_docs", "user_recommendations", "SELECT '' WHERE false"),
+    ("review_docs", "moderation_queue", "SELECT review_id FROM moderation_queue"),
+]
+
+REPLICATION_REPORT = " UNION ALL ".join(_report(*target) for target in _TARGETS)
+
+
+def _daily_reports(source: str, table: str, stored_keys: str) -> str:
+    key = _FIELDS[source][0]
+    return f"""(
+    WITH runs(run_date, visible_until) AS (
+        VALUES (DATE '2026-03-29', TIMESTAMP '2026-03-30'), (DATE '2026-03-30', TIMESTAMP '2026-03-31'),
+            (DATE '2026-03-31', TIMESTAMP 'infinity')
+    ), reached AS (
+        SELECT run_date, visible_until, greatest('1970-01-01', {_greatest_valid(source)}) AS cursor_after
+        FROM runs LEFT JOIN {source} ON inserted_at < visible_until GROUP BY ALL
+    ), cursors AS (
+        SELECT *, lag(cursor_after, 1, '1970-01-01') OVER (ORDER BY run_date) AS cursor_before FROM reached
+    ), winners AS (
+        SELECT run_date, {key}, {sound(source)} AS ok, count(*) OVER versions_of_key AS versions
+        FROM cursors JOIN {source} ON inserted_at < visible_until AND {_after(source, "cursor_before")}
+        WINDOW versions_of_key AS (PARTITION BY run_date, {key})
+        QUALIFY 1 = row_number() OVER (
+            versions_of_key ORDER BY {_FIELDS[source][1]} DESC NULLS LAST, object_id DESC)
+    ), judged AS (
+        SELECT *, {key} IN ({stored_keys})
+            OR run_date > min(run_date) FILTER (ok) OVER (PARTITION BY {key}) AS known
+        FROM winners
+    )
+    SELECT run_date, '{table}' AS table_name, cursor_before, cursor_after,
+        coalesce(sum(versions), 0)::BIGINT AS extracted, coalesce(sum(versions - 1), 0)::BIGINT AS superseded,
+        count(*) FILTER (NOT ok) AS rejected, count(*) FILTER (ok AND NOT known) AS inserted,
+        count(*) FILTER (ok AND known) AS updated,
+        sum(inserted) OVER (ORDER BY run_date)::BIGINT + (SELECT count(*) FROM ({stored_keys})) AS rows_after
+    FROM cursors LEFT JOIN judged USING (run_date) GROUP BY run_date, cursor_before, cursor_after)"""
+
+
+DAILY_REPLICATION_REPORTS = " UNION ALL ".join(_daily_reports(*target) for target in _TARGETS)
 
 
 def _json_leaves(text: str) -> str:

@@ -50,10 +50,14 @@ def string_of(value: str) -> str:
     return f"(CASE WHEN json_type({value}) = 'VARCHAR' THEN json_extract_string({value}, '$') END)"
 
 
-def string_at(text: str, key: str) -> str:
-    """The string under a top-level key. A path would find a repeated key's first value, not its last."""
+def value_at(text: str, key: str) -> str:
+    """The value under a top-level key. A path would find a repeated key's first value, not its last."""
     values, keys = f"json_extract({parsed(text)}, '$.*')", f"json_keys({parsed(text)})"
-    return string_of(f"{values}[-list_position(list_reverse({keys}), '{key}')]")
+    return f"{values}[-list_position(list_reverse({keys}), '{key}')]"
+
+
+def string_at(text: str, key: str) -> str:
+    return string_of(value_at(text, key))
 
 
 def as_json(value: str) -> str:

@@ -5,6 +5,8 @@ Use them to look at what a job sees halfway, or as short examples of the operato
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from millrace.plans.temperature import loads, readings
 from millrace.queries.dataset import Dataset
 from millrace.queries.temperature import RUN_DATE
 from millrace.sinks.warehouse import WarehouseTransaction as Write
-from millrace.sources.nutrition_xml import NUTRIENTS, nutrition_document
+from millrace.sources.nutrition_xml import NUTRIENTS
 from millrace.sources.sensor_csv import CSV_HEADER
 from millrace.tables import (
     APPENDED_CALENDAR,
@@ -50,9 +52,8 @@ def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each XML document's nested record, before any typing, shown as JSON."""
-    record = F.to_json(nutrition_document(F.col("body"))).alias("record")
-    return scan_raw_documents(spark, data_dir).select("file_id", record)
+    """Each XML document's verdict, with its daily values and foods as typed nested records."""
+    return nutrition.typed_documents(_checked(spark, data_dir))
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,15 +98,12 @@ def replace_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sessions merged with those after the cursor, overwriting whole rows."""
-    data = Dataset(spark, data_dir)
-    return merge.upsert(data.table(USER_SESSIONS), _batch(data, SESSIONS), USER_SESSIONS.key)
+    return _upserted(Dataset(spark, data_dir), SESSIONS)
 
 
 def upsert_some_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tickets merged with those after the cursor, keeping user and creation time."""
-    data = Dataset(spark, data_dir)
-    stored, batch = data.table(SUPPORT_TICKETS), _batch(data, TICKETS)
-    return merge.upsert(stored, batch, SUPPORT_TICKETS.key, keep=TICKETS.insert_only)
+    return _upserted(Dataset(spark, data_dir), TICKETS)
 
 
 def load_parent_child(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,12 +149,12 @@ def optional_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).source(SESSIONS.source).select("object_id", "device.*")
 
 
-def required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of the session batch, read so that a null among them would fail the job."""
-    batch = _batch(Dataset(spark, data_dir), SESSIONS)
-    return batch.select(
-        [text.required(F.col(name), f"{name} is absent").alias(name) for name in SESSIONS.required]
-    )
+def required_fields(
+    spark: SparkSession, data_dir: str, required: Sequence[str] = ("object_id", "inserted_at")
+) -> DataFrame:
+    """The ids of every session document; one that lacks a `required` field fails the query."""
+    documents = projection.with_required(Dataset(spark, data_dir).source(SESSIONS.source), required)
+    return documents.select("object_id", "session_id", "user_id", "inserted_at")
 
 
 def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,9 +203,9 @@ def filter_after_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_any_after_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticket documents created or updated after the cursor."""
-    documents = Dataset(spark, data_dir).source(TICKETS.source).drop("messages")
-    return filters.after_cursor(documents, TICKETS.cursor_fields, CURSOR)
+    """Ticket documents created or updated after the cursor, with their threads as JSON."""
+    documents = Dataset(spark, data_dir).source(TICKETS.source)
+    return TICKETS.with_nested_as_json(filters.after_cursor(documents, TICKETS.cursor_fields, CURSOR))
 
 
 # Reshaping
@@ -322,7 +320,7 @@ def group_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's weighted seconds; null if no session of theirs has both times."""
-    return activity.user_activity(_sessions(spark, data_dir)).select("user_id", "total_seconds")
+    return activity.weighted_seconds(_sessions(spark, data_dir))
 
 
 def group_distinct_array(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,12 +373,12 @@ def parse_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamp_or_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's day-first time, null if it is not a real one."""
-    return readings.typed_readings(_records(spark, data_dir)).select("line_no", "noted_at")
+    return _reading_times(spark, data_dir).select("line_no", "noted_at")
 
 
 def truncate_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's day."""
-    return readings.typed_readings(_records(spark, data_dir)).select("line_no", "noted_date")
+    return _reading_times(spark, data_dir).select("line_no", "noted_date")
 
 
 def subtract_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,6 +414,10 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).source("temperature_readings")
 
 
+def _reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.typed_readings(_records(spark, data_dir).select("line_no", "noted_date"))
+
+
 def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).table(USER_SESSIONS)
 
@@ -435,3 +437,9 @@ def _foods(spark: SparkSession, data_dir: str) -> DataFrame:
 def _batch(data: Dataset, collection: Collection) -> DataFrame:
     accepted = judged_winners(collection, data.source(collection.source), CURSOR).where("reason is null")
     return collection.table_rows(accepted).select(collection.table.columns)
+
+
+def _upserted(data: Dataset, collection: Collection) -> DataFrame:
+    warehouse = data.warehouse(collection.table)
+    warehouse.run(Write.upsert, collection.table, _batch(data, collection), keep=collection.insert_only)
+    return warehouse.read(collection.table)

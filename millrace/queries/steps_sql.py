@@ -58,7 +58,7 @@ EVENT_FIELDS = "SELECT event_id, event_time, event_type, details FROM event_docs
 
 DEVICES = "SELECT object_id, device.* FROM session_docs"
 
-SESSION_BATCH_KEYS = f"SELECT session_id, user_id FROM {_SESSION_BATCH}"
+SESSION_DOCUMENT_IDS = "SELECT object_id, session_id, user_id, inserted_at FROM session_docs"
 
 OPENING_MESSAGES = "SELECT unnest(messages[1]) FROM ticket_docs WHERE messages[1] IS NOT NULL"
 
@@ -74,7 +74,9 @@ RECENT_READINGS = f"{CLEAN_READINGS} WHERE noted_date >= '2026-03-26'"
 
 CHANGED_EVENTS = "FROM event_docs WHERE event_time > '2026-03-01'"
 
-CHANGED_TICKETS = f"SELECT * EXCLUDE (messages) FROM ticket_docs WHERE {_TICKET_CHANGED}"
+CHANGED_TICKETS = f"""
+SELECT * REPLACE (to_json(messages)::VARCHAR AS messages) FROM ticket_docs WHERE {_TICKET_CHANGED}
+"""
 
 PET_ROWS = feeds_sql.PET_ROWS
 

@@ -10,8 +10,10 @@ from millrace.plans.daily_run import LANES, finished_jobs, run_day, table_totals
 from millrace.queries import daily, feeds_sql, marts_sql, replication_sql, streams_sql, temperature_sql
 from millrace.queries.dataset import Dataset
 from millrace.queries.replication import STORED_TABLES
-from millrace.tables import DAILY_TABLES, PETS, SUPPORT_STATS, TEMPERATURE_CALENDAR
-from tests.helpers import assert_same_rows, run_sql
+from millrace.session import session_settings
+from millrace.sources.schemas import DOCUMENT_FIELDS
+from millrace.tables import DAILY_TABLES, EVENT_LOGS, PETS, SUPPORT_STATS, TEMPERATURE_CALENDAR
+from tests.helpers import assert_same_rows, rows_of, run_sql
 
 RUN_DATE = date(2026, 3, 29)
 STARTING_TABLES = (TEMPERATURE_CALENDAR, *STORED_TABLES)
@@ -48,7 +50,6 @@ def test_an_empty_day_still_reports_every_table(spark, empty_dir):
     assert_same_rows(daily.daily_run_with_restart(spark, empty_dir), expected)
 
 
-@pytest.mark.thorough
 def test_a_failed_run_resumes_without_appending_twice(spark, unbroken, sample_dir):
     data = Dataset(spark, sample_dir)
     warehouse = data.warehouse(*STARTING_TABLES)
@@ -61,7 +62,7 @@ def test_a_failed_run_resumes_without_appending_twice(spark, unbroken, sample_di
     with pytest.raises(OSError):
         run_day(warehouse, without_reviews, RUN_DATE)
     assert finished_jobs(warehouse, RUN_DATE) == [job for lane in LANES[:-1] for job in lane]
-    assert warehouse.files(SUPPORT_STATS) == []
+    assert warehouse.read(SUPPORT_STATS).isEmpty()
 
     run_day(warehouse, data.source, RUN_DATE)
     for table in DAILY_TABLES:
@@ -98,3 +99,28 @@ def test_the_stream_and_report_commands(spark, warehouse, sample_dir, tmp_path):
 
     cli.main(["report", "moderation_flag_stats", f"{tmp_path}/flags", "--inputs", sample_dir])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/flags"), run_sql(sample_dir, marts_sql.FLAG_STATS)[1])
+
+
+def test_a_day_on_raw_files_splits_the_csv_and_follows_the_saved_cursors(spark, warehouse, tmp_path, capsys):
+    def run(*arguments):
+        cli.main([*arguments, "--warehouse", warehouse.root.path])
+        return capsys.readouterr().out
+
+    # These raw files are made up for the test.
+    event = '{{"_id":{{"$oid":"0{0}"}},"event_id":"e{0}","timestamp":"2026-03-0{0}T00:00:00","details":1.0}}'
+    records = [f"r{number},A,29-03-2026 08:00,20,In" for number in range(300)]
+    contents = dict.fromkeys([*DOCUMENT_FIELDS, "pet_files", "nutrition_files"], "") | {
+        "event_docs": "\n".join(map(event.format, (1, 3))),
+        "temperature_readings": "\n".join(["id,room_id/id,noted_date,temp,out/in", *records]),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "1.txt").write_text(content)
+
+    run("saved-cursors", "--set", "event_docs=2026-03-02")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4_000}):
+        run("day", "--run-date", "2026-03-29", "--inputs", str(tmp_path), "--split-csv", "--advance-cursors")
+    assert rows_of(warehouse.read(EVENT_LOGS).select("event_id", "details")) == [("e3", "1.0")]
+    assert warehouse.read(TEMPERATURE_CALENDAR).distinct().count() == 300
+    assert "event_docs=2026-03-03T00:00:00" in run("saved-cursors")
+    assert "snapshots/000000000001.json" in run("list-retired")

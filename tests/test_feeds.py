@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.plans.feeds import nutrition, pets
+from millrace.plans.feeds.all_feeds import load_all_feeds
 from millrace.queries import feeds, steps, streams
 from millrace.sources.inputs import read_source
 from millrace.sources.nutrition_xml import NUTRIENTS
@@ -151,6 +152,22 @@ def test_each_defect_is_named(spark):
     assert [(*edit[:2], problem) for edit, problem in zip(NUTRITION_EDITS, problems)] == NUTRITION_EDITS
 
 
+def test_undecodable_and_crafted_files_are_quarantined(spark, warehouse, tmp_path):
+    contents = {
+        "nutrition_files/1.xml": NUTRITION.encode(),
+        "nutrition_files/2.xml": NUTRITION.replace("<name>", "<name>é").encode("latin-1", "replace"),
+        "pet_files/1.json": b'{"pets":[{"name":"x"}]},null]}<html>',
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    checked = nutrition.check_nutrition_files(read_source(spark, str(tmp_path), "nutrition_files"))
+    warehouse.run(load_all_feeds, read_source(spark, str(tmp_path), "pet_files"), checked)
+    rejected = warehouse.read(nutrition.NUTRITION_QUARANTINE).selectExpr("reason", "binary(body)")
+    assert rows_of(rejected) == [("malformed", contents["nutrition_files/2.xml"])]
+    assert [warehouse.read(table).count() for table in (FOODS, PETS, pets.PETS_QUARANTINE)] == [2, 0, 1]
+
+
 def test_a_second_nutrition_run_adds_foods_under_new_ids(spark, store):
     bad_micros = NUTRITION.replace(">2000<", ">2300<").replace("<k>6</k>", "", 1)
     checked = nutrition.check_nutrition_files(files(spark, NUTRITION, bad_micros, "<nutrition>"))
@@ -253,10 +270,10 @@ def test_the_single_steps_of_the_nutrition_load(spark, awkward_dir):
         run(steps.load_parent_child),
         [(food_id, feed.foods[food_id - 1][1], *rest) for food_id, *rest in feed.nutrients],
     )
-    assert_same_rows(
-        [(n, record and len(json.loads(record)["foods"])) for n, record in run(steps.scan_xml).collect()],
-        [(file_id, food_count) for file_id, _, food_count in feed.verdicts],
-    )
+    documents = run(steps.scan_xml)
+    assert_same_rows(documents.select("file_id", "problem"), [verdict[:2] for verdict in feed.verdicts])
+    labels = documents.select(F.inline("foods")).select(FOODS.columns[1:7])
+    assert_same_rows(labels, [food[1:7] for food in feed.foods])
     assert {n: json.loads(record) for n, record in run(steps.build_nested_record).collect()} == {
         n: {"name": name, "manufacturer": maker, "nutrients": dict(zip(NUTRIENTS, feed.amounts[n]))}
         for n, name, maker, *_ in feed.foods

@@ -8,10 +8,10 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.plans.marts import activity, browsing, sessions, support
+from millrace.plans.marts import activity, browsing, input_check, sales, sessions, support
 from millrace.queries import marts
 from millrace.queries.shared_sql import elements, seconds, utc
-from millrace.tables import USER_ACTIVITY, USER_SESSIONS
+from millrace.tables import EVENT_LOGS, USER_ACTIVITY, USER_SESSIONS
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql
 
@@ -77,6 +77,33 @@ def test_a_user_who_loses_their_only_session_leaves_the_mart(spark, warehouse, e
         assert_same_rows(warehouse.read(USER_ACTIVITY), [*untouched, ("u3", 1, None, ["help"], [None])])
 
 
+def test_amounts_may_be_numbers_or_plain_text(spark):
+    amounts = ["2", "-0.5", "1e1", '"+3.25"', '9, "amount": 0']
+    amounts += ['"1e1"', '" 1"', "1e400", "true", "null", "[1]"]
+    purchases = [("e", NOON, "purchase", f'{{"user_id": "u", "amount": {amount}}}') for amount in amounts]
+    others = [("e", NOON, "purchase", '{"product_id": "p", "user_id": 7}'), ("e", NOON, "Purchase", "{}")]
+    assert_same_rows(
+        sales.daily_sales(frame(spark, EVENT_LOGS.schema, purchases + others)),
+        [(NOON.date(), None, 11, 6, 1, 14.75), (NOON.date(), "p", 1, 1, 0, None)],
+    )
+
+
+def test_mart_inputs_are_checked_and_a_strict_check_stores_nothing(spark, warehouse):
+    texts = {"": "broken_json", "[1] x": "broken_json", " null\n": "json_null"}
+    texts |= {'"[]"': "not_array", " [{}] ": None}
+    rows = [(text, "u", NOON, NOON, text) for text in texts] + [("back", "u", NOON, later(-1)), ("open", "u")]
+    with warehouse.transaction() as target:
+        target.append(USER_SESSIONS, frame(spark, "user_sessions", rows))
+    with pytest.raises(input_check.InvalidMartInput, match="pages_visited"):
+        warehouse.run(input_check.check_mart_inputs, strict=True)
+    assert warehouse.read(input_check.MART_INPUT_FINDINGS).isEmpty()
+
+    warehouse.run(input_check.check_mart_inputs)
+    found = warehouse.read(input_check.MART_INPUT_FINDINGS).select("row_key", "problem")
+    expected = [*texts.items(), ("back", "negative"), ("open", "missing_time")]
+    assert_same_rows(found, [finding for finding in expected if finding[1]])
+
+
 def test_page_rank(spark, data_dir):
     paths = visits(data_dir)
     moves = [move for path in paths for move in itertools.pairwise(path) if None not in move]

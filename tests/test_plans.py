@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from millrace.operators.joins import matching_keys
 from millrace.plans.marts import activity, support
 from millrace.plans.replication.collections import TICKETS
 from millrace.plans.replication.replicate import judged_winners
-from millrace.plans.temperature import readings
+from millrace.plans.temperature import readings, rooms
+from millrace.queries import steps
 from millrace.queries.dataset import Dataset
 from millrace.scratch import materialize
 from millrace.session import session_settings
@@ -36,6 +38,26 @@ def test_trimming_needs_no_join_and_parses_each_date_once(data):
     assert plan.count("regexp_replace") == 1
 
 
+def test_only_the_wanted_cells_are_read(spark, sample_dir, data):
+    assert "ReadSchema: struct<line_no:bigint,noted_date:string>" in physical_plan(
+        steps.truncate_to_date(spark, sample_dir)
+    )
+    assert "ReadSchema: struct<room_id:string,noted_date:string>" in physical_plan(
+        rooms.sensor_silences(data.source("temperature_readings"))
+    )
+
+
+def test_the_key_range_of_a_batch_reaches_the_scan(spark, data):
+    keys = spark.sql("values ('s1'), ('s5') as batch(session_id)")
+    plan = physical_plan(matching_keys(data.table(USER_SESSIONS), keys))
+    assert "GreaterThanOrEqual(session_id,s1), LessThanOrEqual(session_id,s5)" in plan
+
+
+def test_weighted_seconds_take_one_shuffle_and_no_row_per_page(data):
+    plan = physical_plan(activity.weighted_seconds(data.table(USER_SESSIONS)))
+    assert plan.count("Exchange") == 1 and "explode(" not in plan
+
+
 def test_the_support_mart_never_reads_the_threads(data):
     plan = physical_plan(support.support_stats(data.table(SUPPORT_TICKETS)))
     assert "messages" not in plan

@@ -1,18 +1,19 @@
 """Replication on hand-worked documents, all made up for the tests."""
 
 import json
+from contextlib import suppress
 from datetime import datetime
 
 import pytest
 
-from millrace.plans.replication import cursors, event_details, replicate, validation
+from millrace.plans.replication import cursors, event_details, replicate, saved_cursors, validation
 from millrace.plans.replication.collections import COLLECTIONS, EVENTS, SESSIONS, TICKETS
 from millrace.plans.replication.with_marts import replicate_and_refresh_marts
-from millrace.queries import replication
+from millrace.queries import replication, steps
 from millrace.queries.dataset import Dataset
 from millrace.sources.documents import read_collection_export
 from millrace.tables import EVENT_LOGS, SUPPORT_STATS, SUPPORT_TICKETS, USER_ACTIVITY
-from tests.helpers import assert_same_rows, frame, rows_of, table_rows
+from tests.helpers import assert_same_rows, frame, rows_of, table_rows, write_tables
 
 
 def day(number):
@@ -64,17 +65,17 @@ def test_nested_fields_of_any_shape_can_be_replicated(spark, warehouse, tmp_path
     shared = {"_id": {"$oid": "01"}, "user_id": "u", "start_time": text(1)}
     documents = [
         shared | {"session_id": "s1", "device": "kiosk", "actions": [1, {"a": None}]},
-        shared | {"session_id": "s2", "device": {"screen": [800, 600]}},
+        shared | {"session_id": "s2", "device": {"screen": [800, 600], "kind": "tv"}},
         shared | {"device": 7},
     ]
     (tmp_path / "sessions.json").write_text("\n".join(map(json.dumps, documents)))
-    exported = read_collection_export(spark, f"{tmp_path}/sessions.json", SESSIONS.source, any_shape=True)
+    exported = read_collection_export(spark, f"{tmp_path}/sessions.json", SESSIONS.source)
     warehouse.run(replicate.replicate, SESSIONS, exported)
     assert_same_rows(
         warehouse.read(SESSIONS.table).select("device", "actions"),
-        [('"kiosk"', '[1,{"a":null}]'), ('{"screen":[800,600]}', "null")],
+        [('"kiosk"', '[1,{"a":null}]'), ('{"screen":[800,600],"kind":"tv"}', "null")],
     )
-    assert json.loads(warehouse.read(SESSIONS.quarantine).first().document)["device"] == 7
+    assert json.loads(warehouse.read(SESSIONS.quarantine).first().document)["device"] == "7"
 
 
 def test_one_unreadable_collection_stops_all_five(spark, warehouse):
@@ -102,7 +103,7 @@ def test_a_strict_check_names_the_field_and_writes_nothing(spark, warehouse):
     broken = sources(spark, session_docs=[("a", "s1", "u", text(1), "")])
     with pytest.raises(validation.InvalidDocument, match="session_docs.end_time"):
         warehouse.run(validation.check_documents, broken, strict=True)
-    assert warehouse.files(validation.DOCUMENT_FINDINGS) == []
+    assert warehouse.read(validation.DOCUMENT_FINDINGS).isEmpty()
     warehouse.run(validation.check_documents, sources(spark), strict=True)
 
 
@@ -121,6 +122,30 @@ def test_cursors_advance_with_their_batches_and_never_onto_junk(spark, warehouse
     )
 
 
+def test_saved_cursors_move_only_when_asked_and_only_with_their_tables(spark, warehouse):
+    def run(documents, advance):
+        job = saved_cursors.replicate_from_saved_cursors
+        report = warehouse.run(job, sources(spark, event_docs=documents), advance=advance)
+        return report.where("table_name = 'event_logs'").first()[2:5]
+
+    first, late = [("a", "e1", text(2)), ("b", "e2", "unknown")], [("c", "e3", text(1))]
+    assert run(first, advance=False) == ("1970-01-01", "1970-01-01", 2)
+    with pytest.raises(KeyboardInterrupt), warehouse.transaction() as target:
+        saved_cursors.replicate_from_saved_cursors(target, sources(spark, event_docs=late), advance=True)
+        raise KeyboardInterrupt
+    assert run(first, advance=True) == ("1970-01-01", text(2), 2)
+    assert run(first + late, advance=True) == (text(2), text(2), 1)
+    assert rows_of(warehouse.read(EVENT_LOGS).select("event_id")) == [("e1",)]
+
+
+def test_an_absent_required_field_fails_the_query(spark, awkward_dir, tmp_path):
+    without_id = write_tables(tmp_path, {"session_docs": [{"inserted_at": day(1)}]})
+    with pytest.raises(Exception, match="object_id is absent"):
+        steps.required_fields(spark, without_id).collect()
+    with pytest.raises(Exception, match="(session|user)_id is absent"):
+        steps.required_fields(spark, awkward_dir, SESSIONS.required).collect()
+
+
 @pytest.mark.thorough
 def test_a_database_ends_with_the_same_tables_as_the_warehouse(spark, warehouse, database, sample_dir):
     data = Dataset(spark, sample_dir)
@@ -140,10 +165,11 @@ def load_details(warehouse, details, **options):
     events = frame(warehouse.spark, "event_docs", documents)
     warehouse.run(event_details.load_event_details, events, **options)
     table = warehouse.read(event_details.event_details_table(warehouse))
-    cells = {row.object_id: row.asDict() for row in table.collect()}
+    rows = {row.object_id: row.asDict() for row in table.collect()}
+    assert all(rows[name]["details"] == value for name, value in details.items())
     return {
-        name: {column: v for column, v in row.items() if v is not None and column != "object_id"}
-        for name, row in cells.items()
+        name: {column: v for column, v in row.items() if v is not None and column.startswith("detail_")}
+        for name, row in rows.items()
     }
 
 
@@ -160,15 +186,24 @@ def test_the_details_table_gains_columns_and_widens_types(warehouse):
             "detail_client_build": 7,
             "detail_client_tags": '["x"]',
         },
-        "c": {"other_details": "[1]"},
+        "c": {},
     }
     assert load_details(warehouse, batch) == second
 
 
-def test_clashing_and_surplus_detail_fields_are_not_lost(warehouse):
-    stored = load_details(warehouse, {"a": '{"A.b": 1, "a": {"b": 2}, "a.b": 3, "z": 4}'}, max_columns=3)
-    assert stored["a"].pop("other_details") == '{"z":4}'
-    assert sorted(stored["a"].values()) == [1, 2, 3]
+def test_widening_twice_changes_no_value(warehouse):
+    for name, code in [("a", "9007199254740993"), ("b", "404"), ("c", "2.5"), ("d", '"E1"'), ("e", "404")]:
+        stored = load_details(warehouse, {name: f'{{"code": {code}}}'})
+    codes = [stored[name]["detail_code"] for name in "abcde"]
+    assert codes == ["9007199254740993", "404", "2.5", "E1", "404"]
+
+
+def test_every_field_gets_a_column_or_the_run_fails(warehouse):
+    clashing = '{"A.b": 1, "a": {"b": 2}, "a.b": 3, "z": 4}'
+    with pytest.raises(event_details.TooManyFields, match="max_columns=3"):
+        load_details(warehouse, {"a": clashing}, max_columns=3)
+    stored = load_details(warehouse, {"a": clashing, "b": json.dumps({f"f{n}": n for n in range(201)})})
+    assert sorted(stored["a"].values()) == [1, 2, 3, 4] and len(stored["b"]) == 201
 
 
 def test_the_details_table_holds_every_document(spark, data_dir):
@@ -176,8 +211,7 @@ def test_the_details_table_holds_every_document(spark, data_dir):
     documents = {row["object_id"]: row["details"] for row in table_rows(data_dir, "event_docs")}
     assert sorted(row.object_id for row in stored) == sorted(documents)
     for row in stored:
-        if row.other_details is None and documents[row.object_id]:
-            amount = json.loads(documents[row.object_id]).get("amount")
-            assert (amount and float(amount)) == (row.detail_amount and float(row.detail_amount))
-        else:
-            assert row.other_details == documents[row.object_id]
+        assert row.details == documents[row.object_id]
+        with suppress(TypeError, AttributeError, json.JSONDecodeError):
+            amount = json.loads(row.details).get("amount")
+            assert (amount and float(amount)) == (row["detail_amount"] and float(row["detail_amount"]))
