@@ -169,12 +169,14 @@ def _with_posterior(names: DataFrame, reputations: Reputations, levels: Sequence
 def _prior_strength(siblings: DataFrame) -> float:
     """The beta prior's a + b by the method of moments, given each sibling's counts and prior `mean`.
 
-    A beta-binomial count has variance n m (1 - m) (1 + (n - 1) c), where c = 1 / (a + b + 1).
+    The good share of n pages has variance m (1 - m) (1 + (n - 1) c) / n, where c = 1 / (a + b + 1).
+    A sibling weighs more with its pages only while they are few, so that no giant decides alone.
     """
     pages, mean = F.col("pages"), F.col("mean")
+    weight, variance = pages / (pages + DEFAULT_STRENGTH), mean * (1 - mean)
     excess, scale = siblings.agg(
-        F.sum((F.col("good") - pages * mean) ** 2 / pages - mean * (1 - mean)),
-        F.sum((pages - 1) * mean * (1 - mean)),
+        F.sum(weight * ((F.col("good") / pages - mean) ** 2 - variance / pages)),
+        F.sum(weight * variance * (1 - 1 / pages)),
     ).first()
     if not scale:
         return DEFAULT_STRENGTH

@@ -25,7 +25,8 @@ ODD_TEXTS = [
 ]
 
 # Texts crowded with the places where a split pattern decides: spaces, apostrophes, digits and marks.
-_TRICKY_PARTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'.,!<=-07aAeéΣ語🙂\u0301\u0338", "  ", "'s", "'ll", "the", "ing"]
+_TRICKY_PARTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'.,!<=-07aAeéΣ語🙂\u0301\u0338"]
+_TRICKY_PARTS += ["  ", "'s", "'ll", "the", "ing"]
 TRICKY_TEXTS = st.lists(st.sampled_from(_TRICKY_PARTS), max_size=25).map("".join)
 
 

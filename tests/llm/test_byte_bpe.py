@@ -16,6 +16,7 @@ from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import ODD_TEXTS, TRICKY_TEXTS, corpus_sql, documents, with_clashing_columns
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
+BOUNDARY_BYTES = b"a\x80\x9f\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf4\xff"
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,8 @@ def test_ids_match_the_library_and_decode_back(vocabulary, library, text):
 def test_any_ranks_work_even_with_unreachable_tokens_and_a_tiny_table(tokens, pieces, max_transitions):
     ranks = {token: rank for rank, token in enumerate([*SINGLE_BYTES, *map(str.encode, tokens)])}
     transducer, library = BpeTransducer(ranks, max_transitions), library_for(ranks)
-    assert [transducer.encode(piece.encode()) for piece in pieces] == list(map(library.encode_ordinary, pieces))
+    for piece in pieces:
+        assert transducer.encode(piece.encode()) == library.encode_ordinary(piece)
 
 
 def test_the_states_do_not_grow_with_the_length_of_a_word(vocabulary):
@@ -60,10 +62,11 @@ def test_the_states_do_not_grow_with_the_length_of_a_word(vocabulary):
     assert transducer.states_built == states < 60
 
 
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x9f\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf4\xff"), max_size=4).map(bytes)))
+@given(st.lists(st.lists(st.sampled_from(BOUNDARY_BYTES), max_size=4).map(bytes)))
 def test_a_stream_decodes_like_the_whole(deliveries):
     stream = Utf8Stream()
-    assert "".join(map(stream.feed, deliveries)) + stream.finish() == b"".join(deliveries).decode(errors="replace")
+    text = "".join(map(stream.feed, deliveries)) + stream.finish()
+    assert text == b"".join(deliveries).decode(errors="replace")
 
 
 def test_a_character_is_emitted_once_its_last_token_arrives(vocabulary):
@@ -89,7 +92,8 @@ def test_bad_ids_decode_as_replacement_characters(spark, vocabulary):
 def test_query_matches_the_library(spark, sample_dir, library):
     def digests(doc_id, text):
         ids = library.encode_ordinary(text)
-        return doc_id, len(ids), *[hashlib.sha256(t.encode()).hexdigest() for t in (",".join(map(str, ids)), text)]
+        hashed = ",".join(map(str, ids)), text
+        return doc_id, len(ids), *[hashlib.sha256(part.encode()).hexdigest() for part in hashed]
 
     expected = itertools.starmap(digests, corpus_sql(sample_dir, "select doc_id, text from documents"))
     assert_same_rows(queries.byte_bpe_digests(spark, sample_dir), expected)

@@ -46,7 +46,8 @@ def test_pieces_miss_no_match(items, texts, rate):
 
 
 def test_report_and_filter_over_several_blocks_of_items(spark):
-    items = [(1, QUESTION), (1, QUESTION), (2, LONG_ITEM), (None, "an item without any id"), (4, None), (5, "one")]
+    items = [(1, QUESTION), (1, QUESTION), (2, LONG_ITEM), (None, "an item without any id")]
+    items += [(4, None), (5, "one")]
     benchmark = Benchmark(with_clashing_columns(frame(spark, ITEMS, items), "size", "block"), block_bytes=400)
     quoting = {
         100: (f"{prose(2)}\n{QUESTION.upper().replace(' ', ',  ')} {prose(3)}", [(1, 0, 10)]),
@@ -74,5 +75,6 @@ def test_empty_tables_and_a_filter_without_a_shuffle(spark):
 def test_query_finds_every_literal_quote_and_little_else(spark, sample_dir):
     quoting = "select distinct doc_id from documents d join benchmark b on contains(d.text, b.text)"
     literal = {doc_id for (doc_id,) in corpus_sql(sample_dir, quoting)}
-    flagged = {row.doc_id for row in queries.benchmark_contamination(spark, sample_dir).collect() if row.contaminated}
+    report = queries.benchmark_contamination(spark, sample_dir)
+    flagged = {row.doc_id for row in report.collect() if row.contaminated}
     assert literal and literal <= flagged and len(flagged) <= 1.5 * len(literal)

@@ -57,7 +57,7 @@ def test_odd_texts_and_the_exact_threshold(spark):
 
 def test_a_large_loose_group_divided_into_blocks_loses_no_link(spark, as_if_large):
     original = prose(1, 120)
-    chain = list(itertools.accumulate(range(8), lambda text, seed: edited(text, 5, seed), initial=prose(2, 120)))
+    chain = itertools.accumulate(range(8), lambda text, seed: edited(text, 5, seed), initial=prose(2, 120))
     variants = [edited(original, 1 + seed % 11, seed) for seed in range(70)]
     cousins = [edited(variant, 1, 0) for variant in variants[::3]]
     texts = [*variants, *chain, *cousins, *[original] * 40, prose(3)]

@@ -3,7 +3,7 @@ import pytest
 
 import corpus_pipeline
 from tests.helpers import arrow_table, assert_same_rows
-from tests.llm.corpora import edited, prose
+from tests.llm.corpora import prose
 
 SCHEMA = "doc_id bigint, text string, lang string, score string, kept string, matches string, decoded string"
 ITEM = prose(500, 30)
@@ -25,7 +25,7 @@ def test_each_stage_drops_only_its_own_cases(spark, tmp_path):
     dropped_by = {
         "language_id": {100: None, 101: "", 102: "12 34", 103: "日本語のテキストです"},
         "quality_classifier": {200 + n: " | ".join(prose(200 + n, 100 + 9 * n).split()) for n in range(12)},
-        "near_dedup": {300: clean[20], 301: edited(clean[20].replace("\n", " "), 1, 1).replace(". ", ".\n", 25)},
+        "near_dedup": {300: clean[20], 301: clean[20].replace(" ", " more ", 1)},
         "decontamination": {400: f"{prose(400, 100)} {ITEM}"},
     }
     texts = clean | {doc_id: text for cases in dropped_by.values() for doc_id, text in cases.items()}

@@ -34,7 +34,8 @@ def model(spark):
 def test_statistics_of_a_worked_example():
     sizes, shares = np.split(text_statistics(pa.array(["Go go go go 1!\nab.\n \nab."]))[0], [len(SIZES)])
     assert np.expm1(sizes) == pytest.approx([7, 16 / 7, 7 / 3])
-    assert np.sin(shares) ** 2 == pytest.approx([1 / 16, 1 / 16, 2 / 16, 1 / 16, 3 / 7, 0, 3 / 7, 3 / 7, 1 / 3])
+    of_characters, of_words = np.array([1, 1, 2, 1]) / 16, np.array([3, 0, 3, 3]) / 7
+    assert np.sin(shares) ** 2 == pytest.approx([*of_characters, *of_words, 1 / 3])
 
 
 def test_log_odds_match_the_textbook_formula(model):
@@ -43,7 +44,8 @@ def test_log_odds_match_the_textbook_formula(model):
     points = text_statistics(pa.array([prose(99), junk(99), "", "x y z"]))
 
     def log_joint(rows):
-        covariance = 0.8 * (0.7 * np.cov(rows.T, bias=True) + 0.3 * pooled) + np.diag(0.2 * np.diag(pooled) + 1e-4)
+        mixed = 0.7 * np.cov(rows.T, bias=True) + 0.3 * pooled
+        covariance = 0.8 * mixed + np.diag(0.2 * np.diag(pooled) + 1e-4)
         centred = points - rows.mean(axis=0)
         distances = np.einsum("ij,jk,ik->i", centred, np.linalg.inv(covariance), centred)
         return np.log(len(rows) + 1) - (np.linalg.slogdet(covariance)[1] + distances) / 2

@@ -19,7 +19,7 @@ def base_counts(text):
     words, lines = word.findall(text), [line for line in text.split("\n") if word.search(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    covered = {start + shift for start, window in enumerate(windows) if seen[window] > 1 for shift in range(5)}
+    covered = {start + n for start, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -57,8 +57,10 @@ def test_one_dissenting_rule_is_outvoted_but_junk_and_base_failures_go(spark):
     one_fault = prose(0, 200) + " " + "#" * 25
     junk = [" | ".join(prose(1).split()), "$$$ ".join(prose(2).split()), "!! ".join(prose(3).upper().split())]
     failing = [None, "", "nine words are not quite enough to be kept", prose(4, 20) * 3]
-    texts = [one_fault, *junk, *failing, *[prose(seed) for seed in range(10, 40)], (None, prose(5)), (0, one_fault)]
-    judged = judge_by_rules(with_clashing_columns(documents(spark, texts), "votes", "kept")).documents.collect()
+    texts = [one_fault, *junk, *failing, *[prose(seed) for seed in range(10, 40)]]
+    texts += [(None, prose(5)), (0, one_fault)]
+    docs = with_clashing_columns(documents(spark, texts), "votes", "kept")
+    judged = judge_by_rules(docs).documents.collect()
     assert len(judged) == len(texts)
     assert sorted(row.doc_id for row in judged if not row.kept) == [1, 2, 3, 4, 5, 6, 7]
     assert sorted(row.doc_id for row in judged if row.base_failed) == [4, 5, 6, 7]

@@ -67,7 +67,8 @@ def test_every_block_decodes_on_its_own(ids, block, skewed):
 
 def test_round_trip_over_several_files_with_odd_rows(spark, tmp_path, encoder, as_if_large):
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate([*ODD_TEXTS, *map(prose, range(30))])]
-    docs, path = with_clashing_columns(documents(spark, rows[::-1]), "ids", "start"), str(tmp_path / "a store")
+    docs = with_clashing_columns(documents(spark, rows[::-1]), "ids", "start")
+    path = str(tmp_path / "a store")
     with session_settings(spark, SEVERAL_FILES):
         write_token_store(docs, path, encoder, 1, max_code_bits=12, block_tokens=16, segment_tokens=300)
     files = list((tmp_path / "a store" / "data").iterdir())

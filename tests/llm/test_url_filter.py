@@ -8,6 +8,7 @@ from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import corpus_sql, with_clashing_columns
 
 OUTCOMES = "url string, is_good boolean"
+LONG_PATH = "/de/" + "x" * 100_000
 
 # All hosts here are made up for the test.
 PARSED = [
@@ -21,7 +22,7 @@ PARSED = [
     ("http://internet/", "internet", "/", None, ALLOW),
     ("http://net/", "net", "/", "net/", BLOCK),
     ("http://É.org/fr/\nx://y.net/", "É.org", "/fr/\nx://y.net/", "org/fr/", ALLOW),
-    ("http://a.example.com/de/" + "x" * 100_000, "a.example.com", "/de/" + "x" * 100_000, "example.com/de/", BLOCK),
+    (f"http://a.example.com{LONG_PATH}", "a.example.com", LONG_PATH, "example.com/de/", BLOCK),
     ("http://tie.test/a", "tie.test", "/a", "tie.test/", BLOCK),
 ]
 
@@ -71,8 +72,9 @@ def test_evidence_is_shrunk_from_host_to_domain_to_suffix(spark):
 
 def test_the_prior_strength_is_recovered_despite_a_hot_host(spark):
     chance = np.random.default_rng(2)
-    good = chance.binomial(40, chance.beta(0.7 * 12, 0.7 * 12, 500)).tolist()
-    counts = {f"h{n}.site.org": (some, 40 - some) for n, some in enumerate(good)} | {"hot.site.org": (7_000, 3_000)}
+    good = chance.binomial(40, chance.beta(0.7 * 12, 0.3 * 12, 500)).tolist()
+    counts = {f"h{n}.site.org": (some, 40 - some) for n, some in enumerate(good)}
+    counts["hot.site.org"] = 7_000, 3_000
     assert learn_reputations(outcomes(spark, counts)).strengths["hostname"] == pytest.approx(12, rel=0.25)
 
 
