@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from millrace.operators.joins import join_on
+from millrace.operators.joins import broadcast_if_small, join_on
 from millrace.operators.projection import with_parsed
 from millrace.sizing import ROWS_PER_BLOCK, estimated_bytes, shuffle_partitions
 
@@ -26,7 +26,7 @@ from millrace.sizing import ROWS_PER_BLOCK, estimated_bytes, shuffle_partitions
 BLOCKS_PER_TASK = 16
 SAMPLES_PER_BLOCK = 4
 
-# Bounds the cut points held in the plan and the summary rows that are broadcast.
+# Bounds the cut points held in the plan and the number of summary rows.
 MAX_BLOCKS = 32_768
 
 _BLOCK = "_block"
@@ -83,7 +83,7 @@ def running(
     carries = summaries.select(_BLOCK, *keys, F.struct(*across).alias("_carry"))
     carry = F.col("_carry")
     return (
-        join_on(within_blocks, F.broadcast(carries), [_BLOCK, *keys], "left")
+        join_on(within_blocks, broadcast_if_small(carries), [_BLOCK, *keys], "left")
         .withColumns(
             {
                 **{name: F.col(name) + F.zeroifnull(carry[name]) for name in sums},
@@ -134,7 +134,7 @@ def number_runs(
         .select(_BLOCK, *keys, (runs_so_far - F.col("_runs")).alias("_carry"))
     )
     return (
-        join_on(numbered, F.broadcast(carries), [_BLOCK, *keys], "left")
+        join_on(numbered, broadcast_if_small(carries), [_BLOCK, *keys], "left")
         .withColumn(name, F.col(name) + F.zeroifnull("_carry"))
         .drop(_BLOCK, "_carry")
     )

@@ -206,7 +206,8 @@ class WarehouseTransaction(Transaction):
         rows = reader.parquet(*[part.path for part in stored.parts])
         # Spark's file names are unique, and it applies this filter before it opens any file.
         replaced = [name for part in stored.parts for name in part.replaced]
-        return rows.where(~F.col("_metadata.file_name").isin(replaced)) if replaced else rows
+        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        return rows.where(~file_name.isin(replaced)) if replaced else rows
 
     def _rewrite_keys(
         self,

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from millrace.sinks.database import Database, DatabaseTransaction, TargetColumn
 from millrace.sinks.warehouse import ConcurrentChange
 from millrace.storage import Location
 from millrace.tables import Table
-from tests.helpers import assert_same_rows, files_read, frame, rows_of
+from tests.helpers import arrow_table, assert_same_rows, files_read, frame, rows_of
 
 KEYED = Table("keyed", "id string, owner string, value int, version int", key=("id",))
 DATED = Table("dated", "id int, day date", day_column="day")
@@ -228,6 +229,16 @@ def test_a_copy_never_changes_its_original(spark, warehouse, tmp_path):
     assert rows_of(spark.read.parquet(original)) == [("a", None, 1, 1)]
 
 
+def test_a_copied_file_is_replaced_whatever_its_name(warehouse, tmp_path, as_if_large):
+    (tmp_path / "original").mkdir()
+    for key, name in [("a", "a 100%+1.parquet"), ("b", "plain.parquet")]:
+        pq.write_table(arrow_table(KEYED.schema, [(key, None, 1, 1)]), tmp_path / "original" / name)
+    with warehouse.transaction() as target:
+        target.copy_from(KEYED, f"{tmp_path}/original")
+    write(warehouse, "upsert", KEYED, ("a", None, 2, 2))
+    assert_same_rows(warehouse.read(KEYED), [("a", None, 2, 2), ("b", None, 1, 1)])
+
+
 def test_a_failed_transaction_leaves_neither_marks_nor_files(spark, warehouse):
     with pytest.raises(KeyboardInterrupt), warehouse.transaction() as target:
         target.append(LISTS, frame(spark, LISTS.schema, [("a", None)]))
