@@ -65,6 +65,7 @@ class ClassDensity:
 class QualityModel:
     bad: ClassDensity
     good: ClassDensity
+    knows_both_classes: bool = True
 
     def probability(self, statistics: np.ndarray) -> np.ndarray:
         log_odds = self.good.log_density(statistics) - self.bad.log_density(statistics)
@@ -167,7 +168,8 @@ def _model_from(moments: np.ndarray, pooling: float, shrinkage: float) -> Qualit
     counts, identity = moments[:, 0, 0], np.eye(len(STATISTICS))
     shares = (counts + 1) / (counts.sum() + 2)
     if not counts.all():
-        return QualityModel(*[ClassDensity.of(share, np.zeros(len(identity)), identity) for share in shares])
+        alike = [ClassDensity.of(share, np.zeros(len(identity)), identity) for share in shares]
+        return QualityModel(*alike, knows_both_classes=False)
     means = moments[:, 0, 1:] / counts[:, None]
     covariances = moments[:, 1:, 1:] / counts[:, None, None] - means[:, :, None] * means[:, None, :]
     pooled = np.average(covariances, axis=0, weights=counts)
