@@ -7,6 +7,7 @@ stage, and long texts are always used whole.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from millrace.llm.quality_classifier import fit_quality_model, keep_good_quality
 from millrace.llm.queries import BYTE_VOCABULARY, read_table
 from millrace.llm.tokenization import vocabulary_path
 from millrace.scratch import materialize, materialize_result
+from millrace.session import build_session
 from millrace.sizing import spread
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -30,20 +32,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages that `lang` names, and drop the texts that resemble none of them.
 
     Null texts and those without a letter go. A row with a null `lang` is judged like any other, and
-    repeated rows stay or go together. If no row has a `lang`, nothing is known and every row goes.
+    repeated rows stay or go together. If no language can be learned, every row stays.
     """
     docs = spread(docs)
-    return keep_languages(docs, learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    return keep_languages(docs, profiles) if profiles.languages else docs
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the folder's `labels`, and drop the texts that are more likely bad than good.
 
     A null text is scored as the empty one. Rows without an id or a label are scored too, and repeated
-    rows stay or go together. Without an example of a bad document, every row stays.
+    rows stay or go together. Unless both a good and a bad document are labelled, every row stays.
     """
     docs = spread(docs)
-    return keep_good_quality(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
+    model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
+    return keep_good_quality(docs, model) if model.knows_both_classes else docs
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -96,3 +100,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return last_stage(spark, docs, sf_dir)
 
     return materialize_result(all_stages)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("inputs", help="a folder with documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.inputs).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
