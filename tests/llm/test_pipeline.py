@@ -1,5 +1,4 @@
 import pyarrow.parquet as pq
-import pytest
 
 import corpus_pipeline
 from tests.helpers import arrow_table, assert_same_rows
@@ -44,7 +43,13 @@ def test_each_stage_drops_only_its_own_cases(spark, tmp_path):
     assert_same_rows(docs.select("doc_id", "decodes_back"), [(row[0], True) for row in rows])
 
 
-@pytest.mark.parametrize("rows", [[], pytest.param([(1, None, None)], marks=pytest.mark.thorough)])
-def test_nothing_to_keep(spark, tmp_path, rows):
-    result = corpus_pipeline.run(spark, write_corpus(tmp_path, rows, [], []))
+def test_filters_that_cannot_learn_reject_nothing(spark, tmp_path):
+    folder = write_corpus(tmp_path, [(1, prose(1)), (2, None)], [(1, 0)], [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.keep_good_documents):
+        assert stage(spark, docs, folder).count() == 2
+
+
+def test_empty_tables(spark, tmp_path):
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], []))
     assert result.columns == ["doc_id", "token_ids", "n_tokens", "decodes_back"] and result.isEmpty()
