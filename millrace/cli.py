@@ -166,7 +166,7 @@ class Commands:
         args = self.args
         if name in STORE_COLLECTIONS and getattr(args, "store_uri", None):
             return read_live_collection(self.spark, args.store_uri, args.store_database, name)
-        rows = read_source(self.spark, args.inputs, name, split_csv=getattr(args, "split_csv", False))
+        rows = read_source(self.spark, args.inputs, name)
         if name == "temperature_readings" and args.date_format:
             return readings.restate_dates(rows, args.date_format)
         return rows
@@ -194,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
         _option(flag, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
         for flag in ("--run-date", "--first-run", "--last-run")
     )
+    dates = _option("--date-format", help="the sensor dates' Spark pattern, unless they are day first")
     advance = _option("--advance-cursors", action="store_true", help="move the saved cursors on")
     inputs = _option("--inputs", required=True, help="the folder that holds the sources")
     warehouse = _option("--warehouse", required=True, help="the warehouse folder")
@@ -205,14 +206,14 @@ def _parser() -> argparse.ArgumentParser:
     command(
         Commands.temperature_extremes,
         inputs,
-        _sensor_files,
+        dates,
         _any_target,
         _option("--thresholds-table", default=TEMPERATURE_THRESHOLDS.name),
         _option("--calendar-table", default=APPENDED_CALENDAR.name),
     )
-    command(Commands.temperature_reload, inputs, _sensor_files, _any_target)
-    command(Commands.temperature_recent_days, inputs, _sensor_files, _any_target, run_date, lookback)
-    command(Commands.temperature_backfill, inputs, _sensor_files, warehouse, first_run, last_run, lookback)
+    command(Commands.temperature_reload, inputs, dates, _any_target)
+    command(Commands.temperature_recent_days, inputs, dates, _any_target, run_date, lookback)
+    command(Commands.temperature_backfill, inputs, dates, warehouse, first_run, last_run, lookback)
     command(Commands.temperature_deduplicate, warehouse)
     command(
         Commands.replicate,
@@ -230,7 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.user_activity, _any_target, count_once, arrays_only)
     command(Commands.product_sales, _any_target)
     command(Commands.check_mart_inputs, _any_target, arrays_only)
-    command(Commands.day, inputs, _sensor_files, warehouse, run_date, lookback, advance)
+    command(Commands.day, inputs, dates, warehouse, run_date, lookback, advance)
     command(
         Commands.stream,
         _option("name", choices=STREAM_JOBS),
@@ -268,13 +269,6 @@ def _any_target(parser: argparse.ArgumentParser) -> None:
     _pairs("--rename", "NAME=OTHER", "what a table or column is called in the database")(parser)
 
 
-def _sensor_files(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--date-format", help="the sensor dates' Spark pattern, unless they are day first")
-    parser.add_argument(
-        "--split-csv", action="store_true", help="read each file in parallel; no cell may hold a line break"
-    )
-
-
 def _collections(parser: argparse.ArgumentParser) -> None:
     origin = parser.add_mutually_exclusive_group(required=True)
     origin.add_argument("--inputs", help="the folder that holds the collections")

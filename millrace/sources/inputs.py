@@ -16,21 +16,18 @@ from millrace.storage import Location
 Sources = Callable[[str], DataFrame]
 
 
-def read_source(
-    spark: SparkSession, folder: str, name: str, declared_shapes: bool = False, split_csv: bool = False
-) -> DataFrame:
+def read_source(spark: SparkSession, folder: str, name: str, declared_shapes: bool = False) -> DataFrame:
     """Read the table `<folder>/<name>.parquet`, or else the raw files in `<folder>/<name>/`.
 
     Raw files are CSV for the sensors, JSON lines for a collection, and one document per file for
     the pet and nutrition feeds. The columns are the same either way, except that an export's nested
-    fields are whole JSON texts unless `declared_shapes` is set. `split_csv` lets several tasks share
-    a CSV file, whose cells must then hold no line break.
+    fields are whole JSON texts unless `declared_shapes` is set.
     """
     schema, path = SOURCE_SCHEMAS[name], f"{folder}/{name}"
     if Location(spark, f"{path}.parquet").exists():
         return spark.read.schema(schema).parquet(f"{path}.parquet")
     if name == "temperature_readings":
-        return read_sensor_csv(spark, path, multi_line=not split_csv)
+        return read_sensor_csv(spark, path)
     if name in DOCUMENT_FIELDS:
         return read_collection_export(spark, path, name, declared_shapes)
     return read_landed_files(spark, path)

@@ -29,13 +29,17 @@ CSV_DIALECT = {
 }
 
 
-def read_sensor_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_sensor_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """The records' cells as raw text, with `line_no`, their place in the files in name order.
 
     A file with another header, a record with too few or too many cells, or a quote that is never
-    closed fails the read, which names the file. Cells may hold line breaks, which means that each
-    file is read by one task; pass `multi_line=False` to split very large files that have none.
+    closed fails the read, which names the file.
+
+    Tasks can share a file only if no cell holds a line break. A quick parallel scan for lines with an
+    unpaired quote finds that out; pass `multi_line` if you know, to spare it.
     """
+    if multi_line is None:
+        multi_line = not _lines_with_an_unpaired_quote(spark, path).isEmpty()
     cells = (
         spark.read.schema(", ".join(f"`{name}` string" for name in CSV_HEADER))
         .options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False)
@@ -61,8 +65,11 @@ def _refuse_open_quotes(records: DataFrame, path: str) -> None:
     suspects = records.where(F.col("out_in").rlike(r"[\r\n]")).select("_file.file_path")
     if suspects.isEmpty():
         return
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    lines = records.sparkSession.read.text(path).select("_metadata.file_path", quotes.alias("quotes"))
-    unpaired = lines.groupBy("file_path").agg(F.sum("quotes").alias("quotes")).where("quotes % 2 = 1")
-    if damaged := unpaired.join(suspects, "file_path", "left_semi").first():
+    counted = _lines_with_an_unpaired_quote(records.sparkSession, path).groupBy("file_path").count()
+    if damaged := counted.where("count % 2 = 1").join(suspects, "file_path", "left_semi").first():
         raise ValueError(f"a quote is never closed in {damaged.file_path}")
+
+
+def _lines_with_an_unpaired_quote(spark: SparkSession, path: str) -> DataFrame:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(quotes % 2 == 1).select("_metadata.file_path")

@@ -119,7 +119,7 @@ def test_a_day_on_raw_files_splits_the_csv_and_follows_the_saved_cursors(spark,
 
     run("saved-cursors", "--set", "event_docs=2026-03-02")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4_000}):
-        run("day", "--run-date", "2026-03-29", "--inputs", str(tmp_path), "--split-csv", "--advance-cursors")
+        run("day", "--run-date", "2026-03-29", "--inputs", str(tmp_path), "--advance-cursors")
     assert rows_of(warehouse.read(EVENT_LOGS).select("event_id", "details")) == [("e3", "1.0")]
     assert warehouse.read(TEMPERATURE_CALENDAR).distinct().count() == 300
     assert "event_docs=2026-03-03T00:00:00" in run("saved-cursors")

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.scratch import materialize, shared_root, temporary_tables
+from millrace.scratch import materialize, materialize_result, shared_root, temporary_tables
 from millrace.session import session_settings
 from millrace.sinks.database import Database, DatabaseTransaction, TargetColumn
 from millrace.sinks.warehouse import ConcurrentChange
@@ -266,3 +266,14 @@ def test_temporary_tables_live_in_the_shared_folder_until_their_block_ends(spark
         assert shared_root(spark) in path and Location(spark, path).exists()
     assert not Location(spark, path).exists()
     assert lasting.count() == 1
+
+
+def test_a_stored_result_outlives_the_tables_it_was_made_from(spark):
+    steps = []
+
+    def doubled():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].selectExpr("2 * id as id")
+
+    assert_same_rows(materialize_result(doubled), [(0,), (2,), (4,)])
+    assert not Location(spark, steps[0].inputFiles()[0]).exists()

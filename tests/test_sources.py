@@ -29,8 +29,11 @@ SPECIAL_CHARACTERS = ',"\\\n\r #\t\'aé🙂\ufeff\x00'
 cell = st.none() | st.text(alphabet=SPECIAL_CHARACTERS, max_size=5)
 
 
-def test_every_short_cell_survives_a_trip_through_csv(spark):
-    texts = ["".join(text) for n in range(4) for text in itertools.product(SPECIAL_CHARACTERS, repeat=n)]
+@pytest.mark.parametrize(
+    "alphabet", [SPECIAL_CHARACTERS, SPECIAL_CHARACTERS.replace("\n\r", "")], ids=["whole", "splittable"]
+)
+def test_every_short_cell_survives_a_trip_through_csv(spark, alphabet):
+    texts = ["".join(text) for n in range(4) for text in itertools.product(alphabet, repeat=n)]
     check_csv_trip(spark, [(None,) * 5, tuple(HEADER.split(",")), *[(text,) * 5 for text in texts]])
 
 
@@ -60,11 +63,12 @@ def test_csv_files_are_numbered_in_name_order(spark, tmp_path, either_scale):
     assert_same_rows(records.select("line_no", "id", "out_in"), [(n, f"r{n}", "In") for n in (1, 2, 3)])
 
 
-def test_a_split_csv_file_keeps_its_order(spark, tmp_path):
+def test_a_large_csv_file_is_split_and_keeps_its_order(spark, tmp_path):
     path = tmp_path / "large.csv"
-    path.write_text("\n".join([HEADER, *[f"{number},A,d,1,In" for number in range(1, 2001)]]))
+    path.write_text("\n".join([HEADER, *[f'{number},"A, ""B""",d,1,In' for number in range(1, 2001)]]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        records = read_sensor_csv(spark, str(path), multi_line=False)
+        records = read_sensor_csv(spark, str(path))
+    assert len(records.inputFiles()) > 20
     assert_same_rows(records.select("line_no", "id"), [(n, str(n)) for n in range(1, 2001)])
 
 
@@ -78,11 +82,11 @@ def test_a_csv_file_with_another_header_fails(spark, tmp_path):
 @pytest.mark.parametrize(
     ("record", "multi_line"),
     [
-        ('r2,"A,d,1,In', True),
-        ('r2,A,d,1,"In', True),
-        ('r2,A,d,1,"In\nr9,"B",d,1,In', True),
+        ('r2,"A,d,1,In', None),
+        ('r2,A,d,1,"In', None),
+        ('r2,A,d,1,"In\nr9,"B",d,1,In', None),
+        ("r2,A,d,21,5,In", None),
         ("r2,A,d,21,5,In", True),
-        ("r2,A,d,21,5,In", False),
         ('r2,"A\nB",d,1,In', False),
     ],
 )
