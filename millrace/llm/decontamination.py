@@ -19,7 +19,7 @@ from millrace.operators.merge import union_all
 from millrace.operators.ordered import offsets
 from millrace.scratch import materialize
 
-_MATCHES = "matches array<struct<item_id: bigint, distance: int, item_words: int>>"
+_MATCHES = "matches array<struct<item_id: bigint, distance: int, item_words: int, end_word: int>>"
 
 
 class Benchmark:
@@ -55,7 +55,7 @@ class Benchmark:
 
 
 def contamination_report(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """Per `doc_id`: `contaminated`, and its `matches` as sorted (`item_id`, `distance`, `item_words`).
+    """Per `doc_id`: `contaminated`, and its sorted `matches` with the fields of `edit_matching.Match`.
 
     Whole texts are searched, however long, and a null or empty one is clean. Rows that repeat an id
     are reported together, as are all rows without one. An empty table gives an empty report. Other

@@ -24,9 +24,12 @@ _SIEVE_BITS = 22
 
 
 class Match(NamedTuple):
+    """An item's closest occurrence in a text, and the number of words up to its end; the first wins ties."""
+
     item_id: int | None
     distance: int
     item_words: int
+    end_word: int
 
 
 class _Item(NamedTuple):
@@ -65,12 +68,9 @@ class ItemIndex:
         for (text, number), starts in self._hits(hashes, words.bounds).items():
             item_id, pattern, budget = self._items[number]
             stretches = _merged((start - budget, start + len(pattern) + budget) for start in sorted(starts))
-            distance = min(
-                least_distance(pattern.tolist(), by_text[text][max(start, 0) : stop].tolist())
-                for start, stop in stretches
-            )
+            distance, end = min(_closest_within(pattern, by_text[text], *stretch) for stretch in stretches)
             if distance <= budget:
-                matches[text].append(Match(item_id, distance, len(pattern)))
+                matches[text].append(Match(item_id, distance, len(pattern), end))
         return matches
 
     def _hits(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
@@ -93,8 +93,8 @@ def plain_words(texts: pa.Array) -> Words:
     return split_words(pa.array(plain, pa.large_string()))
 
 
-def least_distance(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> int:
-    """The fewest insertions, deletions and substitutions that turn `pattern` into some stretch of `text`.
+def closest_stretch(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> tuple[int, int]:
+    """The fewest edits that turn `pattern` into some stretch of `text`, and where the first such ends.
 
     A column of the distance table is held as two bit vectors: the rows where it rises and where it falls.
     """
@@ -104,16 +104,22 @@ def least_distance(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> int
     every_row = (1 << len(pattern)) - 1
     last_row = (every_row + 1) >> 1
     rises, falls = every_row, 0
-    least = distance = len(pattern)
-    for symbol in text:
+    distance = len(pattern)
+    closest = distance, 0
+    for end, symbol in enumerate(text, start=1):
         equal = places.get(symbol, 0)
         same_diagonal = (((equal & rises) + rises) ^ rises) | equal | falls
         grows, shrinks = falls | ~(same_diagonal | rises), rises & same_diagonal
         distance += bool(grows & last_row) - bool(shrinks & last_row)
-        least = min(least, distance)
+        closest = min(closest, (distance, end))
         grows, shrinks = grows << 1, shrinks << 1
         rises, falls = (shrinks | ~(same_diagonal | grows)) & every_row, grows & same_diagonal & every_row
-    return least
+    return closest
+
+
+def _closest_within(pattern: np.ndarray, words: np.ndarray, start: int, stop: int) -> tuple[int, int]:
+    distance, end = closest_stretch(pattern.tolist(), words[max(start, 0) : stop].tolist())
+    return distance, max(start, 0) + end
 
 
 def _merged(stretches: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:

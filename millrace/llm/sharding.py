@@ -23,6 +23,7 @@ from millrace.scratch import materialize
 from millrace.shipping import ship_package
 
 LOADS = ("size", "n_tokens", "n_rows")
+LANE_GROUPS = 50_000
 
 # Where a huge group makes it impossible to even out all three loads, bytes come first.
 _PRIORITIES = np.array([32.0, 1.0, 1.0])
@@ -38,7 +39,7 @@ def assign_shards(
     shards: int,
     group: Column | None = None,
     tokens: Column | None = None,
-    lane_groups: int = 50_000,
+    lane_groups: int = LANE_GROUPS,
 ) -> DataFrame:
     """For each row: `doc_id`, `size`, `n_tokens`, `text_crc32`, its `shard`, and its `slot` there.
 
@@ -51,39 +52,59 @@ def assign_shards(
     never split, even if it is larger than a shard. Repeated rows and rows without an id each get a
     slot. An empty table gives an empty one. Other columns are ignored.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
+    measured = _measured(docs, group, tokens)
+    placed = materialize(lookup(measured, _place_groups(measured, shards, lane_groups), ["group_id"]))
+    numbered = running(placed, ["shard"], ["doc_id", "size", "text_crc32"], sums={"slot": "n_rows"})
+    return numbered.selectExpr("doc_id", "size", "n_tokens", "text_crc32", "shard", "slot - 1 as slot")
+
+
+def write_shards(
+    docs: DataFrame, path: str, shards: int, group: Column | None = None, tokens: Column | None = None
+) -> None:
+    """Write whole rows as Parquet to `shard=<n>` in the new folder `path`, as `assign_shards` deals them.
+
+    A shard's files, in name order, hold its rows by `doc_id`; many tasks share the writing of each.
+    """
+    placements = _place_groups(_measured(docs, group, tokens), shards, LANE_GROUPS)
+    placed = lookup(docs.select(F.struct("*").alias("document"), _group_id(group)), placements, ["group_id"])
+    given = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() != "shard"]
+    placed.select(*given, "shard").orderBy("shard", "doc_id").write.partitionBy("shard").parquet(path)
+
+
+def pack(loads: np.ndarray, capacity: np.ndarray) -> np.ndarray:
+    """Place each row of `loads` in turn by the dot-product rule, given one row of capacity per shard."""
+    remaining, chosen = capacity.copy(), np.empty(len(loads), np.int32)
+    for number, (load, weighted) in enumerate(zip(loads, loads * _PRIORITIES)):
+        chosen[number] = shard = (remaining @ weighted).argmax()
+        remaining[shard] -= load
+    return chosen
+
+
+def _measured(docs: DataFrame, group: Column | None, tokens: Column | None) -> DataFrame:
     text = whole_text()
-    group = text if group is None else F.to_json(F.struct(group))
     tokens = F.regexp_count(text, F.lit(r"\S+")) if tokens is None else F.zeroifnull(tokens)
-    measured = materialize(
+    return materialize(
         docs.select(
             "doc_id",
             (F.octet_length(text).cast("bigint") + 1).alias("size"),
             tokens.cast("bigint").alias("n_tokens"),
             F.lit(1).alias("n_rows"),
             F.crc32(text).alias("text_crc32"),
-            F.unhex(F.md5(group)).alias("group_id"),
+            _group_id(group),
         )
     )
-    groups = materialize(measured.groupBy("group_id").agg(*[F.sum(load).alias(load) for load in LOADS]))
-    placed = materialize(lookup(measured, _place_groups(groups, shards, lane_groups), ["group_id"]))
-    numbered = running(placed, ["shard"], ["doc_id", "size", "text_crc32"], sums={"slot": "n_rows"})
-    return numbered.selectExpr("doc_id", "size", "n_tokens", "text_crc32", "shard", "slot - 1 as slot")
 
 
-def pack(loads: np.ndarray, capacity: np.ndarray) -> np.ndarray:
-    """Place each row of `loads` in turn by the dot-product rule, given one row of capacity per shard."""
-    remaining, chosen = capacity.copy(), np.empty(len(loads), np.int32)
-    for number, (load, weighted) in enumerate(zip(loads, loads * _PRIORITIES)):
-        chosen[number] = shard = (remaining @ weighted).argmax()
-        remaining[shard] -= load
-    return chosen
+def _group_id(group: Column | None) -> Column:
+    return F.unhex(F.md5(whole_text() if group is None else F.to_json(F.struct(group)))).alias("group_id")
 
 
-def _place_groups(groups: DataFrame, shards: int, lane_groups: int) -> DataFrame:
-    spark = groups.sparkSession
+def _place_groups(measured: DataFrame, shards: int, lane_groups: int) -> DataFrame:
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
+    spark = measured.sparkSession
     ship_package(spark)
+    groups = materialize(measured.groupBy("group_id").agg(*[F.sum(load).alias(load) for load in LOADS]))
     count, *totals = groups.agg(F.count("*"), *[F.zeroifnull(F.sum(load)) for load in LOADS]).first()
     shard_load = np.maximum(totals, 1) / shards
     is_heavy = F.greatest(*[F.col(n) / full for n, full in zip(LOADS, shard_load.tolist())]) > _HEAVY_SHARE

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from millrace.llm import queries
 from millrace.llm.decontamination import Benchmark, contamination_report, drop_contaminated
-from millrace.llm.edit_matching import ItemIndex, least_distance
+from millrace.llm.edit_matching import ItemIndex, closest_stretch
 from tests.helpers import assert_same_rows, frame, physical_plan
 from tests.llm.corpora import ODD_TEXTS, corpus_sql, documents, prose, with_clashing_columns
 
@@ -15,18 +15,18 @@ QUESTION = "Which of these ten invented words comes last of all?"
 LONG_ITEM = prose(1, 100)
 
 
-def distance_by_table(pattern, text):
+def closest_by_table(pattern, text):
     row = [0] * (len(text) + 1)
     for depth, wanted in enumerate(pattern, 1):
         above, row = row, [depth]
         for place, symbol in enumerate(text):
             row.append(min(above[place] + (symbol != wanted), above[place + 1] + 1, row[-1] + 1))
-    return min(row)
+    return min(row), row.index(min(row))
 
 
 @given(st.text("abc", max_size=90), st.text("abc", max_size=120))
 def test_bit_parallel_distance_matches_the_table(pattern, text):
-    assert least_distance(pattern, text) == distance_by_table(pattern, text)
+    assert closest_stretch(pattern, text) == closest_by_table(pattern, text)
 
 
 @settings(max_examples=150, deadline=None)
@@ -41,8 +41,9 @@ def test_pieces_miss_no_match(items, texts, rate):
 
     found = ItemIndex(range(len(items)), as_words(items), rate, 3).search(as_words(texts))
     for text, matches in zip(texts, found):
-        distances = [(number, distance_by_table(item, text), len(item)) for number, item in enumerate(items)]
-        assert sorted(matches) == [match for match in distances if match[1] <= rate * match[2]]
+        closest = [(number, len(item), *closest_by_table(item, text)) for number, item in enumerate(items)]
+        expected = [(n, edits, size, end) for n, size, edits, end in closest if edits <= rate * size]
+        assert sorted(matches) == expected
 
 
 def test_report_and_filter_over_several_blocks_of_items(spark):
@@ -50,10 +51,10 @@ def test_report_and_filter_over_several_blocks_of_items(spark):
     items += [(4, None), (5, "one")]
     benchmark = Benchmark(with_clashing_columns(frame(spark, ITEMS, items), "size", "block"), block_bytes=400)
     quoting = {
-        100: (f"{prose(2)}\n{QUESTION.upper().replace(' ', ',  ')} {prose(3)}", [(1, 0, 10)]),
-        101: ("which of those ten invented words comes last of", [(1, 2, 10)]),
-        102: (f"{ODD_TEXTS[-1]} {LONG_ITEM} {QUESTION}", [(1, 0, 10), (2, 0, 100)]),
-        None: ("An item without an id.", [(None, 1, 5)]),
+        100: (f"{prose(2)}\n{QUESTION.upper().replace(' ', ',  ')} {prose(3)}", [(1, 0, 10, 90)]),
+        101: ("which of those ten invented words comes last of", [(1, 2, 10, 9)]),
+        102: (f"{ODD_TEXTS[-1]} {LONG_ITEM} {QUESTION}", [(1, 0, 10, 60_110), (2, 0, 100, 60_100)]),
+        None: ("An item without an id.", [(None, 1, 5, 5)]),
     }
     clean = [*enumerate(ODD_TEXTS), (50, "which of those six invented words comes first of all")]
     rows = [*clean, *[(doc_id, text) for doc_id, (text, _) in quoting.items()]]

@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from millrace.llm import queries
-from millrace.llm.sharding import assign_shards, pack
+from millrace.llm.sharding import assign_shards, pack, write_shards
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 
@@ -51,7 +51,7 @@ def test_bytes_stay_even_when_one_text_is_a_third_of_the_rows(spark, as_if_large
     assert len(loads) == 8 and unevenness(loads)[0] < 0.03
 
 
-def test_odd_rows(spark):
+def test_odd_rows_are_placed_and_written(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "one"), (None, None)]
     docs = with_clashing_columns(documents(spark, rows), "size", "shard", "slot", "group_id")
     placed = assign_shards(docs, 4).collect()
@@ -60,6 +60,11 @@ def test_odd_rows(spark):
     expected = [(doc_id, len(content) + 1, zlib.crc32(content)) for doc_id, content in contents]
     assert_same_rows([(row.doc_id, row.size, row.text_crc32) for row in placed], expected)
 
+    write_shards(docs, f"{tmp_path}/shards", 4)
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert_same_rows(written.drop("shard"), [(*row, "mine", "mine", "mine") for row in rows])
+    assert_same_rows(written.select("doc_id", "shard"), [(row.doc_id, row.shard) for row in placed])
+
 
 def test_other_groups_and_token_counts(spark):
     rows = [(n, f"text {n}", ["a", "b", None][n % 3], n or None) for n in range(9)]
