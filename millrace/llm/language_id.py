@@ -104,9 +104,12 @@ def keep_languages(
     docs: DataFrame,
     profiles: LanguageProfiles,
     languages: Collection[str] | None = None,
-    min_score: float = 0.3,
+    min_score: float = 0.5,
 ) -> DataFrame:
-    """The rows, unchanged, that score at least `min_score` in one of `languages` (default: any learned)."""
+    """The rows, unchanged, that score at least `min_score` in one of `languages` (default: any learned).
+
+    A text in a language that was not learned still scores about 0.4 against one with the same alphabet.
+    """
     wanted = sorted(set(profiles.languages if languages is None else languages) - {UNDETERMINED})
     accepted = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
     return where_computed(docs, lambda texts: identify_languages(texts, profiles), accepted)

@@ -65,6 +65,13 @@ def test_empty_tables(spark, profiles):
     assert identify_languages(documents(spark, ["text"]), nothing_learned).first()[2:] == ("und", 0.0)
 
 
+def test_a_language_that_was_not_learned_is_rejected(spark, sample_dir):
+    docs = queries.read_documents(spark, sample_dir)
+    kept = keep_languages(docs, learn_profiles(docs.where("lang != 'fr'")))
+    before, after = [Counter(row.lang for row in rows.select("lang").collect()) for rows in (docs, kept)]
+    assert after.pop("fr", 0) < 0.05 * before.pop("fr") and after == before
+
+
 def test_query_is_accurate_on_held_out_documents(spark, sample_dir):
     truth = dict(corpus_sql(sample_dir, "select doc_id, lang from documents"))
     held_out = queries.predicted_languages(spark, sample_dir).where("held_out").collect()
