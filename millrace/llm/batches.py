@@ -59,6 +59,12 @@ def joined_bytes(values: pa.Array) -> np.ndarray:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
 
 
+def as_binary(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The numbers between each two bounds as one binary value, not copied."""
+    buffers = [None, pa.py_buffer(bounds * numbers.itemsize), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def with_computed(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], schema: str
 ) -> DataFrame:

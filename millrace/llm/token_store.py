@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import (
+    as_binary,
     bounds_of,
     joined_bytes,
     lengths,
@@ -76,7 +77,7 @@ def write_token_store(
     shared, id_type = spark.sparkContext.broadcast(encoder), encoder.id_type
 
     def encode(texts: pa.Array) -> Sequence:
-        return [_as_binary(*shared.value.encode(texts, end_id))]
+        return [as_binary(*shared.value.encode(texts, end_id))]
 
     with temporary_tables():
         texts = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -176,9 +177,4 @@ def _decode_segment(content: bytes, start: int, code: HuffmanCode, block_tokens:
     bounds = bounds_of(sizes)
     ids = code.decode(body[tables.nbytes :], checkpoints, block_tokens, int(bounds[-1]))
     named = pa.array(doc_ids, mask=np.arange(n_docs) < n_unnamed)
-    return named, start + bounds[:-1], sizes, _as_binary(ids.astype("<u4", copy=False), bounds)
-
-
-def _as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds * ids.itemsize), pa.py_buffer(ids)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+    return named, start + bounds[:-1], sizes, as_binary(ids.astype("<u4", copy=False), bounds)

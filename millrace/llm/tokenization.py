@@ -10,21 +10,21 @@ from __future__ import annotations
 import os
 import string
 from abc import ABC, abstractmethod
-from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from millrace.llm.batches import bounds_of, joined_bytes, lengths
+from millrace.llm.batches import as_binary, bounds_of, joined_bytes, lengths
+from millrace.llm.words import string_hashes
 
-# A worker remembers up to twice this many chunks, each of at most this many characters.
-CACHED_CHUNKS = 250_000
-MAX_CACHED_LENGTH = 32
+# Once a worker's chunks and their ids take this much, it forgets those that it has not met again.
+CACHE_BYTES = 48 * 2**20
 
 _CHUNKS_PER_CALL = 4_096
 
@@ -57,8 +57,7 @@ class TextEncoder(ABC):
         self.vocabulary_size = vocabulary_size
         self.id_type = np.dtype(np.uint16 if vocabulary_size <= 2**16 else np.uint32)
         self._by_word = by_word
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._cache = _ChunkCache()
 
     @abstractmethod
     def _encode_chunks(self, chunks: Sequence[str]) -> Iterable[Sequence[int]]:
@@ -72,27 +71,17 @@ class TextEncoder(ABC):
         cuts = np.flatnonzero(is_cut)
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
         numbered = chunks.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._packed_ids(distinct), pa.large_binary()).take(numbered.indices)
+        packed = self._cache.look_up(numbered.dictionary, self._packed_ids).take(numbered.indices)
         ids = joined_bytes(packed).view(self.id_type)
         bounds = bounds_of(lengths(packed))[np.searchsorted(cuts, text_bounds)] // self.id_type.itemsize
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _packed_ids(self, chunks: list[str]) -> list[bytes]:
-        """Chunks that go unused while the recent generation fills up are forgotten."""
-        if len(self._recent) > CACHED_CHUNKS:
-            self._older, self._recent = self._recent, {}
-        packed = list(map(self._recent.get, chunks))
-        absent = [place for place, ids in enumerate(packed) if ids is None]
-        for place in absent:
-            packed[place] = self._older.pop(chunks[place], None)
-        new = [place for place in absent if packed[place] is None]
-        for place, ids in zip(new, self._encode_chunks([chunks[place] for place in new])):
-            packed[place] = array(self.id_type.char, ids).tobytes()
-        self._recent.update((chunks[p], packed[p]) for p in absent if len(chunks[p]) <= MAX_CACHED_LENGTH)
-        return packed
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        encoded = list(self._encode_chunks(chunks.to_numpy(zero_copy_only=False).tolist()))
+        ids = np.fromiter(chain.from_iterable(encoded), self.id_type)
+        return as_binary(ids, bounds_of(list(map(len, encoded))))
 
 
 class LibraryEncoder(TextEncoder):
@@ -118,6 +107,38 @@ class LibraryEncoder(TextEncoder):
                 yield encoding.ids
 
 
+class _ChunkCache:
+    """Chunks and their ids in flat arrays ordered by hash, at a quarter of a dictionary's size."""
+
+    def __init__(self) -> None:
+        # The empty chunk stays first for good, so that every hash has an entry at or before it.
+        self._hashes, self._met_again = np.zeros(1, np.uint64), np.ones(1, bool)
+        self._chunks, self._ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+
+    def look_up(self, chunks: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct chunks; `encode` supplies those that are not known yet."""
+        hashes = string_hashes(chunks)
+        places = np.searchsorted(self._hashes, hashes, "right") - 1
+        is_new = pc.not_equal(self._chunks.take(places), chunks).to_numpy(zero_copy_only=False)
+        self._met_again[places[~is_new]] = True
+        new_chunks = chunks.filter(is_new)
+        new_ids = encode(new_chunks)
+        ids = pc.replace_with_mask(self._ids.take(places), is_new, new_ids)
+        self._add(hashes[is_new], new_chunks, new_ids)
+        return ids
+
+    def _add(self, hashes: np.ndarray, chunks: pa.Array, ids: pa.Array) -> None:
+        met_again = np.append(self._met_again, np.zeros(len(hashes), bool))
+        hashes = np.append(self._hashes, hashes)
+        order = np.argsort(hashes, kind="stable")
+        if self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES:
+            order = order[met_again[order]]
+            met_again[1:] = False
+        self._hashes, self._met_again = hashes[order], met_again[order]
+        self._chunks = pa.concat_arrays([self._chunks, chunks]).take(order)
+        self._ids = pa.concat_arrays([self._ids, ids]).take(order)
+
+
 def _word_cuts(content: np.ndarray) -> np.ndarray:
     """For each place before, between and after the bytes, whether a chunk starts there."""
     is_cut = np.zeros(len(content) + 1, bool)

@@ -27,9 +27,8 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash for every word, which is the same in every task."""
-        distinct = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
+        """The hash of every word."""
+        return string_hashes(self.vocabulary)[self.codes]
 
     def per_text(self, values: np.ndarray) -> list[np.ndarray]:
         """Cut an array with one value per word into one array per text."""
@@ -45,6 +44,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, codes[is_word], bounds_of(is_word)[pieces.offsets.to_numpy()])
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, which is the same in every task."""
+    contents = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(contents))
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every `width` consecutive words, given the hashes of the words."""
     count = max(len(hashes) - width + 1, 0)

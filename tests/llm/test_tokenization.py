@@ -33,6 +33,6 @@ def test_odd_texts(both):
 
 
 def test_forgetting_chunks_changes_no_id(both, monkeypatch):
-    monkeypatch.setattr(tokenization, "CACHED_CHUNKS", 20)
+    monkeypatch.setattr(tokenization, "CACHE_BYTES", 1_000)
     for seed in range(6):
         assert_encodes_alike(*both, [prose(seed % 3)])
