@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -9,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -22,6 +23,9 @@ SLICE_SIZE = 2 * 1024 * 1024
 # What a row adds to a slice besides its value, so that a slice of tiny texts is bounded too.
 _ROW_SIZE = 256
 
+# Spark's own default sends batches of tens of megabytes, each of which a task holds several times over.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text() -> Column:
     """A document's text, with null as the empty text."""
@@ -33,8 +37,9 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 
 def spans(sizes: np.ndarray, limit: int = SLICE_SIZE) -> Iterator[slice]:
-    """Consecutive runs of rows whose sizes, without that of the run's last row, stay below `limit`."""
-    slot = (np.cumsum(sizes) - sizes) // limit
+    """Even runs of rows whose sizes, without that of the run's last row, stay below `limit`."""
+    total = max(int(sizes.sum()), 1)
+    slot = (np.cumsum(sizes) - sizes) * math.ceil(total / limit) // total
     starts = np.flatnonzero(np.diff(slot, prepend=-1)).tolist()
     return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
 
@@ -72,7 +77,7 @@ def with_computed(
 
     Only `source` travels to Python, and only the results come back.
     """
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = arrow_schema(schema)
 
     @F.arrow_udf(struct_type(schema))
@@ -100,7 +105,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields one array or list for each column of `schema`."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,3 +113,10 @@ def map_batches(
             yield pa.record_batch(list(columns), schema=layout)
 
     return rows.mapInArrow(typed, schema)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Make this code importable on the executors, and keep Arrow batches small unless told otherwise."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 3 * SLICE_SIZE // 2)
