@@ -4,13 +4,12 @@ This is vector bin packing by the dot-product rule (Panigrahy et al., "Heuristic
 Packing", 2011): a group goes to the shard whose remaining capacity is best aligned with its own
 load. The rule is sequential, so it runs at two levels. The few groups that are heavy enough to matter
 on their own are placed first. The others are hashed into lanes, and each lane is packed by a task
-into its proportional part of the capacity that is left.
+into its proportional part of the capacity that is left. A group that would outweigh an ordinary lane
+joins one with groups of its own size.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,8 +27,9 @@ LANE_GROUPS = 50_000
 # Where a huge group makes it impossible to even out all three loads, bytes come first.
 _PRIORITIES = np.array([32.0, 1.0, 1.0])
 
-# A group is heavy if it fills more than this part of a shard in some load. That bounds their number.
-_HEAVY_SHARE = 1 / 64
+# An ordinary group fills at most this much of a shard's part of its lane, so others can make up for it.
+_ORDINARY_SHARE = 1 / 64
+_MIN_LANE_GROUPS_PER_SHARD = 256
 
 _PLACEMENTS = "group_id binary, shard int"
 
@@ -46,7 +46,7 @@ def assign_shards(
     Rows with equal `group` (default: the text) share a shard. `tokens` counts a row's tokens (default:
     its words), and `size` is the text's UTF-8 bytes plus 1 for a separator. Slots count from 0 without
     gaps, in order of `doc_id`. A task packs about `lane_groups` groups. The result does not depend on
-    how the input is partitioned, and of equally good shards the lowest is chosen.
+    how the input is partitioned: the groups' hashes decide between equally good shards.
 
     A null text counts as the empty one, null groups form one group, and null tokens are 0. A group is
     never split, even if it is larger than a shard. Repeated rows and rows without an id each get a
@@ -107,7 +107,11 @@ def _place_groups(measured: DataFrame, shards: int, lane_groups: int) -> DataFra
     groups = materialize(measured.groupBy("group_id").agg(*[F.sum(load).alias(load) for load in LOADS]))
     count, *totals = groups.agg(F.count("*"), *[F.zeroifnull(F.sum(load)) for load in LOADS]).first()
     shard_load = np.maximum(totals, 1) / shards
-    is_heavy = F.greatest(*[F.col(n) / full for n, full in zip(LOADS, shard_load.tolist())]) > _HEAVY_SHARE
+    fill = F.greatest(*[F.col(load) / full for load, full in zip(LOADS, shard_load.tolist())])
+    lane_groups = max(lane_groups, _MIN_LANE_GROUPS_PER_SHARD * shards)
+    ordinary = _ORDINARY_SHARE * lane_groups / max(count, lane_groups)
+    # Fills add up to at most len(LOADS) * shards, so there are fewer heavy groups than a lane holds.
+    is_heavy = fill > max(ordinary, len(LOADS) * shards / lane_groups)
 
     heavy = groups.where(is_heavy).toArrow().sort_by([("size", "descending"), ("group_id", "ascending")])
     heavy_loads = _loads(heavy) / shard_load
@@ -123,13 +127,17 @@ def _place_groups(measured: DataFrame, shards: int, lane_groups: int) -> DataFra
         # their hashes: taken by size, they would only trade one uneven load for another.
         sizes = loads[:, 0]
         order = np.argsort(-np.where(sizes > 2 * sizes.mean(), sizes, 0), kind="stable")
-        chosen = pack(loads[order], shares * loads.sum(axis=0))
+        # Less than one group's worth of noise keeps the lanes from all rounding in favour of one shard.
+        noise = np.random.default_rng(list(lane["group_id"][0].as_py())).random((shards, 1))
+        chosen = pack(loads[order], shares * loads.sum(axis=0) + noise * loads.min(axis=0))
         return pa.table({"group_id": lane["group_id"].take(order), "shard": chosen})
 
-    lanes = max(math.ceil(count / lane_groups), 1)
-    light = groups.where(~is_heavy).withColumn("lane", F.pmod(F.xxhash64("group_id"), F.lit(lanes)))
+    size_class = F.greatest(F.ceil(F.log2(fill / ordinary)), F.lit(0))
+    light = groups.where(~is_heavy).withColumn("size_class", size_class)
+    lanes = light.groupBy("size_class").agg(F.ceil(F.count("*") / lane_groups).alias("lanes"))
+    dealt = lookup(light, lanes, ["size_class"]).withColumn("lane", F.pmod(F.xxhash64("group_id"), "lanes"))
     placed_first = pa.table({"group_id": heavy["group_id"], "shard": heavy_shards})
-    placed_later = light.groupBy("lane").applyInArrow(pack_lane, _PLACEMENTS)
+    placed_later = dealt.groupBy("size_class", "lane").applyInArrow(pack_lane, _PLACEMENTS)
     return placed_later.unionByName(spark.createDataFrame(placed_first, _PLACEMENTS))
 
 

@@ -51,6 +51,12 @@ def test_bytes_stay_even_when_one_text_is_a_third_of_the_rows(spark, as_if_large
     assert len(loads) == 8 and unevenness(loads)[0] < 0.03
 
 
+def test_groups_that_outweigh_a_whole_lane_do_not_pile_up_in_one_shard(spark):
+    docs = spark.range(150_000).selectExpr("id as doc_id", "rpad(id, if(id < 150, 6000, 6), '.') as text")
+    sizes = assign_shards(docs, 2, lane_groups=512).groupBy("shard").sum("size").drop("shard").collect()
+    assert len(sizes) == 2 and unevenness(np.array(sizes)) < 0.02
+
+
 def test_odd_rows_are_placed_and_written(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "one"), (None, None)]
     docs = with_clashing_columns(documents(spark, rows), "size", "shard", "slot", "group_id")
