@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from millrace.operators.joins import lookup
 from millrace.operators.merge import union_all
 from millrace.scratch import materialize
-from millrace.sizing import ROWS_PER_BLOCK
+from millrace.sizing import ROWS_PER_BLOCK, shuffle_partitions
 
 STEPS_PER_PASS = 8
+_FEW_EDGES = 100
 _CHANGES = [f"change_{step}" for step in range(STEPS_PER_PASS)]
 
 
@@ -129,13 +130,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("degree"), F.bool_or(neighbour < node).alias("has_parent"))
             .agg(
                 F.max("degree").alias("degree"),
+                F.sum("degree").alias("ends"),
                 F.expr("any(has_parent and degree > 1)").alias("unsettled"),
             )
             .first()
         )
         if not state.unsettled:
             return edges.withColumnRenamed("neighbour", "component")
-        crowded = state.degree > ROWS_PER_BLOCK.of(edges.sparkSession)
+        # A node is divided between tasks if it has more edges than a block, or than a task's fair share.
+        fair_share = max(state.ends / shuffle_partitions(edges.sparkSession), _FEW_EDGES)
+        crowded = state.degree > min(ROWS_PER_BLOCK.of(edges.sparkSession), fair_share)
         large_star = (
             _with_least_neighbour(both_ways, crowded)
             .where(neighbour > node)
