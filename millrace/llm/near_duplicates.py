@@ -9,8 +9,11 @@ No step lists the pairs within a bucket or a group.
 3. A task confirms the candidates of one neighbourhood, skips those it has already connected, and
    returns a spanning forest. A neighbourhood too large for one task is dealt into blocks.
 4. Across those blocks, only the members outside the neighbourhood's largest component can still
-   add a link. They are compared with the rest, block against block. A group of copies therefore
-   costs its size, and only documents that resemble many others without being linked cost more.
+   add a link. They are compared with it and with each other, block against block. Where they
+   outnumber it, they first meet only the component, since it usually absorbs them.
+
+A group of copies therefore costs its size, and only documents that resemble many others without
+being linked to them cost more.
 """
 
 from __future__ import annotations
@@ -62,9 +65,13 @@ def near_duplicate_groups(
         sets = materialize(
             profiles.where(comparable)
             .groupBy("set_id", "n_shingles")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
+            .agg(
+                F.min("doc_id").alias("doc_id"),
+                F.first("buckets").alias("buckets"),
+                F.count("*").alias("n_copies"),
+            )
         )
-        originals = sets.select("set_id", F.col("doc_id").alias("original"))
+        originals = sets.where("n_copies > 1").select("set_id", F.col("doc_id").alias("original"))
         copies = lookup(profiles.where(comparable).select("doc_id", "set_id"), originals, ["set_id"])
         components = _components(
             texts, copies.select("doc_id", "original"), _neighbourhoods(sets), matcher, block_shingles
@@ -103,6 +110,7 @@ def _components(
     texts: DataFrame, copies: DataFrame, members: DataFrame, matcher: _Matcher, block_shingles: int
 ) -> DataFrame:
     """The components of the links from `copies` and of all the links within each neighbourhood."""
+    texts = materialize(texts.join(broadcast_if_small(members), "doc_id", "left_semi"))
     sizes = members.groupBy("anchor").agg(_blocks(F.lit(True), block_shingles).alias("blocks"))
     divided = materialize(sizes.where("blocks > 1"))
     dealt = lookup(members, divided, ["anchor"], "left")
@@ -113,16 +121,19 @@ def _components(
     )
     tiles = tiles.selectExpr("*", "doc_id as component_id", "true as is_probe", "true as is_target")
     components = connected_components(copies.union(_confirmed_links(texts, tiles, matcher)))
-    if divided.isEmpty():
-        return components
 
-    unsettled = materialize(_with_component(dealt.where(F.isnotnull("blocks")), components))
-    further = _confirmed_links(texts, _tiles_across_blocks(unsettled, block_shingles), matcher)
-    return connected_components(components.union(further))
+    unsettled = dealt.where(F.isnotnull("blocks"))
+    for main_only in (F.col("n_outer") > F.col("n_main"), F.lit(False)):
+        if unsettled.isEmpty():
+            break
+        placed = _in_blocks(_with_component(unsettled.select(members.columns), components), block_shingles)
+        further = _confirmed_links(texts, _tiles_across_blocks(placed, main_only), matcher)
+        components, unsettled = connected_components(components.union(further)), placed.where(main_only)
+    return components
 
 
-def _tiles_across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Pair every block of outsiders with itself, with the later ones and with the main component's."""
+def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal each neighbourhood that has outsiders into `n_outer` blocks of them and `n_main` of the rest."""
     main = (
         members.groupBy("anchor", "component_id")
         .count()
@@ -130,23 +141,26 @@ def _tiles_across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
         .agg(F.max_by("component_id", F.struct("count", "component_id")).alias("main"))
     )
     outside = F.col("component_id") != F.col("main")
-    members = lookup(members, main, ["anchor"])
+    members = materialize(lookup(members, main, ["anchor"]))
     layout = members.groupBy("anchor").agg(
         _blocks(outside, block_shingles).alias("n_outer"), _blocks(~outside, block_shingles).alias("n_main")
     )
     block = F.when(outside, _deal("n_outer")).otherwise(F.col("n_outer") + _deal("n_main"))
-    partners = F.col("n_outer") + F.when(outside, F.col("n_main")).otherwise(0)
-    return (
-        lookup(members, layout.where(F.isnotnull("n_outer")), ["anchor"])
-        .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
-        .selectExpr(
-            "anchor",
-            "doc_id",
-            "least(block, partner) * (n_outer + n_main) + greatest(block, partner) as tile",
-            "component_id",
-            "block <= partner as is_probe",
-            "block >= partner as is_target",
-        )
+    return lookup(members, layout.where(F.isnotnull("n_outer")), ["anchor"]).withColumn("block", block)
+
+
+def _tiles_across_blocks(placed: DataFrame, main_only: Column) -> DataFrame:
+    """Pair every block of outsiders with the main component's and, unless `main_only`, with theirs."""
+    n_outer, is_outsider = F.col("n_outer"), F.col("block") < F.col("n_outer")
+    first = F.when(is_outsider & main_only, n_outer).otherwise(0)
+    last = n_outer + F.when(is_outsider, F.col("n_main")).otherwise(0) - 1
+    return placed.withColumn("partner", F.explode(F.sequence(first, last))).selectExpr(
+        "anchor",
+        "doc_id",
+        "least(block, partner) * (n_outer + n_main) + greatest(block, partner) as tile",
+        "component_id",
+        "block <= partner as is_probe",
+        "block >= partner as is_target",
     )
 
 
@@ -162,7 +176,7 @@ def _confirmed_links(texts: DataFrame, tiles: DataFrame, matcher: _Matcher) -> D
     def forest(tile: pa.Table) -> pa.Table:
         return matcher.spanning_links(tile)
 
-    located = texts.join(broadcast_if_small(tiles), "doc_id")
+    located = texts.join(tiles, "doc_id")
     return located.groupBy("anchor", "tile").applyInArrow(forest, "node bigint, root bigint")
 
 

@@ -67,6 +67,18 @@ def test_a_large_loose_group_divided_into_blocks_loses_no_link(spark, as_if_larg
     assert_same_rows(found, expected)
 
 
+def test_variants_that_are_linked_only_through_a_late_original_form_one_group(spark):
+    original = prose(5, 100).split()
+    variants = [
+        " ".join(f"edit{seed}" if (place - seed) % 25 == 0 else word for place, word in enumerate(original))
+        for seed in range(25)
+    ]
+    texts = [*variants, " ".join(original)]
+    assert all(kept for *_, kept in groups_by_all_pairs(variants[2:23:3], 2))
+    found = near_duplicate_groups(documents(spark, texts), MinMaxHash(2), block_shingles=1_000)
+    assert {row.component_id for row in found.collect()} == {0}
+
+
 def test_dropping_keeps_columns_repeated_ids_and_rows_without_an_id(spark):
     text = prose(4, 200)
     rows = [(7, text), (7, text), (9, edited(text, 1, 0)), (9, edited(text, 1, 0)), (None, text), (3, None)]
