@@ -21,11 +21,17 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark would otherwise start a task for every day folder that it lists.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; the master and sizing come from spark-submit or from `settings`."""
     options = {**SESSION_DEFAULTS, **(settings or {})}
-    return configure(SparkSession.builder.appName(app_name).config(map=options).getOrCreate())
+    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.conf.get("spark.sql.shuffle.partitions"))
+    return configure(spark)
 
 
 def configure(spark: SparkSession) -> SparkSession:
