@@ -11,6 +11,7 @@ with nulls first, and must tell the rows of a key apart.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -83,7 +84,7 @@ def running(
     carries = summaries.select(_BLOCK, *keys, F.struct(*across).alias("_carry"))
     carry = F.col("_carry")
     return (
-        join_on(within_blocks, broadcast_if_small(carries), [_BLOCK, *keys], "left")
+        join_on(within_blocks, _shared(carries), [_BLOCK, *keys], "left")
         .withColumns(
             {
                 **{name: F.col(name) + F.zeroifnull(carry[name]) for name in sums},
@@ -134,7 +135,7 @@ def number_runs(
         .select(_BLOCK, *keys, (runs_so_far - F.col("_runs")).alias("_carry"))
     )
     return (
-        join_on(numbered, broadcast_if_small(carries), [_BLOCK, *keys], "left")
+        join_on(numbered, _shared(carries), [_BLOCK, *keys], "left")
         .withColumn(name, F.col(name) + F.zeroifnull("_carry"))
         .drop(_BLOCK, "_carry")
     )
@@ -153,6 +154,12 @@ def with_next(rows: DataFrame, keys: Sequence[str], number: str, **columns: str)
     return join_on(rows, following, [*keys, number], "left")
 
 
+def _shared(carries: DataFrame) -> DataFrame:
+    """The cuts bound the number of carries and their keys, but texts or lists in them must be measured."""
+    is_unbounded = re.search("string|binary|variant|array<|map<", dict(carries.dtypes)["_carry"])
+    return broadcast_if_small(carries) if is_unbounded else F.broadcast(carries)
+
+
 def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Blocks:
     """Label each row with its block, and say which rows have a key that a cut may divide."""
     position, key_hash = F.struct(*keys, *order), F.xxhash64(F.lit(0), *keys)
