@@ -16,6 +16,13 @@ _STANDARD_JSON = {
 # Keys that no text can guess, and so cannot forge after closing the wrapper itself.
 _ITEMS_KEY, _END_KEY = secrets.token_hex(8), secrets.token_hex(8)
 
+# Marks around a number that travels as a string; no text can guess these either.
+_OPENS, _CLOSES = f"<{secrets.token_hex(8)}", f">{secrets.token_hex(8)}"
+
+# JSON up to the next number that is not a short integer, and such a number where a value may end.
+_UP_TO_NUMBER = r'(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,18}+(?![\d.eE]))*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+(?:[,\]}]|\z))"
+
 
 def json_or_null(text: Column, data_type: str) -> Column:
     """Parse text that is exactly one JSON value of `data_type`; anything else gives null.
@@ -36,6 +43,20 @@ def json_or_null(text: Column, data_type: str) -> Column:
     return F.transform(F.array(parsed), only_item)[0]
 
 
+def protect_numbers(text: Column) -> Column:
+    """Turn the fractions, exponents and long integers of JSON text into marked strings.
+
+    Spark's parser would pass them through a double, which rounds long ones and turns 1e400 into
+    "Infinity". Broken JSON stays broken. Apply `restore_numbers` to every text taken from the result.
+    """
+    return F.regexp_replace(text, rf"\G({_UP_TO_NUMBER})({_NUMBER})", f'$1"{_OPENS}$2{_CLOSES}"')
+
+
+def restore_numbers(text: Column) -> Column:
+    """Give protected numbers their own spelling back, in JSON text or in a decoded string."""
+    return F.regexp_replace(text, f'"?{_OPENS}|{_CLOSES}"?', "")
+
+
 def json_elements(text: Column) -> Column:
     """The elements of a JSON array as text: strings decoded, nulls kept, the rest as JSON.
 

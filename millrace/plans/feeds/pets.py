@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_text import json_if_present, json_or_null, variant_string
+from millrace.functions.json_text import (
+    json_if_present,
+    json_or_null,
+    protect_numbers,
+    restore_numbers,
+    variant_string,
+)
 from millrace.functions.text import folded, integer_or_null
 from millrace.operators.projection import with_parsed
 from millrace.operators.ranking import top_per_group
@@ -25,14 +31,16 @@ DOCUMENT_SCHEMA = (
 
 
 def check_pet_files(files: DataFrame) -> DataFrame:
-    """Add each file's parsed `pets`, and the `reason` why it cannot load, if there is one."""
+    """Add each file's parsed `pets`, with numbers protected, and any `reason` why it cannot load."""
 
     def has_bad_year(pet: Column) -> Column:
         return pet["birthYear"].isNotNull() & integer_or_null(pet["birthYear"]).isNull()
 
-    parsed = with_parsed(spread(files), pets=json_or_null(F.col("body"), DOCUMENT_SCHEMA)["pets"])
+    document = json_or_null(protect_numbers(F.col("body")), DOCUMENT_SCHEMA)
+    parsed = with_parsed(spread(files), pets=document["pets"])
     reason = (
         F.when(F.isnull("body") | (F.col("body") == ""), "empty")
+        .when(~F.is_valid_utf8("body"), "not_utf8")
         .when(F.isnull("pets") | F.exists("pets", F.isnull), "not_a_list_of_pets")
         .when(F.exists("pets", has_bad_year), "bad_birth_year")
     )
@@ -65,11 +73,11 @@ def _pets_and_rejects(checked: DataFrame) -> DataFrame:
         .select(
             *file,
             (F.col("position") + 1).alias("pet_no"),
-            pet["name"].alias("name"),
-            pet["species"].alias("species"),
-            json_if_present(pet["favFoods"]).alias("favfoods"),
+            restore_numbers(pet["name"]).alias("name"),
+            restore_numbers(pet["species"]).alias("species"),
+            restore_numbers(json_if_present(pet["favFoods"])).alias("favfoods"),
             pet["birthYear"].cast("int").alias("birthyear"),
-            pet["photo"].alias("photo"),
+            restore_numbers(pet["photo"]).alias("photo"),
         )
     )
 

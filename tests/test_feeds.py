@@ -139,6 +139,27 @@ def test_pets_append_on_every_run_but_are_quarantined_once(spark, store):
     )
 
 
+def test_numbers_in_a_pet_keep_their_spelling(spark, warehouse):
+    foods = f'[1e400,1.50,{"9" * 50},"2.50",{{"grams":-1E-400}},7]'
+    body = f'{{"pets": [{{"name": 1.10, "species": [2e0], "favFoods": {foods}}}, {{"favFoods": 1e400}}]}}'
+    warehouse.run(pets.load_pets, files(spark, body, '{"pets": [{"birthYear": 2019.0}]}'))
+    assert_same_rows(
+        warehouse.read(PETS).select("name", "species", "favfoods"),
+        [("1.10", "[2e0]", foods), (None, None, "1e400")],
+    )
+    assert rows_of(warehouse.read(pets.PETS_QUARANTINE).select("reason")) == [("bad_birth_year",)]
+
+
+def test_a_pet_file_in_another_encoding_is_quarantined_unchanged(spark, warehouse, tmp_path):
+    content = '{"pets": [{"name": "Chloé"}]}'.encode("latin-1")
+    (tmp_path / "pet_files").mkdir()
+    (tmp_path / "pet_files" / "1.json").write_bytes(content)
+    warehouse.run(pets.load_pets, read_source(spark, str(tmp_path), "pet_files"))
+    rejected = warehouse.read(pets.PETS_QUARANTINE).selectExpr("reason", "binary(body)")
+    assert rows_of(rejected) == [("not_utf8", content)]
+    assert warehouse.read(PETS).isEmpty()
+
+
 def test_every_pet_of_a_usable_file_becomes_a_row(spark, data_dir):
     scanned = steps.scan_json(spark, data_dir).where("reason is null and pet_count > 0")
     loaded = steps.explode_records(spark, data_dir).groupBy("file_id").count()

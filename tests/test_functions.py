@@ -132,6 +132,18 @@ def test_exact_members_keep_order_nulls_and_number_spelling(spark):
     check(spark, lambda value: exact_json.exact_members(value, ["v"])["v"], cases)
 
 
+def test_protected_numbers_survive_parsing_and_broken_json_stays_broken(spark):
+    def copied(value):
+        parsed = json_text.json_or_null(json_text.protect_numbers(value), "variant")
+        return json_text.restore_numbers(json_text.json_if_present(parsed))
+
+    sound = ["1e400", "-0.0", "9" * 2_000, '[1.50,7,-7,"1.50",true,null]', '{"a\\"1.0,":[1E+2,"\\\\",2.0]}']
+    sound += ["[" + '"a\\n",1,' * 50_000 + "1.0]", '["' + "\\n" * 50_000 + '",1.0]']
+    broken = ["[01.5]", "[1.]", "[.5]", "[+1.5]", "[1.5.5]", "[1e]", "[--1.5]", "{1.5:2}", "[1.5 2.5]"]
+    broken += ['["a,1.5]', None]
+    check(spark, copied, [(value, value) for value in sound] + [(value, None) for value in broken])
+
+
 def test_written_json_is_compact_and_keeps_order_and_nulls(spark):
     cases = [({"z": 'é🙂"\n', "a": None}, '{"z":"é🙂\\"\\n","a":null}'), (None, "null")]
     check(spark, json_text.json_always, cases, "struct<z: string, a: string>")
