@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "millrace-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             # Tiny inputs never repay the optimizing compiler, and the same plans recur.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
