@@ -31,27 +31,37 @@ class Benchmark:
     is too common to prove anything and matches nothing. Repeated items count once, and an item without
     an id is reported with a null one. A block holds `block_bytes` of items, plus at most one more
     item; a larger benchmark takes a scan per block and gives the same result.
+
+    With `passage_words`, a longer item is cut into passages of that length that overlap by half, and
+    a document holds the item if it holds any of them. That finds every literal quote of one and a half
+    passages, wherever in the item it starts.
     """
 
     def __init__(
-        self, items: DataFrame, error_rate: float = 0.2, min_words: int = 5, block_bytes: int = 8 * 2**20
+        self,
+        items: DataFrame,
+        error_rate: float = 0.2,
+        min_words: int = 5,
+        block_bytes: int = 8 * 2**20,
+        passage_words: int | None = None,
     ):
         if not 0 <= error_rate < 1:
             raise ValueError("error_rate must be at least 0 and below 1")
+        if passage_words is not None and passage_words < max(min_words, 1):
+            raise ValueError("passage_words must be positive and at least min_words")
         distinct = items.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
         sized = distinct.selectExpr("*", "xxhash64(text) as text_hash", "octet_length(text) + 1 as size")
         placed = offsets(materialize(sized), ["item_id", "text_hash"], "size")
         self._items = materialize(placed.selectExpr("item_id", "text", f"offset div {block_bytes} as block"))
-        self._error_rate = Fraction(error_rate).limit_denominator(10**6)
-        self._min_words = min_words
+        rate = Fraction(error_rate).limit_denominator(10**6)
+        self._index = partial(ItemIndex, error_rate=rate, min_words=min_words, passage_words=passage_words)
 
     def indexes(self) -> Iterator[ItemIndex]:
         """The index of each block in turn; a benchmark without items has one that finds nothing."""
         last_block = self._items.agg(F.zeroifnull(F.max("block"))).first()[0]
         for block in range(last_block + 1):
             items = self._items.where(F.col("block") == block).toArrow()
-            texts = items["text"].combine_chunks()
-            yield ItemIndex(items["item_id"].to_pylist(), texts, self._error_rate, self._min_words)
+            yield self._index(items["item_id"].to_pylist(), items["text"].combine_chunks())
 
 
 def contamination_report(docs: DataFrame, benchmark: Benchmark) -> DataFrame:

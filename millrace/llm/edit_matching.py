@@ -24,7 +24,10 @@ _SIEVE_BITS = 22
 
 
 class Match(NamedTuple):
-    """An item's closest occurrence in a text, and the number of words up to its end; the first wins ties."""
+    """An item's closest occurrence in a text, and the number of words up to its end; the first wins ties.
+
+    For an item that is searched in passages, `item_words` is the length of a passage.
+    """
 
     item_id: int | None
     distance: int
@@ -32,29 +35,44 @@ class Match(NamedTuple):
     end_word: int
 
 
-class _Item(NamedTuple):
+class _Pattern(NamedTuple):
+    """A whole item or one of its passages."""
+
+    item_no: int
     item_id: int | None
     words: np.ndarray
     budget: int
 
 
 class ItemIndex:
-    """The pieces of some items by their hash. Items of fewer than `min_words` words are left out."""
+    """The pieces of some items by their hash.
 
-    def __init__(self, item_ids: Sequence[int | None], texts: pa.Array, error_rate: Fraction, min_words: int):
+    Items of fewer than `min_words` words are left out. Those of more than `passage_words` are searched
+    in passages of that length, which overlap by half.
+    """
+
+    def __init__(
+        self,
+        item_ids: Sequence[int | None],
+        texts: pa.Array,
+        error_rate: Fraction,
+        min_words: int,
+        passage_words: int | None = None,
+    ):
         words = plain_words(texts)
-        self._items = [
-            _Item(item_id, hashes, int(error_rate * len(hashes)))
-            for item_id, hashes in zip(item_ids, words.per_text(words.hashes()))
+        self._patterns = [
+            _Pattern(item_no, item_id, passage, int(error_rate * len(passage)))
+            for item_no, (item_id, hashes) in enumerate(zip(item_ids, words.per_text(words.hashes())))
             if len(hashes) >= max(min_words, 1)
+            for passage in _passages(hashes, passage_words or len(hashes))
         ]
         self._pieces: dict[int, list[tuple[int, int]]] = defaultdict(list)
         self._widths: set[int] = set()
         self._sieve = np.zeros(2**_SIEVE_BITS, bool)
-        for number, item in enumerate(self._items):
-            cuts = [len(item.words) * piece // (item.budget + 1) for piece in range(item.budget + 2)]
+        for number, (_, _, pattern, budget) in enumerate(self._patterns):
+            cuts = [len(pattern) * piece // (budget + 1) for piece in range(budget + 2)]
             for start, stop in pairwise(cuts):
-                key = int(window_hashes(item.words[start:stop], stop - start)[0])
+                key = int(window_hashes(pattern[start:stop], stop - start)[0])
                 self._pieces[key].append((number, start))
                 self._widths.add(stop - start)
                 self._sieve[key >> (64 - _SIEVE_BITS)] = True
@@ -64,17 +82,18 @@ class ItemIndex:
         words = plain_words(texts)
         hashes = words.hashes()
         by_text = words.per_text(hashes)
-        matches: list[list[Match]] = [[] for _ in by_text]
+        closest: list[dict[int, Match]] = [{} for _ in by_text]
         for (text, number), starts in self._hits(hashes, words.bounds).items():
-            item_id, pattern, budget = self._items[number]
+            item_no, item_id, pattern, budget = self._patterns[number]
             stretches = _merged((start - budget, start + len(pattern) + budget) for start in sorted(starts))
             distance, end = min(_closest_within(pattern, by_text[text], *stretch) for stretch in stretches)
             if distance <= budget:
-                matches[text].append(Match(item_id, distance, len(pattern), end))
-        return matches
+                match = Match(item_id, distance, len(pattern), end)
+                closest[text][item_no] = min(match, closest[text].get(item_no, match))
+        return [list(matches.values()) for matches in closest]
 
     def _hits(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """By text and item, where the item would start if no edit came before the piece that was hit."""
+        """By text and pattern, where the pattern would start if no edit came before the piece that was hit."""
         hits = defaultdict(set)
         for width in self._widths:
             windows = window_hashes(hashes, width)
@@ -117,6 +136,11 @@ def closest_stretch(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> tu
     return closest
 
 
+def _passages(words: np.ndarray, size: int) -> list[np.ndarray]:
+    last = max(len(words) - size, 0)
+    return [words[start : start + size] for start in (*range(0, last, max(size // 2, 1)), last)]
+
+
 def _closest_within(pattern: np.ndarray, words: np.ndarray, start: int, stop: int) -> tuple[int, int]:
     distance, end = closest_stretch(pattern.tolist(), words[max(start, 0) : stop].tolist())
     return distance, max(start, 0) + end

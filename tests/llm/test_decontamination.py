@@ -1,6 +1,7 @@
 from fractions import Fraction
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -66,6 +67,27 @@ def test_report_and_filter_over_several_blocks_of_items(spark):
     assert_same_rows(drop_contaminated(docs, benchmark), [(*row, "mine", "mine") for row in clean * 2])
 
 
+@settings(deadline=None)
+@given(st.integers(5, 30), st.integers(0, 55))
+def test_any_quote_of_one_and_a_half_passages_is_found_once(passage_words, start):
+    index = ItemIndex([None], pa.array([LONG_ITEM]), Fraction(0), 5, passage_words)
+    quote = " ".join(LONG_ITEM.split()[start : start + passage_words * 3 // 2])
+    [[match]] = index.search(pa.array([quote]))
+    assert match[:3] == (None, 0, passage_words)
+
+
+def test_passages_find_part_of_a_long_item(spark):
+    items, part = frame(spark, ITEMS, [(1, QUESTION), (2, LONG_ITEM)]), LONG_ITEM.split()[30:50]
+    part[7] = "changed"
+    docs = documents(spark, [f"{prose(2)} {' '.join(part)} {prose(3)}", QUESTION, LONG_ITEM, prose(4), None])
+    report = contamination_report(docs, Benchmark(items, passage_words=20)).select("doc_id", "matches")
+    found = {0: [(2, 1, 20, 100)], 1: [(1, 0, 10, 10)], 2: [(2, 0, 20, 20)]}
+    assert dict(report.collect()) == found | {3: [], 4: []}
+    assert_same_rows(drop_contaminated(docs, Benchmark(items)).select("doc_id"), [(0,), (3,), (4,)])
+    with pytest.raises(ValueError, match="passage_words"):
+        Benchmark(items, passage_words=4)
+
+
 def test_empty_tables_and_a_filter_without_a_shuffle(spark):
     no_items = Benchmark(frame(spark, ITEMS, []))
     kept = drop_contaminated(documents(spark, [QUESTION]), no_items)
