@@ -48,8 +48,8 @@ def table_rows(folder, name):
 def run_sql(folder, sql):
     """The column names and rows of a DuckDB query over the folder's tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(sql)
         return result.columns, result.fetchall()
 
