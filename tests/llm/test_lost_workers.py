@@ -1,4 +1,4 @@
-"""Results do not change when the first attempt at every Python task dies with its work half done."""
+"""Results do not change when the first attempt at a Python task dies with its work half done."""
 
 import os
 import uuid
