@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+import sys
 from datetime import datetime
 from functools import cache
 from xml.dom import minidom
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from millrace.plans.feeds import nutrition, pets
 from millrace.plans.feeds.all_feeds import load_all_feeds
 from millrace.queries import feeds, steps, streams
+from millrace.sources import nutrition_xml
 from millrace.sources.inputs import read_source
 from millrace.sources.nutrition_xml import NUTRIENTS
 from millrace.tables import DAILY_VALUES, FOOD_MICROS, FOOD_NUTRIENTS, FOODS, PETS
@@ -173,6 +175,36 @@ def test_each_defect_is_named(spark):
     assert [(*edit[:2], problem) for edit, problem in zip(NUTRITION_EDITS, problems)] == NUTRITION_EDITS
 
 
+def test_parsing_more_files_in_one_task_takes_no_more_memory(spark, monkeypatch):
+    parse, marker = nutrition_xml._document, []
+
+    def counted(body):
+        """Every parsed document refers to the marker, so its references count those still in memory."""
+        live = [("live", str(sys.getrefcount(marker)), "")]
+        return {**parse(body), "daily_values": live, "marker": marker}
+
+    def documents_held(file_count):
+        documents = spark.range(file_count, numPartitions=1).select(
+            nutrition_xml.nutrition_document(F.lit(NUTRITION)).alias("document")
+        )
+        live = F.col("document.daily_values")[0]["text"].cast("long")
+        return documents.agg(F.max(live) - F.min(live)).first()[0]
+
+    monkeypatch.setattr(nutrition_xml, "_document", counted)
+    assert 0 < documents_held(8000) < 2 * documents_held(1000)
+
+
+def test_files_of_any_size_in_one_task_keep_their_own_foods(spark):
+    def document(name, foods):
+        return f"<nutrition>{f'<food><name>{name}</name></food>' * foods}</nutrition>"
+
+    counts = [20_000, None, 1, *range(200), None, None, 0, 20_000]
+    bodies = [None if count is None else document(n, count) for n, count in enumerate(counts)]
+    checked = nutrition.check_nutrition_files(files(spark, *bodies).coalesce(1))
+    names = [row.name for row in checked.orderBy("file_id").select("foods.name").collect()]
+    assert names == [None if count is None else [str(n)] * count for n, count in enumerate(counts)]
+
+
 def test_undecodable_and_crafted_files_are_quarantined(spark, warehouse, tmp_path):
     contents = {
         "nutrition_files/1.xml": NUTRITION.encode(),
