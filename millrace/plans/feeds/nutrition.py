@@ -14,7 +14,7 @@ from millrace.scratch import materialize
 from millrace.session import concurrently
 from millrace.sinks.transaction import Transaction
 from millrace.sizing import spread
-from millrace.sources.nutrition_xml import NUTRIENTS, nutrition_document
+from millrace.sources.nutrition_xml import NUTRIENTS, limit_batch_size, nutrition_document
 from millrace.tables import DAILY_VALUES, FOOD_MICROS, FOOD_NUTRIENTS, FOODS, file_quarantine
 
 NUTRITION_QUARANTINE = file_quarantine("nutrition")
@@ -30,6 +30,7 @@ def check_nutrition_files(files: DataFrame, with_foods: bool = True) -> DataFram
     'daily_values', 'food' or 'micros'. `body` is kept only for files that have one. A job that needs
     no foods can spare storing them; they are checked all the same.
     """
+    limit_batch_size(files.sparkSession)
     parsed = with_parsed(spread(files), document=nutrition_document(F.col("body")))
     foods, daily_values = F.col("document.foods"), F.col("document.daily_values")
     lacks_units = F.exists(daily_values, lambda entry: entry["units"].isNull())

@@ -1,5 +1,6 @@
 import os
 import uuid
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,8 @@ import pytest
 from millrace.session import build_session, session_settings
 from millrace.sinks.database import Database
 from millrace.sinks.warehouse import Warehouse
-from tests.awkward_data import awkward_tables
+from millrace.sources import nutrition_xml
+from tests.awkward_data import NUTRITION, awkward_tables
 from tests.helpers import AS_IF_LARGE, write_tables
 
 
@@ -56,6 +58,27 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def bulky_feed_dir(spark, tmp_path_factory):
+    """A hundred made-up nutrition files of two foods each, padded to 10 MB in all, that one task reads."""
+    files = [(n, datetime(2026, 1, 1), NUTRITION.ljust(100_000)) for n in range(100)]
+    return write_tables(tmp_path_factory.mktemp("bulky"), {"nutrition_files": files})
+
+
+@pytest.fixture
+def low_memory_spark(spark, monkeypatch):
+    """A session with fresh settings, whose nutrition parser fails on more than 4 MB of XML at once."""
+    slices = nutrition_xml._slices
+
+    def limited(bodies):
+        if bodies.nbytes > 4_000_000:
+            raise MemoryError(f"received {bodies.nbytes} bytes of XML at once")
+        return slices(bodies)
+
+    monkeypatch.setattr(nutrition_xml, "_slices", limited)
+    return spark.newSession()
+
+
 @pytest.fixture
 def as_if_large(spark):
     with session_settings(spark, AS_IF_LARGE):

@@ -205,6 +205,18 @@ def test_files_of_any_size_in_one_task_keep_their_own_foods(spark):
     assert names == [None if count is None else [str(n)] * count for n, count in enumerate(counts)]
 
 
+def test_the_tags_of_a_bulky_feed_are_normalized_in_little_memory(low_memory_spark, bulky_feed_dir):
+    names = steps.normalize_name(low_memory_spark, bulky_feed_dir)
+    assert sorted(row.nutrient for row in names.collect()) == sorted(NutritionFeed(bulky_feed_dir).daily)
+
+
+def test_a_batch_size_that_the_user_chose_is_kept(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(setting, "1000")
+    nutrition.check_nutrition_files(files(session, NUTRITION))
+    assert session.conf.get(setting) == "1000"
+
+
 def test_undecodable_and_crafted_files_are_quarantined(spark, warehouse, tmp_path):
     contents = {
         "nutrition_files/1.xml": NUTRITION.encode(),
