@@ -124,3 +124,9 @@ def test_a_day_on_raw_files_splits_the_csv_and_follows_the_saved_cursors(spark,
     assert warehouse.read(TEMPERATURE_CALENDAR).distinct().count() == 300
     assert "event_docs=2026-03-03T00:00:00" in run("saved-cursors")
     assert "snapshots/000000000001.json" in run("list-retired")
+
+
+def test_a_day_with_a_bulky_feed_runs_in_little_memory(low_memory_spark, bulky_feed_dir):
+    totals = daily.daily_run_with_restart(low_memory_spark, bulky_feed_dir)
+    counts = {row.table_name: row.row_count for row in totals.collect()}
+    assert (counts["daily_values"], counts["foods"], counts["food_nutrients"]) == (3, 200, 1400)
