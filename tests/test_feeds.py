@@ -210,6 +210,11 @@ def test_the_tags_of_a_bulky_feed_are_normalized_in_little_memory(low_memory_spa
     assert sorted(row.nutrient for row in names.collect()) == sorted(NutritionFeed(bulky_feed_dir).daily)
 
 
+def test_the_foods_of_a_bulky_feed_are_flattened_in_little_memory(low_memory_spark, bulky_feed_dir):
+    foods = steps.flatten_nested(low_memory_spark, bulky_feed_dir)
+    assert_same_rows(foods, NutritionFeed(bulky_feed_dir).foods)
+
+
 def test_a_batch_size_that_the_user_chose_is_kept(spark):
     session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
     session.conf.set(setting, "1000")
