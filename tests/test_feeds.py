@@ -215,6 +215,11 @@ def test_the_foods_of_a_bulky_feed_are_flattened_in_little_memory(low_memory_spa
     assert_same_rows(foods, NutritionFeed(bulky_feed_dir).foods)
 
 
+def test_the_nutrients_of_a_bulky_feed_load_in_little_memory(low_memory_spark, bulky_feed_dir):
+    nutrients = feeds.nutrition_food_nutrients_load(low_memory_spark, bulky_feed_dir)
+    assert_same_rows(nutrients, NutritionFeed(bulky_feed_dir).nutrients)
+
+
 def test_a_batch_size_that_the_user_chose_is_kept(spark):
     session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
     session.conf.set(setting, "1000")
