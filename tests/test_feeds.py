@@ -220,6 +220,11 @@ def test_the_nutrients_of_a_bulky_feed_load_in_little_memory(low_memory_spark, b
     assert_same_rows(nutrients, NutritionFeed(bulky_feed_dir).nutrients)
 
 
+def test_the_daily_values_of_a_bulky_feed_are_listed_in_little_memory(low_memory_spark, bulky_feed_dir):
+    stated = steps.explode_tagged_children(low_memory_spark, bulky_feed_dir)
+    assert_same_rows(stated.select("nutrient", "value", "unit"), NutritionFeed(bulky_feed_dir).stated)
+
+
 def test_a_batch_size_that_the_user_chose_is_kept(spark):
     session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
     session.conf.set(setting, "1000")
